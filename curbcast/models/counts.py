@@ -1,4 +1,4 @@
-"""Forecasts from Poisson regression: positive by construction, and fitted in a few passes.
+"""Forecasts from Poisson regression, which are positive by construction.
 
 All of them relate the logarithm of the expected count to logarithms of earlier counts, so one
 set of weights serves zones of every size.
@@ -6,6 +6,7 @@ set of weights serves zones of every size.
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import reduce
@@ -42,53 +43,67 @@ from curbcast.settings import HOURS_PER_DAY, HOURS_PER_WEEK, TEST_START
 
 FORECAST_QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 
-# The rate assumed on top of any history, about one trip in a hundred hours. It keeps the
-# logarithms of idle zones finite.
+# The rate assumed on top of any history, one trip in a hundred hours. It keeps the logarithms
+# of idle zones finite.
 _IDLE_RATE = 0.01
+# Rows are pooled for fitting if the logarithms of their inputs lie this close together.
+_LEVEL_GRID, _RATIO_GRID = 0.5, 0.25
+_CALENDAR = (*CYCLICAL_FEATURES, "is_weekend")
+# Base-2 logarithms of the expected counts that get error quantiles of their own.
 _BANDS = range(-8, 32)
 
 
-def with_expected_count(rows: DataFrame, terms: Sequence[Column], cutoff: date) -> DataFrame:
-    """Fit on the rows before `cutoff` and add every row's expected count; null if there are none."""
-    design = materialize(rows.withColumn("_terms", F.array(*terms).cast("array<double>")))
-    design = design.withColumn("_terms", array_to_vector(F.col("_terms")))
-    training, _ = time_split(design, cutoff)
-    if training.isEmpty():
-        return design.withColumn(MODEL, F.lit(None).cast("double")).drop("_terms")
-    learner = GeneralizedLinearRegression(
-        family="poisson",
-        featuresCol="_terms",
-        labelCol=COUNT,
-        predictionCol=MODEL,
-        regParam=1e-4,
-        tol=1e-3,
-    )
-    return learner.fit(training).transform(design).drop("_terms")
-
-
-def _terms(level: str, recent: Sequence[str]) -> list[Column]:
-    """Regressors from a zone's usual `level`, some `recent` counts or means, and the calendar.
+def fit_expected_count(
+    training: DataFrame, level: str, recent: Sequence[str], flags: Sequence[str] = ()
+) -> Column:
+    """Fit on `training` and return the expected count as an expression; null without any rows.
 
-    A single count says little about a quiet zone and much about a busy one. So each enters
-    twice, once weighted by how quiet the zone is, and the fit finds out how far to trust it.
+    The inputs are a zone's usual `level`, some `recent` counts or means relative to it, 0/1
+    `flags` and the calendar. A Poisson fit needs only the number of rows and their mean count for
+    each combination of inputs. So rows with nearly equal inputs are pooled in a single pass, and
+    MLlib iterates over a table whose size the grid bounds.
     """
     usual = F.col(level) + _IDLE_RATE
-    quietness = 1 / F.sqrt(1 + usual)
     floor = F.least(usual, F.lit(0.5))
-    ratios = [F.log((F.col(name) + floor) / (usual + floor)) for name in recent]
-    calendar = [F.col(name) for name in (*CYCLICAL_FEATURES, "is_weekend")]
-    return [F.log(usual), quietness, *ratios, *(ratio * quietness for ratio in ratios), *calendar]
-
-
-def _expected_from_features(features: DataFrame, cutoff: date) -> DataFrame:
+    ratios = {name: F.log((F.col(name) + floor) / (usual + floor)) for name in recent}
+
+    def terms(logged: list[Column]) -> list[Column]:
+        # One count says little about a quiet zone and much about a busy one. So each enters
+        # twice, once weighted by quietness, and the fit finds out how far to trust it.
+        quietness = 1 / F.sqrt(1 + usual)
+        damped = [ratio * quietness for ratio in logged]
+        return [F.log(usual), quietness, *logged, *damped, *map(F.col, (*_CALENDAR, *flags))]
+
+    grid = [F.log(usual) / _LEVEL_GRID, *(ratio / _RATIO_GRID for ratio in ratios.values())]
+    pools = training.groupBy(*map(F.floor, grid), *flags).agg(
+        F.count("*").alias("rows"),
+        *(F.avg(name).alias(name) for name in (COUNT, level, *_CALENDAR)),
+        *(F.avg(ratio).alias(name) for name, ratio in ratios.items()),
+    )
+    vector = array_to_vector(F.array(*terms([F.col(name) for name in recent])))
+    pools = materialize(pools.select("rows", COUNT, vector.alias("features")))
+    if pools.isEmpty():
+        return F.lit(None).cast("double")
+    fitted = GeneralizedLinearRegression(
+        family="poisson", labelCol=COUNT, weightCol="rows", regParam=1e-4, tol=1e-3
+    ).fit(pools)
+    weighted = zip(terms(list(ratios.values())), fitted.coefficients.tolist(), strict=True)
+    return F.exp(sum((term * weight for term, weight in weighted), F.lit(fitted.intercept)))
+
+
+def _scored_by_count_model(features: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
+    """The prediction tables of the training rows and of the test rows."""
     daily_mean, weekly_mean = ROLLING_FEATURES
-    scored = with_expected_count(features, _terms(weekly_mean, [*LAG_FEATURES, daily_mean]), cutoff)
-    return scored.select(*CELL, COUNT, F.col(WEEKLY_LAG).alias(BASELINE), MODEL)
+    training, _ = time_split(features, cutoff)
+    expected = fit_expected_count(training, weekly_mean, [*LAG_FEATURES, daily_mean])
+    scored = features.select(*CELL, COUNT, F.col(WEEKLY_LAG).alias(BASELINE), expected.alias(MODEL))
+    return time_split(scored, cutoff)
 
 
 def poisson_forecast(features: DataFrame, cutoff: date = TEST_START) -> DataFrame:
     """The expected count of each feature row from `cutoff` on, beside the weekly baseline."""
-    return time_split(_expected_from_features(features, cutoff), cutoff)[1]
+    _, test = _scored_by_count_model(features, cutoff)
+    return test
 
 
 def quantile_forecast(
@@ -102,7 +117,7 @@ def quantile_forecast(
     scatter is read off the training rows: for each doubling of the expected count, the quantiles
     of the errors in units of its square root. Bands without training rows borrow from the nearest.
     """
-    training, test = time_split(_expected_from_features(features, cutoff), cutoff)
+    training, test = _scored_by_count_model(materialize(features), cutoff)
     expected = F.col(MODEL)
     band = F.greatest(F.least(F.floor(F.log2(expected)), F.lit(_BANDS[-1])), F.lit(_BANDS[0]))
     error = (F.col(COUNT) - expected) / F.sqrt(expected)
@@ -125,29 +140,36 @@ def horizon_forecasts(
     """Forecast the test rows once per horizon, each from counts at least that many rows old."""
     if not all(1 <= horizon <= HOURS_PER_DAY for horizon in horizons):
         raise ValueError(f"Horizons must be from 1 to {HOURS_PER_DAY} hours")
-
-    def forecast(horizon: int) -> DataFrame:
-        unseen = past_total(horizon - 1)
-        recent = {
-            "latest": lagged(horizon),
-            "latest_day_before": lagged(horizon + HOURS_PER_DAY),
-            "latest_day": (past_total(horizon - 1 + HOURS_PER_DAY) - unseen) / HOURS_PER_DAY,
-            "same_hour_daily": _same_hour_mean(),
-            BASELINE: lagged(HOURS_PER_WEEK),
-        }
-        level = (past_total(HISTORY_ROWS) - unseen) / (HISTORY_ROWS - horizon + 1)
-        is_whole = (past_known(HISTORY_ROWS) == HISTORY_ROWS) & F.isnotnull(COUNT)
-        rows = with_past(demand, {**recent, "level": level, "is_whole": is_whole}).where("is_whole")
-        scored = with_expected_count(with_calendar(rows), _terms("level", list(recent)), cutoff)
-        _, test = time_split(scored, cutoff)
-        return test.select(*CELL, F.lit(horizon).alias("horizon"), COUNT, BASELINE, MODEL)
-
-    return reduce(DataFrame.unionByName, run_concurrently(demand.sparkSession, forecast, horizons))
-
-
-def _same_hour_mean() -> Column:
-    days = range(HOURS_PER_DAY, HOURS_PER_WEEK + 1, HOURS_PER_DAY)
-    return sum(lagged(rows) for rows in days) / len(days)
+    days_back = range(HOURS_PER_DAY, HOURS_PER_WEEK + 1, HOURS_PER_DAY)
+    shared = {
+        BASELINE: lagged(HOURS_PER_WEEK),
+        "same_hour_mean": sum(map(lagged, days_back)) / len(days_back),
+    }
+    own = {horizon: _known_ahead(horizon) for horizon in horizons}
+    is_whole = (past_known(HISTORY_ROWS) == HISTORY_ROWS) & F.isnotnull(COUNT)
+    columns = reduce(operator.or_, own.values(), shared | {"is_whole": is_whole})
+    rows = with_calendar(materialize(with_past(demand, columns).where("is_whole")))
+    training, test = time_split(rows, cutoff)
+
+    def forecast(horizon: int) -> Column:
+        level, *recent = own[horizon]
+        expected = fit_expected_count(training, level, [*recent, *shared])
+        return F.struct(F.lit(horizon).alias("horizon"), COUNT, BASELINE, expected.alias(MODEL))
+
+    forecasts = run_concurrently(demand.sparkSession, forecast, horizons)
+    return test.select(*CELL, F.inline(F.array(*forecasts)))
+
+
+def _known_ahead(horizon: int) -> dict[str, Column]:
+    """A zone's level, then its latest counts, as known `horizon` rows before the row to forecast."""
+    unseen_rows = horizon - 1
+    unseen = past_total(unseen_rows)
+    return {
+        f"level_{horizon}": (past_total(HISTORY_ROWS) - unseen) / (HISTORY_ROWS - unseen_rows),
+        f"day_mean_{horizon}": (past_total(unseen_rows + HOURS_PER_DAY) - unseen) / HOURS_PER_DAY,
+        f"latest_{horizon}": lagged(horizon),
+        f"day_before_latest_{horizon}": lagged(horizon + HOURS_PER_DAY),
+    }
 
 
 def short_history_forecast(demand: DataFrame, cutoff: date = TEST_START) -> DataFrame:
@@ -166,15 +188,16 @@ def short_history_forecast(demand: DataFrame, cutoff: date = TEST_START) -> Data
     recent = {
         "day_before": F.coalesce(lagged(HOURS_PER_DAY), BASELINE),
         "week_before": F.coalesce(lagged(HOURS_PER_WEEK), lagged(HOURS_PER_DAY), BASELINE),
-        "latest_day": F.coalesce(known_mean(HOURS_PER_DAY), BASELINE),
+        "day_mean": F.coalesce(known_mean(HOURS_PER_DAY), BASELINE),
     }
     rest = {
         "level": F.coalesce(known_mean(HISTORY_ROWS), known_mean(None), BASELINE),
         "history_rows": past_known(),
+        "is_new": (past_known() == 0).cast("int"),
         "is_short": past_known(HISTORY_ROWS) < HISTORY_ROWS,
     }
     rows = with_past(demand.withColumn(BASELINE, latest), recent | rest).where(F.isnotnull(COUNT))
-    is_first = (F.col("history_rows") == 0).cast("double")
-    terms = [*_terms("level", [BASELINE, *recent]), is_first]
-    _, test = time_split(with_expected_count(with_calendar(rows), terms, cutoff), cutoff)
-    return test.where("is_short").select(*CELL, COUNT, "history_rows", BASELINE, MODEL)
+    training, test = time_split(with_calendar(rows), cutoff)
+    expected = fit_expected_count(training, "level", [BASELINE, *recent], flags=["is_new"])
+    short = test.where("is_short")
+    return short.select(*CELL, COUNT, "history_rows", BASELINE, expected.alias(MODEL))

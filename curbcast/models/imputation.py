@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbcast.columns import COUNT, TIME, ZONE
-from curbcast.functions.numeric import ratio_or_zero
+from curbcast.functions.clock import hour_number
+from curbcast.operators.features import in_time_order
 from curbcast.operators.series_quality import holes
-from curbcast.session import broadcast_if_small, cached, materialize, spread
+from curbcast.session import materialize
 
 
 def impute_holes(demand: DataFrame, sweeps: int = 10) -> DataFrame:
@@ -21,7 +27,7 @@ def impute_holes(demand: DataFrame, sweeps: int = 10) -> DataFrame:
     return (
         holes(demand)
         .join(zones, ZONE, "left")
-        .join(hours, TIME, "left")
+        .join(hours, hour_number(TIME) == F.col("hour"), "left")
         .select(TIME, ZONE, "hole_type", estimate.alias("imputed_count"))
     )
 
@@ -30,26 +36,75 @@ def fit_factors(demand: DataFrame, sweeps: int = 10) -> tuple[DataFrame, DataFra
     """Zone and hour factors whose products match the known counts' sums per zone and per hour.
 
     This is iterative proportional fitting: each sweep refits the zones' factors to the hours',
-    then the hours' to the zones'. The cells are shuffled by zone once and stay there; only the
-    hours' factors travel.
+    then the hours' to the zones'. A sweep needs no counts, only their sums and which cells are
+    known. So it runs over each zone's few unbroken stretches of known hours instead of over its
+    rows. The zones stay on the executors; what travels is one number per clock hour.
     """
     if sweeps < 1:
         raise ValueError("At least one sweep is needed")
-    whole_zone = Window.partitionBy(ZONE)
-    zone_factor = ratio_or_zero(
-        F.sum(COUNT).over(whole_zone), F.sum("hour_factor").over(whole_zone)
+    known = demand.where(F.isnotnull(COUNT)).withColumn("hour", hour_number(TIME))
+    zones = materialize(_known_stretches(known))
+    per_hour = known.groupBy("hour").agg(F.sum(COUNT).alias("trips")).toArrow().sort_by("hour")
+    hours, trips = per_hour["hour"].to_numpy(), per_hour["trips"].to_numpy()
+
+    factors = np.ones(len(hours))
+    for _ in range(sweeps):
+        fitted_to = {"hours": hours, "factors": factors}
+        steps = zones.mapInArrow(partial(_factor_steps, **fitted_to), "position long, step double")
+        summed = steps.groupBy("position").agg(F.sum("step")).toArrow()
+        changes = np.bincount(summed[0].to_numpy(), summed[1].to_numpy(), len(hours) + 1)
+        factors = _share(trips, np.cumsum(changes)[:-1])
+
+    schema = f"{ZONE} bigint, zone_factor double"
+    zone_factors = zones.mapInArrow(partial(_zone_factors, **fitted_to), schema)
+    hour_factors = pa.table({"hour": hours, "hour_factor": factors})
+    return zone_factors, demand.sparkSession.createDataFrame(hour_factors)
+
+
+def _known_stretches(known: DataFrame) -> DataFrame:
+    """Per zone: its trips, and the first and last hours of its unbroken stretches."""
+    stretch = F.col("hour") - F.row_number().over(in_time_order())
+    return (
+        known.withColumn("stretch", stretch)
+        .groupBy(ZONE, "stretch")
+        .agg(F.sum(COUNT).alias("trips"), F.min("hour").alias("first"), F.max("hour").alias("last"))
+        .groupBy(ZONE)
+        .agg(F.sum("trips").alias("trips"), F.collect_list(F.struct("first", "last")).alias("known"))
+        .withColumn(ZONE, F.col(ZONE).cast("bigint"))
     )
-    known = spread(demand.where(F.isnotnull(COUNT)), ZONE).sortWithinPartitions(ZONE)
-    with cached(known) as cells:
-        hours = cells.groupBy(TIME).agg(F.lit(1.0).alias("hour_factor"))
-        hour_count = hours.count()
-        for sweep in range(sweeps):
-            if sweep == sweeps - 1:
-                hours = materialize(hours)
-            weighted = cells.join(broadcast_if_small(hours, hour_count), TIME)
-            weighted = weighted.withColumn("zone_factor", zone_factor)
-            hours = weighted.groupBy(TIME).agg(
-                ratio_or_zero(F.sum(COUNT), F.sum("zone_factor")).alias("hour_factor")
-            )
-        zones = weighted.groupBy(ZONE).agg(F.max("zone_factor").alias("zone_factor"))
-        return materialize(zones), broadcast_if_small(materialize(hours), hour_count)
+
+
+def _share(trips: np.ndarray, divisors: np.ndarray) -> np.ndarray:
+    return np.divide(trips, divisors, out=np.zeros(len(trips)), where=divisors > 0)
+
+
+def _fit_zones(
+    zones: pa.RecordBatch, hours: np.ndarray, factors: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The zones' factors, and by how much their sum changes at each position in `hours`."""
+    stretches = zones["known"].flatten()
+    owners = np.repeat(np.arange(zones.num_rows), zones["known"].value_lengths())
+    starts = np.searchsorted(hours, stretches.field("first"))
+    stops = np.searchsorted(hours, stretches.field("last")) + 1
+    cumulative = np.concatenate([[0], np.cumsum(factors)])
+    divisors = np.bincount(owners, cumulative[stops] - cumulative[starts])
+    fitted = _share(zones["trips"].to_numpy(), divisors)
+    opened, closed = (np.bincount(at, fitted[owners], len(hours) + 1) for at in (starts, stops))
+    return fitted, opened - closed
+
+
+def _factor_steps(
+    batches: Iterator[pa.RecordBatch], hours: np.ndarray, factors: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    for zones in batches:
+        _, steps = _fit_zones(zones, hours, factors)
+        positions = np.flatnonzero(steps)
+        yield pa.record_batch({"position": positions, "step": steps[positions]})
+
+
+def _zone_factors(
+    batches: Iterator[pa.RecordBatch], hours: np.ndarray, factors: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    for zones in batches:
+        fitted, _ = _fit_zones(zones, hours, factors)
+        yield pa.record_batch({ZONE: zones[ZONE], "zone_factor": fitted})

@@ -11,7 +11,6 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from curbcast.sources import files
 
@@ -19,7 +18,6 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-BROADCAST_ROW_LIMIT = 500_000
 CONCURRENT_JOBS = 6
 
 SESSION_DEFAULTS = {
@@ -98,11 +96,6 @@ def spread(rows: DataFrame, *keys: str | Column) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
-def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
-    """Broadcast a narrow table known to have at most `row_count` rows; else let it shuffle."""
-    return F.broadcast(rows) if row_count <= BROADCAST_ROW_LIMIT else rows
-
-
 def run_concurrently(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

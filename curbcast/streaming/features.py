@@ -20,7 +20,10 @@ from curbcast.sources.tables import SCHEMAS
 from curbcast.sources.versions import VersionedFolder
 from curbcast.streaming.job import StreamJob
 
-_STATE_SCHEMA = "last_hour int, counts array<double>"
+# Calling Python costs milliseconds per key, so neighbouring zone ids share one. Its state holds
+# a record for at most 2^6 zones, about 85 KB.
+_SHARED_ID_BITS = 6
+_ZONE_STATE = np.dtype([("zone", "<i8"), ("last_hour", "<i4"), ("counts", "<f8", HISTORY_ROWS)])
 _HISTORY_SCHEMA = ", ".join(f"{name} double" for name in HISTORY_FEATURES)
 
 
@@ -30,11 +33,16 @@ def streaming_history_features(demand: DataFrame) -> DataFrame:
     Rows may come in any order within a batch, but a zone's hours must advance from batch to batch.
     One that doesn't would falsify features that were already emitted, so it stops the stream.
     """
-    rows = demand.select(ZONE, hour_number(TIME).alias("hour"), F.col(COUNT).cast("double"))
-    features = rows.groupBy(ZONE).applyInPandasWithState(
+    rows = demand.select(
+        F.shiftright(ZONE, _SHARED_ID_BITS).alias("neighbours"),
+        ZONE,
+        hour_number(TIME).alias("hour"),
+        F.col(COUNT).cast("double"),
+    )
+    features = rows.groupBy("neighbours").applyInPandasWithState(
         _advance,
         f"{ZONE} bigint, hour int, {COUNT} int, {_HISTORY_SCHEMA}",
-        _STATE_SCHEMA,
+        "zones binary",
         "append",
         GroupStateTimeout.NoTimeout,
     )
@@ -42,23 +50,33 @@ def streaming_history_features(demand: DataFrame) -> DataFrame:
 
 
 def _advance(
-    key: tuple[int], batches: Iterator[pd.DataFrame], state: GroupState
+    _key: tuple[int], batches: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    arrived = pd.concat(batches).sort_values("hour")
+    stored = np.frombuffer(state.get[0] if state.exists else b"", _ZONE_STATE)
+    records = {record[0]: record for record in stored.tolist()}
+    arrived = pd.concat(batches).sort_values([ZONE, "hour"], ignore_index=True)
     hours, counts = arrived["hour"].to_numpy(), arrived[COUNT].to_numpy()
-    # NaN stands for a null count as well as for history from before the zone's first row.
-    last_hour, history = state.get if state.exists else (hours[0] - 1, [np.nan] * HISTORY_ROWS)
-    if (np.diff(hours, prepend=last_hour) <= 0).any():
-        raise ValueError(f"Zone {key[0]} got an hour twice, or after a later one")
-    series = np.concatenate([history, counts])
-    state.update((int(hours[-1]), series[-HISTORY_ROWS:].tolist()))
-
-    windows = sliding_window_view(series, HISTORY_ROWS + 1)
-    is_whole = ~np.isnan(windows).any(axis=1)
-    past = windows[is_whole, :-1]
-    features = [past[:, -rows] for rows in LAGS] + [past[:, -rows:].mean(axis=1) for rows in SPANS]
-    own = {ZONE: key[0], "hour": hours[is_whole], COUNT: counts[is_whole].astype(np.int32)}
-    yield pd.DataFrame(own | dict(zip(HISTORY_FEATURES, features, strict=True)))
+
+    features = np.empty((len(arrived), len(HISTORY_FEATURES)))
+    for zone, rows in arrived.groupby(ZONE).indices.items():
+        unknown = zone, hours[rows[0]] - 1, np.full(HISTORY_ROWS, np.nan)
+        _, last_hour, history = records.get(zone, unknown)
+        if (np.diff(hours[rows], prepend=last_hour) <= 0).any():
+            raise ValueError(f"Zone {zone} got an hour twice, or after a later one")
+        series = np.concatenate([history, counts[rows]])
+        features[rows] = _history_of(series)
+        records[zone] = zone, hours[rows[-1]], series[-HISTORY_ROWS:]
+
+    state.update((np.array(list(records.values()), _ZONE_STATE).tobytes(),))
+    arrived[list(HISTORY_FEATURES)] = features
+    yield arrived.drop(columns="neighbours").dropna().astype({COUNT: np.int32})
+
+
+def _history_of(series: np.ndarray) -> np.ndarray:
+    """The features of each value after the first 168. NaN stands for an unknown count."""
+    past = sliding_window_view(series[:-1], HISTORY_ROWS)
+    means = [past[:, -rows:].mean(axis=1) for rows in SPANS]
+    return np.column_stack([*(past[:, -rows] for rows in LAGS), *means])
 
 
 class FeatureStream(StreamJob):
