@@ -50,8 +50,8 @@ def _train(spark: SparkSession, args: Namespace) -> dict:
 
 def _run(spark: SparkSession, args: Namespace) -> dict:
     """Run or resume all stages from raw trips to the metrics."""
-    run = run_all_stages(spark, args.trips, args.folder, _events(args), args.cutoff, _boosting(args))
-    return _run_summary(run)
+    spec, settings = _events(args), _boosting(args)
+    return _run_summary(run_all_stages(spark, args.trips, args.folder, spec, args.cutoff, settings))
 
 
 def _score(spark: SparkSession, args: Namespace) -> dict:
@@ -126,7 +126,7 @@ def _trip_options() -> ArgumentParser:
 def _model_options() -> ArgumentParser:
     options = ArgumentParser(add_help=False)
     add = options.add_argument_group("model").add_argument
-    add("--cutoff", type=date.fromisoformat, default=TEST_START, help="first test day (%(default)s)")
+    add("--cutoff", type=date.fromisoformat, default=TEST_START, help="test start (%(default)s)")
     for setting in fields(Boosting):
         flag = "--" + setting.name.replace("_", "-")
         add(flag, type=type(setting.default), default=setting.default, help="(%(default)s)")
@@ -142,10 +142,10 @@ def build_parser() -> ArgumentParser:
     )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, handler: Callable, paths: str, *groups: ArgumentParser) -> ArgumentParser:
-        about = handler.__doc__
+    def command(name: str, job: Callable, paths: str, *groups: ArgumentParser) -> ArgumentParser:
+        about = job.__doc__
         sub = commands.add_parser(name, help=about, description=about, parents=groups)
-        sub.set_defaults(handler=handler)
+        sub.set_defaults(handler=job)
         for path in paths.split():
             sub.add_argument(path, help="path or URI")
         return sub

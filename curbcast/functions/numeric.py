@@ -26,3 +26,8 @@ def ratio_or_zero(part: Column, whole: Column) -> Column:
 def is_finite(value: Column) -> Column:
     """False for NaN and both infinities; Spark orders NaN above infinity."""
     return F.abs(value) < math.inf
+
+
+def array_sum(values: Column | str) -> Column:
+    """The sum of an array of doubles."""
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)

@@ -1 +1 @@
-"""Learned models of demand, and the experiments that judge them."""
+"""Learned models of demand, and the experiments that compare them."""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from curbcast.columns import ZONE
+from curbcast.functions.numeric import array_sum
 from curbcast.operators.profiles import SHAPE
 from curbcast.session import materialize
 from curbcast.settings import HOURS_PER_DAY
@@ -38,9 +39,8 @@ def cluster_shapes(shapes: DataFrame, groups: int = 4, seed: int = 42) -> DataFr
         "label int, cluster_id int, mean array<double>",
     )
     squares = F.zip_with(SHAPE, "mean", lambda own, mean: (own - mean) * (own - mean))
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
     return assigned.join(clusters, "label").select(
-        ZONE, "total_trips", "cluster_id", distance.alias("distance")
+        ZONE, "total_trips", "cluster_id", F.sqrt(array_sum(squares)).alias("distance")
     )
 
 

@@ -161,7 +161,7 @@ def horizon_forecasts(
 
 
 def _known_ahead(horizon: int) -> dict[str, Column]:
-    """A zone's level, then its latest counts, as known `horizon` rows before the row to forecast."""
+    """A zone's level, then its latest counts, as known `horizon` rows before each row."""
     unseen_rows = horizon - 1
     unseen = past_total(unseen_rows)
     return {
@@ -177,7 +177,8 @@ def short_history_forecast(demand: DataFrame, cutoff: date = TEST_START) -> Data
 
     Each input falls back on the next best that the zone has, down to its latest known count,
     which is also the baseline. One model learns from all zones' known counts before `cutoff`;
-    their first hours teach it what to expect from a zone without any history.
+    their first hours teach it what to expect from a zone without any history. With nothing to
+    learn from, the baseline is the forecast.
     """
     earlier = in_time_order().rowsBetween(Window.unboundedPreceding, -1)
     latest = F.coalesce(F.last(COUNT, ignorenulls=True).over(earlier), F.lit(0)).cast("double")
@@ -199,5 +200,5 @@ def short_history_forecast(demand: DataFrame, cutoff: date = TEST_START) -> Data
     rows = with_past(demand.withColumn(BASELINE, latest), recent | rest).where(F.isnotnull(COUNT))
     training, test = time_split(with_calendar(rows), cutoff)
     expected = fit_expected_count(training, "level", [BASELINE, *recent], flags=["is_new"])
-    short = test.where("is_short")
-    return short.select(*CELL, COUNT, "history_rows", BASELINE, expected.alias(MODEL))
+    forecast = F.coalesce(expected, BASELINE).alias(MODEL)
+    return test.where("is_short").select(*CELL, COUNT, "history_rows", BASELINE, forecast)

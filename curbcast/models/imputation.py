@@ -64,12 +64,13 @@ def fit_factors(demand: DataFrame, sweeps: int = 10) -> tuple[DataFrame, DataFra
 def _known_stretches(known: DataFrame) -> DataFrame:
     """Per zone: its trips, and the first and last hours of its unbroken stretches."""
     stretch = F.col("hour") - F.row_number().over(in_time_order())
+    bounds = F.struct("first", "last")
     return (
         known.withColumn("stretch", stretch)
         .groupBy(ZONE, "stretch")
         .agg(F.sum(COUNT).alias("trips"), F.min("hour").alias("first"), F.max("hour").alias("last"))
         .groupBy(ZONE)
-        .agg(F.sum("trips").alias("trips"), F.collect_list(F.struct("first", "last")).alias("known"))
+        .agg(F.sum("trips").alias("trips"), F.collect_list(bounds).alias("known"))
         .withColumn(ZONE, F.col(ZONE).cast("bigint"))
     )
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from curbcast.columns import BASELINE, CELL, COUNT, MODEL, TIME, ZONE
 from curbcast.functions.calendar import calendar_features
-from curbcast.functions.clock import in_period, slot_start
+from curbcast.functions.clock import in_period, slot_start, wall_clock
+from curbcast.functions.numeric import array_sum
 from curbcast.models.boosting import DemandModel
 from curbcast.operators.features import HISTORY_ROWS, LAGS, SPANS, lag_name, rolling_name
 from curbcast.session import materialize
@@ -19,7 +20,10 @@ _STEPS_PER_CHECKPOINT = 6
 
 
 def recursive_forecast(
-    model: DemandModel, demand: DataFrame, origin: datetime | None = None, steps: int = HOURS_PER_DAY
+    model: DemandModel,
+    demand: DataFrame,
+    origin: datetime | None = None,
+    steps: int = HOURS_PER_DAY,
 ) -> DataFrame:
     """Forecast `steps` hours from `origin` (the model's cutoff), feeding forecasts back as history.
 
@@ -30,41 +34,51 @@ def recursive_forecast(
     if not 1 <= steps <= HOURS_PER_WEEK:
         raise ValueError(f"Steps must be from 1 to {HOURS_PER_WEEK}, the reach of the baseline")
     origin = origin or datetime.combine(model.cutoff, time())
-    past, ahead = Period(origin - HISTORY_ROWS * HOUR, origin), Period(origin, origin + steps * HOUR)
+    ahead = Period(origin, origin + steps * HOUR)
+    series = _extend(_history_arrays(demand, origin), model, steps)
 
+    offset = F.col("offset")
+    appended = F.posexplode(F.slice("counts", -steps, steps)).alias("offset", MODEL)
+    forecasts = series.select(ZONE, "counts", appended).select(
+        ZONE,
+        (offset + 1).alias("step"),
+        slot_start(offset, ahead).alias(TIME),
+        F.get("counts", offset + HISTORY_ROWS - HOURS_PER_WEEK).alias(BASELINE),
+        MODEL,
+    )
+    compared = forecasts.join(demand.where(in_period(TIME, ahead)), list(CELL), "left")
+    return compared.select(ZONE, "step", TIME, COUNT, BASELINE, MODEL)
+
+
+def _history_arrays(demand: DataFrame, origin: datetime) -> DataFrame:
+    """The zones whose 168 hours before `origin` are all known, with those `counts` in order."""
+    past = Period(origin - HISTORY_ROWS * HOUR, origin)
     in_order = F.sort_array(F.collect_list(F.struct(TIME, COUNT)))
-    series = (
+    return (
         demand.where(in_period(TIME, past) & F.isnotnull(COUNT))
         .groupBy(ZONE)
-        .agg(in_order[COUNT].cast("array<double>").alias("counts"))
+        .agg(in_order[COUNT].cast("array<double>").alias("counts"), wall_clock(origin).alias(TIME))
         .where(F.size("counts") == HISTORY_ROWS)
-        .withColumn(TIME, slot_start(F.lit(0), ahead))
     )
+
+
+def _extend(series: DataFrame, model: DemandModel, steps: int) -> DataFrame:
+    """Append the forecast of the next hour to every zone's `counts`, `steps` times over."""
     inputs = calendar_features(TIME) | _history_of_array("counts")
-    advanced = [ZONE, F.array_append("counts", F.col(MODEL)).alias("counts")]
-    advanced.append((F.col(TIME) + HOUR).alias(TIME))
+    advanced = [
+        ZONE,
+        F.array_append("counts", F.col(MODEL)).alias("counts"),
+        (F.col(TIME) + HOUR).alias(TIME),
+    ]
     for step in range(1, steps + 1):
         series = model.predict(series.withColumns(inputs)).select(advanced)
         if step % _STEPS_PER_CHECKPOINT == 0 or step == steps:
             series = materialize(series)
-
-    offset = F.col("offset")
-    forecasts = series.withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(steps - 1)))).select(
-        ZONE,
-        (offset + 1).alias("step"),
-        slot_start(offset, ahead).alias(TIME),
-        F.get("counts", offset + HISTORY_ROWS - HOURS_PER_WEEK).alias(BASELINE),
-        F.get("counts", offset + HISTORY_ROWS).alias(MODEL),
-    )
-    actual = demand.where(in_period(TIME, ahead))
-    compared = forecasts.join(actual, list(CELL), "left")
-    return compared.select(ZONE, "step", TIME, COUNT, BASELINE, MODEL)
+    return series
 
 
 def _history_of_array(counts: str) -> dict[str, Column]:
     """The lags and rolling means of the hour that follows an array of counts."""
-    features = {lag_name(rows): F.element_at(counts, -rows) for rows in LAGS}
-    for rows in SPANS:
-        total = F.aggregate(F.slice(counts, -rows, rows), F.lit(0.0), lambda so_far, one: so_far + one)
-        features[rolling_name(rows)] = total / rows
-    return features
+    lags = {lag_name(rows): F.element_at(counts, -rows) for rows in LAGS}
+    means = {rolling_name(rows): array_sum(F.slice(counts, -rows, rows)) / rows for rows in SPANS}
+    return lags | means

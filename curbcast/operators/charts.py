@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbcast.columns import BASELINE, COUNT, MODEL, TIME, ZONE
+from curbcast.functions.formatting import fixed_point, percentage
 from curbcast.functions.metrics import mae
 from curbcast.operators.areas import ALL_ZONES
 from curbcast.operators.ranking import top_ranked
@@ -68,3 +69,13 @@ def worst_zones(errors: DataFrame, limit: int = WORST_ZONES_SHOWN) -> DataFrame:
     return top_ranked(errors, order, limit, "error_rank").select(
         ZONE, "error_rank", "average_actual_demand", "mean_absolute_error"
     )
+
+
+def for_display(panel: DataFrame) -> DataFrame:
+    """A panel's measures as text: WAPE as a percentage, all others with two decimals."""
+    shown = {
+        name: percentage(F.col(name)) if name.endswith("wape") else fixed_point(F.col(name), 2)
+        for name, kind in panel.dtypes
+        if kind == "double"
+    }
+    return panel.withColumns(shown)

@@ -121,7 +121,8 @@ def drift(features: DataFrame, columns: Sequence[str], cutoff: date = TEST_START
     )
     # An empty entry for each column gives it a row even if there are no features.
     blanks = [(index, 0, 0, 0) for index in range(len(columns))]
-    histogram = histogram.union(small_table(features.sparkSession, blanks, histogram.schema.toDDL()))
+    schema = histogram.schema.toDDL()
+    histogram = histogram.union(small_table(features.sparkSession, blanks, schema))
     sides = {side: F.col(f"{side}_rows") for side in ("train", "test")}
     means = (
         F.try_divide(F.sum(F.col("value") * rows), F.sum(rows)).alias(f"{side}_mean")

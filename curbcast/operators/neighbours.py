@@ -28,6 +28,8 @@ from curbcast.session import materialize, spread
 MAX_CELLS = 16_384
 _TILE = ["cell", "visitor_part", "member_part"]
 _MATRIX_ENTRIES = 2**22
+# How far a squared distance may be off when it is computed from dot products.
+_NOISE = 1e-13
 
 
 def nearest_zones(
@@ -119,10 +121,11 @@ def _nearest(visitors: pa.Table, members: pa.Table, count: int) -> pa.Table:
     if not len(zones) or not len(peers):
         return pa.table({ZONE: zones[:0], "neighbour_id": peers[:0], "distance": np.zeros(0)})
     own, other = _matrix(visitors[SHAPE]), _matrix(members[SHAPE])
-    # One more than wanted, since a zone may find itself.
-    closest = np.argsort(_squared_distances(own, other), axis=1, kind="stable")[:, : count + 1]
-    rows, places = np.nonzero(peers[closest] != zones[:, None])
-    columns = closest[rows, places]
+    squared = _squared_distances(own, other)
+    # One place more than wanted, since a zone may find itself; all that tie for it are kept.
+    last_place = min(count, len(peers) - 1)
+    limit = np.partition(squared, last_place, axis=1)[:, [last_place]] + _NOISE
+    rows, columns = np.nonzero((squared <= limit) & (peers != zones[:, None]))
     distances = np.linalg.norm(own[rows] - other[columns], axis=1)
     return pa.table({ZONE: zones[rows], "neighbour_id": peers[columns], "distance": distances})
 
@@ -141,8 +144,8 @@ def _cells_in_reach(
             home, reach = chunk["cell"].to_numpy()[:, None], chunk["reach"].to_numpy()[:, None]
             squared = _squared_distances(_matrix(chunk[SHAPE]), points)
             excess = squared - np.take_along_axis(squared, home, axis=1)
-            apart = np.sqrt(_squared_distances(points[home[:, 0]], points)) + 1e-8
-            is_near = excess <= 2 * apart * reach + 1e-15
+            apart = np.sqrt(_squared_distances(points[home[:, 0]], points) + _NOISE)
+            is_near = excess <= 2 * apart * reach + _NOISE
             rows, cells = np.nonzero(is_near & (np.arange(len(points)) != home))
             visits = chunk.select([ZONE, SHAPE]).take(rows)
             yield visits.append_column("cell", pa.array(cells, pa.int32()))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from curbcast.columns import COUNT, TIME, ZONE
 from curbcast.functions.calendar import weekday_and_hour
+from curbcast.functions.numeric import array_sum
 from curbcast.session import spread
 from curbcast.settings import HOURS_PER_DAY
 
@@ -52,7 +53,7 @@ def daily_shapes(demand: DataFrame, min_trips: int = 100) -> DataFrame:
         .groupBy(ZONE)
         .agg(F.sum("trips").alias("total_trips"), F.array(*of_hour).alias("means"))
         .where(F.col("total_trips") >= max(min_trips, 1))
-        .withColumn("day", F.aggregate("means", F.lit(0.0), lambda total, mean: total + mean))
+        .withColumn("day", array_sum("means"))
         .select(
             ZONE, "total_trips", F.transform("means", lambda mean: mean / F.col("day")).alias(SHAPE)
         )

@@ -84,18 +84,18 @@ def repeat_impact(trips: DataFrame, spec: Events = PICKUPS) -> DataFrame:
     )
 
 
-def outcomes_per_vendor(judged: DataFrame) -> DataFrame:
+def outcomes_per_vendor(checked: DataFrame) -> DataFrame:
     """Rows per `vendorid` and `outcome`, and their share of that vendor's rows."""
     vendor_rows = F.sum("trip_rows").over(Window.partitionBy("vendorid"))
     return (
-        judged.groupBy("vendorid", "outcome")
+        checked.groupBy("vendorid", "outcome")
         .agg(F.count("*").alias("trip_rows"))
         .withColumn("vendor_share", F.col("trip_rows") / vendor_rows)
     )
 
 
 def trips_per_delivery(trips: DataFrame, spec: Events = PICKUPS) -> DataFrame:
-    """Valid trips per `delivery` and zone, and how many have the airport fee that some files lack."""
+    """Valid trips per `delivery` and zone, and how many of them have an airport fee."""
     return (
         valid_events(trips, spec)
         .groupBy("delivery", F.col(spec.key).alias(ZONE))

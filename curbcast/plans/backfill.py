@@ -107,7 +107,8 @@ class DailyDemand:
         start, end = (datetime.combine(day, time()) for day in (days[0], days[-1] + DAY))
         span = Period(max(start, whole.start), min(end, whole.end), whole.step)
 
-        counts = count_events(read_parquet(self.spark, self.source), replace(self.spec, period=span))
+        trips = read_parquet(self.spark, self.source)
+        counts = count_events(trips, replace(self.spec, period=span))
         # A zero in the first slot gives a series to the zones that have no trip on these days.
         zeros = zones.read().withColumns({TIME: wall_clock(span.start), COUNT: F.lit(0)})
         seeded = counts.unionByName(zeros).groupBy(*CELL).agg(F.max(COUNT).alias(COUNT))

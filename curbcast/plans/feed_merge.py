@@ -42,8 +42,8 @@ class FeedMerger:
         """The first half of a merge: note the valid records that the ledger lacks."""
         valid = valid_events(feed, self.spec).select("record_id", self.spec.time, self.spec.key)
         unseen = valid.dropDuplicates(["record_id"])
-        if entries := list(self.ledger.history()):
-            unseen = unseen.join(read_together(entries), "record_id", "left_anti")
+        if self.ledger.current():
+            unseen = unseen.join(self.ledger.read_all(), "record_id", "left_anti")
         self.ledger.write(unseen)
 
     def apply_ledger(self) -> None:

@@ -56,12 +56,12 @@ def quarantine(trips: DataFrame, folder: str, spec: Events = PICKUPS) -> Version
     Rows keep all their columns and gain `outcome` and, if valid, `pickup_hour`.
     """
     is_valid = F.col("outcome") == VALID
-    judged = trips.withColumn("outcome", validation_outcome(spec)).withColumns(
+    checked = trips.withColumn("outcome", validation_outcome(spec)).withColumns(
         {
             TIME: F.when(is_valid, floor_hour(spec.time)),
             "table": F.when(is_valid, "clean").otherwise("quarantine"),
         }
     )
     with VersionedFolder(trips.sparkSession, folder).publish() as tables:
-        tables.write(judged, partition_by="table")
+        tables.write(checked, partition_by="table")
     return tables

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from curbcast.columns import ZONE
-from curbcast.operators import charts, run_reports
+from curbcast.operators import charts, panel, run_reports
 from curbcast.plans.dashboard import build_dashboard, read_panel
 from curbcast.session import scratch_folder
 from curbcast.sources.tables import read_table
@@ -23,6 +23,16 @@ def total_forecast_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.total_series(read_table(spark, data_dir, "zone_forecasts"))
 
 
+def forecast_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three hourly totals over all zones, in the long form that a line chart takes."""
+    return charts.forecast_series(read_table(spark, data_dir, "zone_forecasts"))
+
+
+def distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zones that can be selected, ascending."""
+    return panel.distinct_keys(read_table(spark, data_dir, "zone_forecasts"))
+
+
 def selected_zone_series(spark: SparkSession, data_dir: str, zone: int | None = None) -> DataFrame:
     """One zone's actual, predicted and baseline demand in long form; by default the busiest's."""
     predictions = read_table(spark, data_dir, "zone_forecasts")
@@ -30,9 +40,14 @@ def selected_zone_series(spark: SparkSession, data_dir: str, zone: int | None =
     return charts.zone_series(predictions.where(predictions[ZONE] == chosen))
 
 
+def key_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every zone's average demand and the model's mean absolute error there."""
+    return charts.zone_errors(read_table(spark, data_dir, "zone_forecasts"))
+
+
 def worst_forecast_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 zones that the model forecasts worst, with their average demand."""
-    return charts.worst_zones(charts.zone_errors(read_table(spark, data_dir, "zone_forecasts")))
+    return charts.worst_zones(key_errors(spark, data_dir))
 
 
 def run_headline_figures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +62,11 @@ def run_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_reports.model_comparison(metrics)
 
 
+def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The comparison of both predictors in each readable run, formatted for display."""
+    return charts.for_display(run_model_comparison(spark, data_dir))
+
+
 def run_importance_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's model inputs, ranked by importance."""
     return run_reports.importance_ranking(read_table(spark, data_dir, "run_reports"))

@@ -57,15 +57,22 @@ WHERE pulocationid = (
     GROUP BY pulocationid ORDER BY sum(trip_count) DESC, pulocationid LIMIT 1)
 """
 
-WORST_ZONES = """
+LONG_TOTAL_SERIES = f"SELECT * EXCLUDE selection FROM ({CHART_TABLE}) WHERE selection = 'All zones'"
+
+SELECTABLE_ZONES = "SELECT DISTINCT pulocationid FROM zone_forecasts ORDER BY pulocationid"
+
+ZONE_ERRORS = """
+SELECT pulocationid, avg(trip_count) AS average_actual_demand,
+    avg(abs(trip_count - model_prediction)) AS mean_absolute_error
+FROM zone_forecasts GROUP BY pulocationid
+"""
+
+WORST_ZONES = f"""
 SELECT pulocationid,
-    (row_number() OVER (ORDER BY error DESC NULLS LAST, pulocationid))::INT AS error_rank,
-    average_actual_demand, error AS mean_absolute_error
-FROM (
-    SELECT pulocationid, avg(trip_count) AS average_actual_demand,
-        avg(abs(trip_count - model_prediction)) AS error
-    FROM zone_forecasts GROUP BY pulocationid
-) QUALIFY error_rank <= 15
+    (row_number() OVER (ORDER BY mean_absolute_error DESC NULLS LAST, pulocationid))::INT
+        AS error_rank,
+    average_actual_demand, mean_absolute_error
+FROM ({ZONE_ERRORS}) QUALIFY error_rank <= 15
 """
 
 HEADLINE_FIGURES = f"""
@@ -90,6 +97,12 @@ SELECT run_id, unnest(['Weekly baseline', 'Boosted trees']) AS predictor,
 FROM runs WHERE readable
 """
 
+FORMATTED_COMPARISON = f"""
+SELECT * REPLACE (
+    printf('%.2f', mae) AS mae, printf('%.2f', rmse) AS rmse, printf('%.1f%%', 100 * wape) AS wape)
+FROM ({MODEL_COMPARISON})
+"""
+
 IMPORTANCE_RANKING = f"""
 WITH {_IMPORTANCE_LINES}
 SELECT run_id,

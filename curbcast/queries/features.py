@@ -6,7 +6,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbcast.operators.features import history_features, model_features, upcoming_features
+from curbcast.operators.features import (
+    history_features,
+    model_features,
+    upcoming_features,
+    with_history,
+)
 from curbcast.operators.panel import demand_panel, fill_gaps
 from curbcast.operators.revisions import known_lags
 from curbcast.plans.corrections import RefreshedFeatures, RevisedDemand
@@ -24,6 +29,11 @@ def fill_demand_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return fill_gaps(read_table(spark, data_dir, "zone_demand"), PICKUPS.period, flag="was_filled")
 
 
+def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored row with its lags and rolling means, which are null where history is short."""
+    return with_history(read_table(spark, data_dir, "zone_demand"))
+
+
 def build_model_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table of calendar, cyclical, lag and rolling features."""
     demand_path = table_path(data_dir, "zone_demand")

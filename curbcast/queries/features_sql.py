@@ -19,6 +19,20 @@ FROM (SELECT *, {EVERY_HOUR} AS pickup_hour FROM (SELECT DISTINCT pulocationid F
 LEFT JOIN stored USING (pickup_hour, pulocationid)
 """
 
+PARTIAL_HISTORY = """
+SELECT *, (lag(trip_count, 1) OVER series)::DOUBLE AS lag_1_hour,
+    (lag(trip_count, 24) OVER series)::DOUBLE AS lag_24_hours,
+    (lag(trip_count, 168) OVER series)::DOUBLE AS lag_168_hours,
+    if(count(trip_count) OVER daily = 24, avg(trip_count) OVER daily, NULL)
+        AS rolling_mean_24_hours,
+    if(count(trip_count) OVER weekly = 168, avg(trip_count) OVER weekly, NULL)
+        AS rolling_mean_168_hours
+FROM zone_demand
+WINDOW series AS (PARTITION BY pulocationid ORDER BY pickup_hour),
+    daily AS (series ROWS BETWEEN 24 PRECEDING AND 1 PRECEDING),
+    weekly AS (series ROWS BETWEEN 168 PRECEDING AND 1 PRECEDING)
+"""
+
 MODEL_FEATURES = f"""
 SELECT pickup_hour, pulocationid, trip_count, {CALENDAR_COLUMNS}, {HISTORY_COLUMNS}
 FROM {history_rows()}

@@ -1,7 +1,9 @@
-"""Training, judging and using learned models of demand."""
+"""Training, testing and using learned models of demand."""
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,8 @@ from curbcast.sources.tables import read_table, table_path
 # Settings are chosen on the three days before the held-out week.
 VALIDATION_START = TEST_START - 3 * DAY
 
+_TRAINING_FOLDERS = threading.Lock()
+
 
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_features(read_table(spark, data_dir, "zone_demand"))
@@ -39,8 +43,9 @@ def _training_run(
 ) -> TrainingRun:
     """Run the training job. With `resume`, take the application's last run if nothing changed."""
     features, runs = (files.join(application_folder(spark), part) for part in ("features", "runs"))
-    build_features(spark, table_path(data_dir, "zone_demand"), features, resume)
-    return train_and_evaluate(spark, features, runs, settings=settings, resume=resume)
+    with _TRAINING_FOLDERS:
+        build_features(spark, table_path(data_dir, "zone_demand"), features, resume)
+        return train_and_evaluate(spark, features, runs, settings=settings, resume=resume)
 
 
 def train_and_evaluate_model(

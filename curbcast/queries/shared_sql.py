@@ -20,9 +20,10 @@ valid_feed AS (
 EVERY_HOUR = "unnest(range(TIMESTAMP '2025-01-01', TIMESTAMP '2025-02-01', INTERVAL 1 HOUR))"
 
 TRIP_PANEL = f"""{VALID_TRIPS},
+observed_zones AS (SELECT DISTINCT pulocationid FROM valid_trips),
 panel AS (
     SELECT pickup_hour, pulocationid, count(tpep_pickup_datetime)::INT AS trip_count
-    FROM (SELECT *, {EVERY_HOUR} AS pickup_hour FROM (SELECT DISTINCT pulocationid FROM valid_trips))
+    FROM (SELECT pulocationid, {EVERY_HOUR} AS pickup_hour FROM observed_zones)
     LEFT JOIN valid_trips USING (pickup_hour, pulocationid)
     GROUP BY ALL
 )"""

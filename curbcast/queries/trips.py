@@ -8,7 +8,9 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from curbcast.columns import BASELINE, TIME
+from curbcast.functions.clock import floor_hour
 from curbcast.operators import areas, trip_quality
+from curbcast.operators.cleaning import valid_events
 from curbcast.operators.features import lagged
 from curbcast.operators.panel import count_events, demand_panel
 from curbcast.plans.backfill import DailyDemand
@@ -26,6 +28,17 @@ def land_raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return land(spark, source, raw_folder).read()
 
 
+def clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pickup time, zone and hour of every valid trip."""
+    pickups = read_table(spark, data_dir, "trips").select(PICKUPS.time, PICKUPS.key)
+    return valid_events(pickups).withColumn(TIME, floor_hour(PICKUPS.time))
+
+
+def hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid trips per hour and zone, without the rows for hours that have none."""
+    return count_events(read_table(spark, data_dir, "trips"))
+
+
 def prepare_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored, gap-free table of pickups per hour and zone."""
     folders = scratch_folder(spark, "raw"), scratch_folder(spark, "demand")

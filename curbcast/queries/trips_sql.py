@@ -10,6 +10,12 @@ from curbcast.queries.shared_sql import (
 
 RAW_TRIPS = "SELECT * FROM trips"
 
+VALID_PICKUPS = f"""
+WITH {VALID_TRIPS} SELECT tpep_pickup_datetime, pulocationid, pickup_hour FROM valid_trips
+"""
+
+HOURLY_COUNTS = f"WITH {TRIP_PANEL} SELECT * FROM panel WHERE trip_count > 0"
+
 HOURLY_DEMAND = f"WITH {TRIP_PANEL} SELECT * FROM panel"
 
 QUARTER_HOUR_DEMAND = f"""

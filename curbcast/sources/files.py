@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -25,10 +26,13 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
-def child_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The names directly inside `folder` that match a glob; none if there is no such folder."""
+def names_descending(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
+    """The names directly inside `folder` that match a glob; none if there is no such folder.
+
+    Hadoop sorts the matches, and each is fetched from the JVM only when it is asked for.
+    """
     system, location = _locate(spark, join(folder, pattern))
-    return [status.getPath().getName() for status in system.globStatus(location) or ()]
+    return (status.getPath().getName() for status in reversed(system.globStatus(location) or ()))
 
 
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:

@@ -39,9 +39,7 @@ class KeyedTable:
 
     def create_if_missing(self, schema: StructType) -> None:
         """Start the table without rows, unless it exists."""
-        if not self.exists():
-            with self.versions.publish(snapshot=True) as version:
-                version.notes["schema"] = schema.jsonValue()
+        self.versions.create_if_missing(schema, snapshot=True)
 
     def replace(self, rows: DataFrame, **notes: Any) -> Version:
         """Make `rows` the whole table."""

@@ -1,15 +1,14 @@
 """Outputs that are replaced in one step.
 
-A job never overwrites its output. It fills a new subfolder `v000001`, `v000002`, ... with plain
-files and writes a manifest last. The newest subfolder with a manifest is the output. So a job
-that stops halfway leaves the earlier output usable, and nobody reads a partial one. Each
-folder takes one writer at a time.
+A job never overwrites or deletes files. It fills a new numbered subfolder, such as `v00000002`,
+with plain files and writes a manifest last. The newest subfolder with a manifest is the output.
+So a job that stops halfway leaves the earlier output usable, and nobody reads a partial one.
+Each folder takes one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
-import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -21,7 +20,7 @@ from pyspark.sql.types import StructType
 from curbcast.sources import files
 
 MANIFEST = "_manifest.json"
-_VERSION_NAME = re.compile(r"v(\d{6,})")
+_DIGITS = 8
 
 
 @dataclass(frozen=True)
@@ -71,7 +70,7 @@ class VersionedFolder:
 
     def history(self) -> Iterator[Version]:
         """The complete versions, newest first."""
-        return filter(None, map(self.get, sorted(self._numbers(), reverse=True)))
+        return filter(None, map(self.get, self._numbers()))
 
     def current(self) -> Version | None:
         """The newest complete version, if there is one."""
@@ -92,7 +91,7 @@ class VersionedFolder:
     @contextmanager
     def publish(self, **notes: Any) -> Iterator[Version]:
         """Open a new version to write to; it becomes current if the block ends without error."""
-        number = max(self._numbers(), default=0) + 1
+        number = next(self._numbers(), 0) + 1
         version = Version(self.spark, number, self._folder(number), notes)
         yield version
         files.write_text(self.spark, version.child(MANIFEST), json.dumps(notes, indent=2))
@@ -103,9 +102,19 @@ class VersionedFolder:
             version.write(rows)
         return version
 
+    def create_if_missing(self, schema: StructType, **notes: Any) -> None:
+        """Publish a first version without rows, unless there is a version. No Spark job runs."""
+        if self.current() is None:
+            with self.publish(schema=schema.jsonValue(), **notes):
+                pass
+
+    def read_all(self) -> DataFrame:
+        """The rows of all versions, for a folder whose versions add to each other like a log."""
+        return read_together(list(self.history()) or [self.require()])
+
     def data_path(self) -> str:
         """Where to read: the current version, or the path itself if it holds plain files."""
-        return self.require().path if self._numbers() else self.path
+        return self.require().path if any(self._numbers()) else self.path
 
     def identity(self) -> str:
         """A text that changes whenever the data here does, for the recipes of later stages."""
@@ -113,11 +122,12 @@ class VersionedFolder:
         return path if path != self.path else f"{path}@{files.fingerprint(self.spark, path)}"
 
     def _folder(self, number: int) -> str:
-        return files.join(self.path, f"v{number:06d}")
+        return files.join(self.path, f"v{number:0{_DIGITS}d}")
 
-    def _numbers(self) -> list[int]:
-        matches = map(_VERSION_NAME.fullmatch, files.child_names(self.spark, self.path, "v*"))
-        return [int(match[1]) for match in matches if match]
+    def _numbers(self) -> Iterator[int]:
+        """The numbers of all versions, finished or not, largest first."""
+        names = files.names_descending(self.spark, self.path, "v" + "[0-9]" * _DIGITS)
+        return (int(name[1:]) for name in names)
 
 
 def read_together(versions: Sequence[Version], schema: StructType | None = None) -> DataFrame:

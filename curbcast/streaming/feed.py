@@ -14,6 +14,7 @@ from curbcast.operators.cleaning import VALID, valid_events, validation_outcome
 from curbcast.session import cached
 from curbcast.settings import HOUR, PICKUPS, Events
 from curbcast.sources.keyed import KeyedTable
+from curbcast.sources.versions import VersionedFolder
 from curbcast.streaming.job import StreamJob
 
 
@@ -32,8 +33,8 @@ class FeedStream(StreamJob):
         super().__init__(spark, folder)
         self.spec = spec
         self.is_late = F.col("received_at") > floor_hour(spec.time) + (HOUR + grace)
-        self.quarantine = KeyedTable(spark, self.path("quarantine"), ["record_id"])
-        self.late = KeyedTable(spark, self.path("late"), ["record_id"])
+        self.quarantine = VersionedFolder(spark, self.path("quarantine"))
+        self.late = VersionedFolder(spark, self.path("late"))
         self.hourly = KeyedTable(spark, self.path("hourly"), CELL)
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
@@ -43,22 +44,30 @@ class FeedStream(StreamJob):
         return arrivals.dropDuplicates(["record_id"]).writeStream.foreachBatch(self._write_batch)
 
     def read(self) -> DataFrame:
-        """Per hour and zone with a valid trip: the trips on time, the late ones, the last receipt."""
+        """Per hour and zone with a valid trip: trips on time, late trips and the last receipt."""
         return self.hourly.read()
 
     def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Each table commits its part with the batch id, so a repeated batch adds nothing twice."""
+
+        def is_due(table: VersionedFolder) -> bool:
+            return batch_id > table.require().notes.get("batch_id", -1)
+
         with cached(batch) as records:
-            self.quarantine.upsert(self._invalid(records))
-            self.late.upsert(self._late(records))
-            # Adding isn't repeatable as the upserts above are, so it is committed with the batch id.
-            if batch_id > self.hourly.note("batch_id", -1):
-                tallies = self._tallies(records)
-                so_far = self.hourly.lookup(tallies.select(*CELL).distinct())
-                self.hourly.upsert(_add_up(so_far.unionByName(tallies)), batch_id=batch_id)
+            # Spark saves the seen ids only if the batch is computed, even when nothing is due.
+            records.count()
+            if is_due(self.quarantine):
+                self.quarantine.write(self._invalid(records), batch_id=batch_id)
+            if is_due(self.late):
+                self.late.write(self._late(records), batch_id=batch_id)
+            if is_due(self.hourly.versions):
+                tallies = _add_up(self._tallies(records))
+                totals = _add_up(self.hourly.lookup(tallies).unionByName(tallies))
+                self.hourly.upsert(totals, batch_id=batch_id)
 
     def _invalid(self, records: DataFrame) -> DataFrame:
-        judged = records.withColumn("outcome", validation_outcome(self.spec))
-        return judged.where(F.col("outcome") != VALID)
+        checked = records.withColumn("outcome", validation_outcome(self.spec))
+        return checked.where(F.col("outcome") != VALID)
 
     def _late(self, records: DataFrame) -> DataFrame:
         return valid_events(records, self.spec).where(self.is_late)

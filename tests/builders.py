@@ -104,11 +104,11 @@ def metrics_text(baseline_mae: object = 4.0, model_mae: object = 3.0, **changes:
 
 def _awkward_trips() -> list[dict]:
     random, tick = np.random.default_rng(1), timedelta(microseconds=1)
-    edges = [None, START - tick, START, at(1) - tick, at(576), at(744) - tick, at(744), SKIPPED_HOUR]
+    edges = [None, START - tick, START, at(1) - tick, at(576), at(744) - tick, at(744)]
     zones = [None, -1, 0, 1, 263, 264, 65683, 2**40]
     trips = [
         trip(time, zone, vendorid=zone and zone % 2, tpep_dropoff_datetime=at(5), dolocationid=99)
-        for time in edges
+        for time in [*edges, SKIPPED_HOUR]
         for zone in zones
     ]
     for hours in random.uniform(0, MONTH_HOURS, 1500):
@@ -129,7 +129,8 @@ def _awkward_forecasts() -> list[tuple]:
         if random.random() > 0.05
     ]
     for hour in range(CUTOFF_HOUR, MONTH_HOURS):
-        rows += [(at(hour), 1, 0, 0.0, 0.0), (at(hour), 2, 0, 0.0, 0.5), (at(hour), 3, 4, 3.0, None)]
+        rows += [(at(hour), 1, 0, 0.0, 0.0), (at(hour), 2, 0, 0.0, 0.5)]
+        rows.append((at(hour), 3, 4, 3.0, None))
     rows += [(at(hour), 4, 2, None, 1.0) for hour in range(664, 680)]
     rows += [(at(hour), 5, 2, 1.0, 2.5) for hour in range(663, 680)]
     return [*rows, (SKIPPED_HOUR, 6, 1, 2.0, 1.5), (at(-1), 7, 1, None, None)]

@@ -29,7 +29,7 @@ def _in_fixed_order(table: pa.Table) -> pa.Table:
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
-    """Both have the same columns, types and rows, in any row order and up to floating-point noise."""
+    """Both have the same columns, types and rows, in any order and up to floating-point noise."""
     actual, expected = (
         _in_fixed_order(table.toArrow() if isinstance(table, DataFrame) else table)
         for table in (actual, expected)

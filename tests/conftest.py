@@ -11,7 +11,7 @@ from curbcast.session import build_session
 from curbcast.sources import files
 from curbcast.sources.tables import SCHEMAS
 from curbcast.sources.versions import MANIFEST
-from tests import builders
+from tests.builders import awkward_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -39,12 +39,12 @@ def larger_dir():
 
 @pytest.fixture(scope="session")
 def awkward_dir(spark, tmp_path_factory):
-    return builders.write_tables(spark, tmp_path_factory.mktemp("awkward"), builders.awkward_tables())
+    return write_tables(spark, tmp_path_factory.mktemp("awkward"), awkward_tables())
 
 
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory):
-    return builders.write_tables(spark, tmp_path_factory.mktemp("empty"), dict.fromkeys(SCHEMAS, ()))
+    return write_tables(spark, tmp_path_factory.mktemp("empty"), dict.fromkeys(SCHEMAS, ()))
 
 
 @pytest.fixture

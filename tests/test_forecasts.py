@@ -7,7 +7,16 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from curbcast.columns import BASELINE, CELL, COUNT, HISTORY_FEATURES, MODEL, MODEL_INPUTS, TIME, ZONE
+from curbcast.columns import (
+    BASELINE,
+    CELL,
+    COUNT,
+    HISTORY_FEATURES,
+    MODEL,
+    MODEL_INPUTS,
+    TIME,
+    ZONE,
+)
 from curbcast.models import counts, experiments, explanation
 from curbcast.models.boosting import QUICK, Boosting, TrainingSet
 from curbcast.models.recursive import recursive_forecast
@@ -149,7 +158,8 @@ def test_recursion_equals_appending_forecasts_to_the_series(spark, model, stored
         upcoming = upcoming_features(small_table(spark, rows, schema))
         rows += rows_of(model.predict(upcoming), *CELL, MODEL)
     result = recursive_forecast(model, stored, steps=4).where(F.col(ZONE).isin(1, 8, 9))
-    assert_same_rows(result.select(*CELL, F.col(MODEL).alias(COUNT)), small_table(spark, rows[-12:], schema))
+    appended = small_table(spark, rows[-12:], schema)
+    assert_same_rows(result.select(*CELL, F.col(MODEL).alias(COUNT)), appended)
 
 
 def test_day_ahead_beats_the_weekly_mean_without_seeing_the_day(spark, model, stored):

@@ -37,7 +37,7 @@ def test_landing_redoes_a_partial_copy_and_then_writes_nothing(
     spark, awkward_dir, tmp_path, stop_before_commit
 ):
     source = table_path(awkward_dir, "trips")
-    with stop_before_commit("v000001"):
+    with stop_before_commit("v00000001"):
         land(spark, source, str(tmp_path))
     landed = land(spark, source, str(tmp_path))
     stamps = file_stamps(tmp_path)
@@ -93,7 +93,8 @@ def test_every_trip_is_either_clean_or_quarantined(spark, awkward_dir, tmp_path)
 
 def test_dashboard_job_stores_every_panel(spark, awkward_dir, tmp_path):
     predictions = read_table(spark, awkward_dir, "zone_forecasts")
-    stored = build_dashboard(predictions, read_table(spark, awkward_dir, "run_reports"), str(tmp_path))
+    runs = read_table(spark, awkward_dir, "run_reports")
+    stored = build_dashboard(predictions, runs, str(tmp_path))
     statements = {
         "worst_zones": dashboard_sql.WORST_ZONES,
         "headline": dashboard_sql.HEADLINE_FIGURES,
@@ -118,7 +119,7 @@ class TestBackfill:
 
     def test_resuming_writes_only_unfinished_days(self, spark, tmp_path, stop_before_commit):
         daily = self.store(spark, tmp_path)
-        with stop_before_commit("days/v000002"):
+        with stop_before_commit("days/v00000002"):
             daily.backfill(days_per_write=2)
         stamps = file_stamps(tmp_path)
         assert daily.backfill() == [date(2025, 1, 3), date(2025, 1, 4)]
@@ -168,7 +169,7 @@ def test_revisions_may_come_in_any_order_and_again(
     revisions = read_table(spark, awkward_dir, "demand_revisions")
     copy = RevisedDemand(spark, str(tmp_path))
     copy.copy_once(stored)
-    with stop_before_commit("v000002"):
+    with stop_before_commit("v00000002"):
         copy.apply(revisions)
     assert_same_rows(copy.read().select(stored.columns), stored)
     for piece in ("revision_id IN (9, 150)", "revision_id NOT IN (9, 150)", "revision_id < 200"):

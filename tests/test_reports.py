@@ -126,7 +126,8 @@ def test_only_whole_documents_with_finite_numbers_are_readable(spark):
 
 
 def test_a_tiny_loss_keeps_its_sign_and_a_zero_baseline_has_no_gain(spark):
-    figures = run_reports.headline_figures(parsed(spark, [metrics_text(1, 1.0001), metrics_text(0)]))
+    texts = [metrics_text(1, 1.0001), metrics_text(0)]
+    figures = run_reports.headline_figures(parsed(spark, texts))
     assert rows_of(figures, "run_id", "mae_improvement") == [(0, "-0.0%"), (1, None)]
 
 

@@ -27,7 +27,7 @@ def pairs(spark, *rows):
 def test_a_stopped_write_leaves_the_earlier_output_current(spark, tmp_path, stop_before_commit):
     folder = VersionedFolder(spark, str(tmp_path))
     folder.write(pairs(spark, (1, "first")))
-    with stop_before_commit("v000002"):
+    with stop_before_commit("v00000002"):
         folder.write(pairs(spark, (1, "partial")))
     assert rows_of(read_parquet(spark, folder.path)) == [(1, "first")]
     folder.write(pairs(spark, (1, "third")), source="test")
@@ -37,7 +37,7 @@ def test_a_stopped_write_leaves_the_earlier_output_current(spark, tmp_path, stop
 
 
 def test_an_output_that_never_finished_is_not_readable(spark, tmp_path, stop_before_commit):
-    with stop_before_commit("v000001"):
+    with stop_before_commit("v00000001"):
         VersionedFolder(spark, str(tmp_path)).write(pairs(spark, (1, "partial")))
     with pytest.raises(FileNotFoundError):
         read_parquet(spark, str(tmp_path))

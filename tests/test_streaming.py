@@ -32,7 +32,7 @@ def run_with_a_stop(awkward_dir, tmp_path, stop_before_commit):
         shuffled = np.random.default_rng(3).permutation(rows.num_rows)
         for number, piece in enumerate(np.array_split(shuffled, 3)):
             pq.write_table(rows.take(piece), inbox / f"{number}.parquet")
-        with stop_before_commit(f"{stop_in}/v000003"):
+        with stop_before_commit(f"{stop_in}/v00000003"):
             job.catch_up(str(inbox), max_files_per_batch=1)
         job.catch_up(str(inbox), max_files_per_batch=1)
         forget_last_commit(tmp_path)
@@ -78,8 +78,8 @@ def test_feed_records_are_stored_once_through_stops(spark, awkward_dir, tmp_path
     invalid = f"SELECT DISTINCT record_id FROM trip_feed WHERE ({IS_VALID_TRIP}) IS NOT TRUE"
     late = f"""WITH {VALID_FEED}
         SELECT record_id FROM valid_feed WHERE received_at > pickup_hour + INTERVAL 3 HOUR"""
-    assert_same_rows(job.quarantine.read().select("record_id"), run_sql(invalid, awkward_dir))
-    assert_same_rows(job.late.read().select("record_id"), run_sql(late, awkward_dir))
+    assert_same_rows(job.quarantine.read_all().select("record_id"), run_sql(invalid, awkward_dir))
+    assert_same_rows(job.late.read_all().select("record_id"), run_sql(late, awkward_dir))
 
 
 def test_an_alert_is_added_withdrawn_and_raised_again(spark, tmp_path):

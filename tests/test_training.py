@@ -49,7 +49,7 @@ def test_default_settings_reach_the_learner(spark):
     assert (learner.getMinInstancesPerNode(), learner.getLossType()) == (5, "squared")
 
 
-def test_a_tree_removes_the_stated_share_of_the_residual(features):
+def test_a_tree_removes_the_stated_share_of_the_residual(spark, features):
     two_effects = features.withColumn(COUNT, F.expr("1000 * is_weekend + 200 * (hour div 12)"))
     stumps = Boosting(trees=2, max_depth=1, learning_rate=0.05, row_sample=1, input_sample=1)
     balanced = two_effects.where("pulocationid = 1")
@@ -57,6 +57,11 @@ def test_a_tree_removes_the_stated_share_of_the_residual(features):
     levels = sorted(row[0] for row in model.predict(balanced).select(MODEL).distinct().collect())
     assert levels == pytest.approx([95, 105, 1095, 1105])
 
+    weekend_share = 4 / 17
+    won = {"is_weekend": 1000**2 * weekend_share * (1 - weekend_share), "hour": 100**2 - 95**2}
+    shares = dict(rows_of(model.importances(spark), "feature", "importance"))
+    assert shares == pytest.approx({name: gain / sum(won.values()) for name, gain in won.items()})
+
 
 def test_the_model_beats_the_baseline_and_the_report_says_so(run, features):
     training, test = time_split(features)
@@ -92,7 +97,7 @@ def test_neither_test_rows_nor_row_order_influence_the_fit(features):
     assert_same_rows(one.prediction_table(features), other.prediction_table(features))
 
 
-def test_a_rerun_replaces_all_outputs_and_both_runs_reach_the_reports(spark, feature_path, tmp_path):
+def test_a_rerun_replaces_all_outputs_and_both_runs_are_reported(spark, feature_path, tmp_path):
     for cutoff in (date(2025, 1, 20), date(2025, 1, 30)):
         train_and_evaluate(spark, feature_path, str(tmp_path), cutoff, TINY)
     latest = TrainingRun.latest(spark, str(tmp_path))
