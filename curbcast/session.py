@@ -18,10 +18,13 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
 CONCURRENT_JOBS = 6
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Recording a Python call site for every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -37,6 +40,10 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return builder.config(map={**SESSION_DEFAULTS, **(conf or {})}).getOrCreate()
 
 
+def _is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, made ready for checkpoints.
 
@@ -46,7 +53,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not _is_single_machine(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="curbcast-")
     if not context.getCheckpointDir():
@@ -83,9 +90,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks a stage should have: the configured shuffle width, and no idle core."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, spark.sparkContext.defaultParallelism)
+    """How many tasks a stage should have: the session's shuffle width, and no idle core.
+
+    Spark's default width is meant for a cluster, so a single machine uses it only if it was set.
+    """
+    if _is_single_machine(spark) and not spark.conf.get(SHUFFLE_SETTING, None):
+        return spark.sparkContext.defaultParallelism
+    return max(int(spark.conf.get(SHUFFLE_SETTING)), spark.sparkContext.defaultParallelism)
 
 
 def spread(rows: DataFrame, *keys: str | Column) -> DataFrame:

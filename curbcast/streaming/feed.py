@@ -15,7 +15,7 @@ from curbcast.session import cached
 from curbcast.settings import HOUR, PICKUPS, Events
 from curbcast.sources.keyed import KeyedTable
 from curbcast.sources.versions import VersionedFolder
-from curbcast.streaming.job import StreamJob
+from curbcast.streaming.job import StreamJob, first_deliveries
 
 
 class FeedStream(StreamJob):
@@ -41,7 +41,7 @@ class FeedStream(StreamJob):
         self.quarantine.create_if_missing(self._invalid(arrivals).schema)
         self.late.create_if_missing(self._late(arrivals).schema)
         self.hourly.create_if_missing(_add_up(self._tallies(arrivals)).schema)
-        return arrivals.dropDuplicates(["record_id"]).writeStream.foreachBatch(self._write_batch)
+        return first_deliveries(arrivals, "record_id").writeStream.foreachBatch(self._write_batch)
 
     def read(self) -> DataFrame:
         """Per hour and zone with a valid trip: trips on time, late trips and the last receipt."""

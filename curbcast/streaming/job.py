@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -74,6 +76,21 @@ class StreamJob(ABC):
         return f"{parent}{slash}{{{name}}}" if files.is_file(self.spark, inbox) else inbox
 
 
+def first_deliveries(arrivals: DataFrame, id_column: str) -> DataFrame:
+    """One row for each non-null id, however often and however much later it is delivered again.
+
+    Spark's streaming deduplication sends every copy to the one task that owns its id. So each
+    reading task first thins out its own copies, which defuses a record that is resent in a loop.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch[id_column].to_numpy(), return_index=True)
+            yield batch.take(firsts)
+
+    return arrivals.mapInArrow(thin_out, arrivals.schema).dropDuplicates([id_column])
+
+
 def upsert_into(
     table: KeyedTable, updates: DataFrame, delete_if: Column | None = None
 ) -> DataStreamWriter:

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from curbcast.columns import CELL, COUNT
 from curbcast.operators.revisions import newest_revisions
 from curbcast.sources.keyed import KeyedTable
-from curbcast.streaming.job import StreamJob, upsert_into
+from curbcast.streaming.job import StreamJob, first_deliveries, upsert_into
 
 
 class RevisionStream(StreamJob):
@@ -23,7 +23,7 @@ class RevisionStream(StreamJob):
         self.newest = KeyedTable(spark, self.path("newest"), CELL)
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        distinct = arrivals.dropDuplicates(["revision_id"])
+        distinct = first_deliveries(arrivals, "revision_id")
         winners = newest_revisions(distinct, F.count("*").alias("revision_count"))
         return upsert_into(self.newest, winners)
 
