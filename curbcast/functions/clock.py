@@ -14,29 +14,33 @@ from pyspark.sql import functions as F
 from curbcast.settings import EPOCH, HOUR, HOURS_PER_DAY, Period
 
 
+def _literal(moment: date | datetime) -> str:
+    return f"TIMESTAMP_NTZ '{moment}'"
+
+
 def wall_clock(moment: date | datetime) -> Column:
     """A literal wall-clock time; a date stands for its midnight."""
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+    return F.expr(_literal(moment))
 
 
 def before(time: str, moment: date | datetime) -> Column:
     """Whether `time` is earlier than `moment`."""
-    return F.col(time) < wall_clock(moment)
+    return F.expr(f"`{time}` < {_literal(moment)}")
 
 
 def in_period(time: str, period: Period) -> Column:
     """Whether `time` lies in the period, which includes its start but not its end."""
-    return (F.col(time) >= wall_clock(period.start)) & before(time, period.end)
+    return F.expr(f"`{time}` >= {_literal(period.start)} AND `{time}` < {_literal(period.end)}")
 
 
 def day_of(time: str) -> Column:
     """The date of `time`."""
-    return F.col(time).cast("date")
+    return F.expr(f"date(`{time}`)")
 
 
 def hour_number(time: str) -> Column:
     """Whole clock hours from 1970 to `time`; consecutive hours get consecutive numbers."""
-    return F.unix_date(day_of(time)) * HOURS_PER_DAY + F.hour(time)
+    return F.expr(f"unix_date(date(`{time}`)) * {HOURS_PER_DAY} + hour(`{time}`)")
 
 
 def hour_start(number: Column) -> Column:

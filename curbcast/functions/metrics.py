@@ -16,7 +16,7 @@ TIE_TOLERANCE = 1e-9
 
 def absolute_error(predicted: str, actual: str = COUNT) -> Column:
     """How far one row's forecast is off."""
-    return F.abs(F.col(actual) - F.col(predicted))
+    return F.expr(f"abs(`{actual}` - `{predicted}`)")
 
 
 def mae(predicted: str, actual: str = COUNT) -> Column:

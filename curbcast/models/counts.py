@@ -1,8 +1,4 @@
-"""Forecasts from Poisson regression, which are positive by construction.
-
-All of them relate the logarithm of the expected count to logarithms of earlier counts, so one
-set of weights serves zones of every size.
-"""
+"""Forecasts from Poisson regression: means, quantiles, longer horizons and short histories."""
 
 from __future__ import annotations
 
@@ -12,8 +8,6 @@ from datetime import date
 from functools import reduce
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,13 +15,13 @@ from curbcast.columns import (
     BASELINE,
     CELL,
     COUNT,
-    CYCLICAL_FEATURES,
     LAG_FEATURES,
     MODEL,
     ROLLING_FEATURES,
     WEEKLY_LAG,
 )
 from curbcast.functions.numeric import clip_negative
+from curbcast.models.poisson import CountRegression
 from curbcast.operators.features import (
     HISTORY_ROWS,
     in_time_order,
@@ -43,59 +37,16 @@ from curbcast.settings import HOURS_PER_DAY, HOURS_PER_WEEK, TEST_START
 
 FORECAST_QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 
-# The rate assumed on top of any history, one trip in a hundred hours. It keeps the logarithms
-# of idle zones finite.
-_IDLE_RATE = 0.01
-# Rows are pooled for fitting if the logarithms of their inputs lie this close together.
-_LEVEL_GRID, _RATIO_GRID = 0.5, 0.25
-_CALENDAR = (*CYCLICAL_FEATURES, "is_weekend")
 # Base-2 logarithms of the expected counts that get error quantiles of their own.
 _BANDS = range(-8, 32)
-
-
-def fit_expected_count(
-    training: DataFrame, level: str, recent: Sequence[str], flags: Sequence[str] = ()
-) -> Column:
-    """Fit on `training` and return the expected count as an expression; null without any rows.
-
-    The inputs are a zone's usual `level`, some `recent` counts or means relative to it, 0/1
-    `flags` and the calendar. A Poisson fit needs only the number of rows and their mean count for
-    each combination of inputs. So rows with nearly equal inputs are pooled in a single pass, and
-    MLlib iterates over a table whose size the grid bounds.
-    """
-    usual = F.col(level) + _IDLE_RATE
-    floor = F.least(usual, F.lit(0.5))
-    ratios = {name: F.log((F.col(name) + floor) / (usual + floor)) for name in recent}
-
-    def terms(logged: list[Column]) -> list[Column]:
-        # One count says little about a quiet zone and much about a busy one. So each enters
-        # twice, once weighted by quietness, and the fit finds out how far to trust it.
-        quietness = 1 / F.sqrt(1 + usual)
-        damped = [ratio * quietness for ratio in logged]
-        return [F.log(usual), quietness, *logged, *damped, *map(F.col, (*_CALENDAR, *flags))]
-
-    grid = [F.log(usual) / _LEVEL_GRID, *(ratio / _RATIO_GRID for ratio in ratios.values())]
-    pools = training.groupBy(*map(F.floor, grid), *flags).agg(
-        F.count("*").alias("rows"),
-        *(F.avg(name).alias(name) for name in (COUNT, level, *_CALENDAR)),
-        *(F.avg(ratio).alias(name) for name, ratio in ratios.items()),
-    )
-    vector = array_to_vector(F.array(*terms([F.col(name) for name in recent])))
-    pools = materialize(pools.select("rows", COUNT, vector.alias("features")))
-    if pools.isEmpty():
-        return F.lit(None).cast("double")
-    fitted = GeneralizedLinearRegression(
-        family="poisson", labelCol=COUNT, weightCol="rows", regParam=1e-4, tol=1e-3
-    ).fit(pools)
-    weighted = zip(terms(list(ratios.values())), fitted.coefficients.tolist(), strict=True)
-    return F.exp(sum((term * weight for term, weight in weighted), F.lit(fitted.intercept)))
+_LARGEST_COUNT = 2**31 - 1
 
 
 def _scored_by_count_model(features: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
     """The prediction tables of the training rows and of the test rows."""
     daily_mean, weekly_mean = ROLLING_FEATURES
     training, _ = time_split(features, cutoff)
-    expected = fit_expected_count(training, weekly_mean, [*LAG_FEATURES, daily_mean])
+    expected = CountRegression(weekly_mean, [*LAG_FEATURES, daily_mean]).fit(training)
     scored = features.select(*CELL, COUNT, F.col(WEEKLY_LAG).alias(BASELINE), expected.alias(MODEL))
     return time_split(scored, cutoff)
 
@@ -128,7 +79,8 @@ def quantile_forecast(
     def forecast(index: int) -> Column:
         table = F.lit(np.array([margins[seen][index] for seen in nearest]))
         margin = F.get(table, (band - _BANDS[0]).cast("int"))
-        return F.round(clip_negative(expected + margin * F.sqrt(expected))).cast("int")
+        count = F.round(clip_negative(expected + margin * F.sqrt(expected)))
+        return F.when(count > _LARGEST_COUNT, _LARGEST_COUNT).otherwise(count).cast("int")
 
     forecasts = (forecast(index).alias(name) for index, name in enumerate(quantiles))
     return test.select(*CELL, COUNT, BASELINE, *forecasts)
@@ -153,7 +105,7 @@ def horizon_forecasts(
 
     def forecast(horizon: int) -> Column:
         level, *recent = own[horizon]
-        expected = fit_expected_count(training, level, [*recent, *shared])
+        expected = CountRegression(level, [*recent, *shared]).fit(training)
         return F.struct(F.lit(horizon).alias("horizon"), COUNT, BASELINE, expected.alias(MODEL))
 
     forecasts = run_concurrently(demand.sparkSession, forecast, horizons)
@@ -199,6 +151,6 @@ def short_history_forecast(demand: DataFrame, cutoff: date = TEST_START) -> Data
     }
     rows = with_past(demand.withColumn(BASELINE, latest), recent | rest).where(F.isnotnull(COUNT))
     training, test = time_split(with_calendar(rows), cutoff)
-    expected = fit_expected_count(training, "level", [BASELINE, *recent], flags=["is_new"])
+    expected = CountRegression("level", [BASELINE, *recent], flags=["is_new"]).fit(training)
     forecast = F.coalesce(expected, BASELINE).alias(MODEL)
     return test.where("is_short").select(*CELL, COUNT, "history_rows", BASELINE, forecast)

@@ -99,9 +99,11 @@ def ridge_forecast(
     def regress(series: pa.Table, is_early: np.ndarray) -> np.ndarray:
         design = np.column_stack([series[name].to_numpy() for name in inputs]).astype(float)
         design -= design[is_early].mean(axis=0)
-        fitting, counts = design[is_early], series[COUNT].to_numpy()[is_early]
-        normal = fitting.T @ fitting + penalty * np.eye(len(inputs))
-        weights = np.linalg.solve(normal, fitting.T @ (counts - counts.mean()))
+        counts = series[COUNT].to_numpy()[is_early]
+        # The penalty enters as extra rows, which stays accurate where inputs are collinear.
+        penalised = np.vstack([design[is_early], np.sqrt(penalty) * np.eye(len(inputs))])
+        targets = np.concatenate([counts - counts.mean(), np.zeros(len(inputs))])
+        weights, *_ = np.linalg.lstsq(penalised, targets, rcond=None)
         return counts.mean() + design @ weights
 
     return _forecast_each_zone(features.select(*_KEPT, *inputs), cutoff, min_rows, MODEL, regress)

@@ -13,6 +13,7 @@ from curbcast.functions.metrics import TIE_TOLERANCE, absolute_error, scores
 from curbcast.functions.numeric import ratio_or_zero
 from curbcast.operators.areas import with_district
 from curbcast.operators.features import history_features, lagged, past_total, time_split, with_past
+from curbcast.operators.reshaping import aggregate_each
 from curbcast.settings import HOURS_PER_WEEK, TEST_START
 
 
@@ -25,15 +26,10 @@ def weekly_baseline(panel: DataFrame, cutoff: date = TEST_START) -> DataFrame:
 
 def daily_naive_scores(features: DataFrame) -> DataFrame:
     """Score each lag and rolling mean as a forecast of its own, per day and over all zones."""
-    per_predictor = (
-        F.struct(F.lit(name).alias("predictor"), F.count("*").alias("scored_rows"), *scores(name))
-        for name in HISTORY_FEATURES
-    )
-    return (
-        features.groupBy(day_of(TIME).alias("pickup_date"))
-        .agg(F.array(*per_predictor).alias("scores"))
-        .select("pickup_date", F.inline("scores"))
-    )
+    days = features.groupBy(day_of(TIME).alias("pickup_date"))
+    rows = F.count("*").alias("scored_rows")
+    measures = {name: [rows, *scores(name)] for name in HISTORY_FEATURES}
+    return aggregate_each(days, "predictor", measures)
 
 
 def best_naive_forecast(features: DataFrame, cutoff: date = TEST_START) -> DataFrame:

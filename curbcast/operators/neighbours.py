@@ -71,7 +71,8 @@ def _place_in_cells(shapes: DataFrame) -> tuple[DataFrame, Broadcast]:
         learner = KMeans(featuresCol="point", predictionCol="cell", initMode="random", seed=0)
         cells = learner.setK(cell_count).setMaxIter(3).fit(points)
         placed, centres = cells.transform(points), cells.clusterCenters()
-    return placed.drop("point"), shapes.sparkSession.sparkContext.broadcast(np.array(centres))
+    context = shapes.sparkSession.sparkContext
+    return materialize(placed.drop("point")), context.broadcast(np.array(centres))
 
 
 def _search_cells(visitors: DataFrame, members: DataFrame, count: int, tile_size: int) -> DataFrame:

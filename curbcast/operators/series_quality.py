@@ -49,14 +49,20 @@ def history_report(demand: DataFrame) -> DataFrame:
     )
 
 
-def holes(demand: DataFrame) -> DataFrame:
-    """The cells without a count: 'null_count' rows, and each 'missing_hour' inside a series."""
-    own, gap, hole = F.col("_own"), F.col("_gap"), F.col("_hole")
+def holes(demand: DataFrame, piece_hours: int = 1024) -> DataFrame:
+    """The cells without a count: 'null_count' rows, and each 'missing_hour' inside a series.
+
+    One stray row can open a gap of years, so gaps are cut into pieces that expand in parallel.
+    """
+    own, gap, piece, hole = F.col("_own"), F.col("_gap"), F.col("_piece"), F.col("_hole")
     last_hole = F.when(F.isnull(COUNT), own).otherwise(own - 1)
+    last_of_piece = F.least(piece + (piece_hours - 1), last_hole)
     return (
         demand.withColumns({"_own": hour_number(TIME), "_gap": _hours_missing_before()})
         .where(F.isnull(COUNT) | (gap > 0))
-        .withColumn("_hole", F.explode(F.sequence(own - gap, last_hole)))
+        .withColumn("_piece", F.explode(F.sequence(own - gap, last_hole, F.lit(piece_hours))))
+        .transform(spread, ZONE, piece)
+        .withColumn("_hole", F.explode(F.sequence(piece, last_of_piece)))
         .select(
             hour_start(hole).alias(TIME),
             ZONE,

@@ -6,7 +6,7 @@ from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date, datetime, time
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from curbcast.columns import CELL, COUNT, TIME, ZONE
 from curbcast.functions.clock import day_of, wall_clock
 from curbcast.operators.cleaning import valid_events
 from curbcast.operators.panel import count_events, fill_gaps
+from curbcast.session import spread
 from curbcast.settings import DAY, PICKUPS, Events, Period
 from curbcast.sources import files
 from curbcast.sources.tables import read_parquet
@@ -29,6 +30,7 @@ class DailyDemand:
     Every day has rows for all zones with a valid trip anywhere in the period. That list is stored
     and found anew only when the source changes, so writing a day reads just that day's trips.
     Days written for another list of zones count as unfinished, and the next backfill redoes them.
+    An instance sees the source as it was at its first write.
     """
 
     def __init__(
@@ -45,20 +47,19 @@ class DailyDemand:
 
         A stop loses the work on at most `days_per_write` days.
         """
-        zones = self._current_zones()
         finished = {
             day
             for day, version in self.stored_days().items()
-            if version.notes["zones"] == zones.notes["digest"]
+            if version.notes["zones"] == self._zones.notes["digest"]
         }
         missing = sorted(set(self.spec.period.days if days is None else days) - finished)
         for first in range(0, len(missing), days_per_write):
-            self._write(missing[first : first + days_per_write], zones)
+            self._write(missing[first : first + days_per_write])
         return missing
 
     def rebuild(self, day: date) -> None:
         """Replace one day; the files of all others stay as they are."""
-        self._write([day], self._current_zones())
+        self._write([day])
 
     def stored_days(self) -> dict[date, Version]:
         """For each stored day, the newest write that holds it."""
@@ -90,31 +91,36 @@ class DailyDemand:
             )
         )
 
-    def _current_zones(self) -> Version:
+    @cached_property
+    def _trips(self) -> DataFrame:
+        return read_parquet(self.spark, self.source)
+
+    @cached_property
+    def _zones(self) -> Version:
         recipe = repr((VersionedFolder(self.spark, self.source).identity(), self.spec))
         if stored := self.zone_lists.made_from(recipe):
             return stored
-        valid = valid_events(read_parquet(self.spark, self.source), self.spec)
+        valid = valid_events(self._trips, self.spec)
         with self.zone_lists.publish(recipe=recipe) as zones:
             zones.write(valid.select(F.col(self.spec.key).alias(ZONE)).distinct())
             zones.notes["digest"] = zones.read().agg(F.bit_xor(F.xxhash64(ZONE))).first()[0]
         return zones
 
-    def _write(self, days: list[date], zones: Version) -> None:
+    def _write(self, days: list[date]) -> None:
         whole = self.spec.period
         if not set(days) <= set(whole.days):
             raise ValueError(f"Some of the days {days[0]} to {days[-1]} lie outside the period")
         start, end = (datetime.combine(day, time()) for day in (days[0], days[-1] + DAY))
         span = Period(max(start, whole.start), min(end, whole.end), whole.step)
 
-        trips = read_parquet(self.spark, self.source)
-        counts = count_events(trips, replace(self.spec, period=span))
+        counts = count_events(self._trips, replace(self.spec, period=span))
         # A zero in the first slot gives a series to the zones that have no trip on these days.
-        zeros = zones.read().withColumns({TIME: wall_clock(span.start), COUNT: F.lit(0)})
-        seeded = counts.unionByName(zeros).groupBy(*CELL).agg(F.max(COUNT).alias(COUNT))
+        zeros = self._zones.read().withColumns({TIME: wall_clock(span.start), COUNT: F.lit(0)})
+        seeded = spread(counts.unionByName(zeros), ZONE)
+        seeded = seeded.groupBy(*CELL).agg(F.max(COUNT).alias(COUNT))
         panel = fill_gaps(seeded, span).withColumn(DATE, day_of(TIME))
 
-        notes = {"days": [day.isoformat() for day in days], "zones": zones.notes["digest"]}
+        notes = {"days": [day.isoformat() for day in days], "zones": self._zones.notes["digest"]}
         with self.writes.publish(**notes) as version:
             by_day = panel.where(F.col(DATE).isin(days)).hint("rebalance", DATE)
             version.write(by_day.sortWithinPartitions(DATE, *CELL), partition_by=DATE)

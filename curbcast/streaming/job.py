@@ -59,7 +59,10 @@ class StreamJob(ABC):
         return self.read()
 
     def replay(self, deliveries: Iterable[DataFrame]) -> DataFrame:
-        """Send stored rows through a new job, a batch per delivery, then return the result."""
+        """Send stored rows through a new job, a batch per delivery, then return the result.
+
+        This builds up the job's state from history, after which it can start on a live inbox.
+        """
         inbox = self.path("replayed")
         for number, delivery in enumerate(deliveries):
             delivery.write.parquet(files.join(inbox, f"{number:06d}"))

@@ -12,6 +12,7 @@ from curbcast.operators.feature_analysis import autocorrelation
 from curbcast.operators.features import history_features
 from curbcast.operators.neighbours import nearest_zones
 from curbcast.operators.profiles import daily_shapes
+from curbcast.operators.series_quality import holes
 from curbcast.queries import accuracy, baselines, forecasts, patterns
 from curbcast.settings import DAY
 from curbcast.sources.tables import read_table, small_table, table_path
@@ -57,8 +58,8 @@ def test_linear_forecast_is_the_penalised_least_squares_fit(spark, awkward_dir):
         design = np.column_stack([np.ones(len(rows)), rows[list(HISTORY_FEATURES)]])
         early = (rows[TIME] < CUTOFF).to_numpy()
         if early.sum() >= 48:
-            with_penalty = np.vstack([design[early], np.eye(6)[1:]])
-            weights, *_ = np.linalg.lstsq(with_penalty, [*rows[COUNT][early], 0, 0, 0, 0, 0])
+            normal = design[early].T @ design[early] + np.diag([0, 1, 1, 1, 1, 1])
+            weights = np.linalg.solve(normal, design[early].T @ rows[COUNT][early])
             for time, value in zip(rows[TIME][~early], design[~early] @ weights, strict=True):
                 expected[time, zone] = max(value, 0)
     assert_cells_match(forecasts.per_zone_linear_forecast(spark, awkward_dir), MODEL, expected)
@@ -83,6 +84,11 @@ def test_imputed_counts_are_products_of_fitted_factors(spark, awkward_dir):
     assert rows_of(result, *CELL, "hole_type") == sorted(kinds)
 
 
+def test_holes_do_not_depend_on_the_pieces(spark):
+    stored = demand(spark, dirty_counts())
+    assert_same_rows(holes(stored, piece_hours=7), holes(stored))
+
+
 def test_autocorrelation_does_not_depend_on_the_blocks(spark):
     stored = demand(spark, dirty_counts() | {999: [2**31 - 1] * 300})
     whole = autocorrelation(stored, max_lag=30)

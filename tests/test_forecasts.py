@@ -190,6 +190,23 @@ def test_count_model_copes_with_constant_demand(spark, count):
     np.testing.assert_allclose(rows[MODEL], count, atol=0.01)
 
 
+@pytest.mark.parametrize(
+    "disturbance",
+    [[9] * 300 + [2**31 - 1] + [9] * 443, [count * 10**5 for count in SERIES[9]]],
+    ids=["corrupt count", "giant zone"],
+)
+def test_one_odd_zone_does_not_spoil_the_count_model_for_the_others(spark, disturbance):
+    features = model_features(demand(spark, dirty_counts(12) | {999: disturbance}))
+    rows = counts.poisson_forecast(features).where(f"{ZONE} != 999").toPandas()
+    assert mean_error(rows, MODEL) < 0.8 * mean_error(rows, BASELINE)
+
+
+def test_count_model_stays_plausible_on_a_handful_of_rows(spark):
+    late = demand(spark, {1: [GAP] * 400 + SERIES[9][400:], 2: [GAP] * 420 + SERIES[12][420:]})
+    rows = counts.poisson_forecast(model_features(late)).toPandas()
+    assert rows[MODEL].max() < 3 * rows[COUNT].max()
+
+
 def test_quantile_forecasts_are_ordered_and_calibrated(features):
     rows = counts.quantile_forecast(features).toPandas()
     assert ((rows.p10 >= 0) & (rows.p10 <= rows.p50) & (rows.p50 <= rows.p90)).all()

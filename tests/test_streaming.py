@@ -116,6 +116,13 @@ def test_history_is_carried_across_batches_and_repeats(spark, tmp_path):
     assert_same_rows(job.catch_up(job.path("replayed")), history_features(stored))
 
 
+def test_a_job_goes_live_on_replayed_history(spark, tmp_path):
+    job, inbox = FeatureStream(spark, str(tmp_path)), str(tmp_path / "inbox")
+    assert job.replay([demand(spark, {1: range(168)})]).isEmpty()
+    demand(spark, {1: [GAP] * 168 + [5]}).write.parquet(inbox)
+    assert rows_of(job.catch_up(inbox)) == [(at(168), 1, 5, 167, 144, 0, 155.5, 83.5)]
+
+
 def test_an_hour_that_comes_after_a_later_one_stops_the_stream(spark, tmp_path):
     deliveries = [demand(spark, {1: [GAP, 5]}), demand(spark, {1: [4]})]
     with pytest.raises(StreamingQueryException, match="after a later one"):
