@@ -11,15 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from curbcast.columns import (
-    BASELINE,
-    CELL,
-    COUNT,
-    LAG_FEATURES,
-    MODEL,
-    ROLLING_FEATURES,
-    WEEKLY_LAG,
-)
+from curbcast.columns import BASELINE, CELL, COUNT, HISTORY_FEATURES, MODEL, WEEKLY_LAG
 from curbcast.functions.numeric import clip_negative
 from curbcast.models.poisson import CountRegression
 from curbcast.operators.features import (
@@ -44,9 +36,9 @@ _LARGEST_COUNT = 2**31 - 1
 
 def _scored_by_count_model(features: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
     """The prediction tables of the training rows and of the test rows."""
-    daily_mean, weekly_mean = ROLLING_FEATURES
+    *recent, weekly_mean = HISTORY_FEATURES
     training, _ = time_split(features, cutoff)
-    expected = CountRegression(weekly_mean, [*LAG_FEATURES, daily_mean]).fit(training)
+    expected = CountRegression(weekly_mean, recent).fit(training)
     scored = features.select(*CELL, COUNT, F.col(WEEKLY_LAG).alias(BASELINE), expected.alias(MODEL))
     return time_split(scored, cutoff)
 

@@ -37,7 +37,7 @@ def fill_gaps(
     That takes one shuffle of the observed rows and no join with a grid, and leaves the panel
     partitioned by key for the windows that usually come next.
     """
-    values = [name for name in observed.columns if name not in (series.time, series.key)]
+    values = observed.drop(series.time, series.key).columns
     in_order = Window.partitionBy(series.key).orderBy("_own")
     own, slot = F.col("_own"), F.col("_slot")
     reach = {

@@ -25,7 +25,7 @@ def run_all_stages(
     """Fill `raw`, `demand`, `features` and `runs` in `work_folder`, each from the one before.
 
     Calling it again resumes: a stage is redone only if it never finished, or if its input or its
-    settings have changed since.
+    settings have changed since. A source is landed once per path, so give new trips a new path.
     """
     raw, demand, features, runs = (
         files.join(work_folder, stage) for stage in ("raw", "demand", "features", "runs")

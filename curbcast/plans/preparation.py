@@ -37,7 +37,7 @@ def prepare_demand(
     already made from the same raw copy and settings is kept.
     """
     raw = land(spark, source, raw_folder)
-    output, recipe = VersionedFolder(spark, demand_folder), repr((raw.path, spec))
+    output, recipe = VersionedFolder(spark, demand_folder), repr((raw.notes["id"], spec))
     if resume and (finished := output.made_from(recipe)):
         return finished
     trips = raw.read()

@@ -9,6 +9,7 @@ Each folder takes one writer at a time.
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -92,6 +93,7 @@ class VersionedFolder:
     def publish(self, **notes: Any) -> Iterator[Version]:
         """Open a new version to write to; it becomes current if the block ends without error."""
         number = next(self._numbers(), 0) + 1
+        notes["id"] = uuid.uuid4().hex
         version = Version(self.spark, number, self._folder(number), notes)
         yield version
         files.write_text(self.spark, version.child(MANIFEST), json.dumps(notes, indent=2))
@@ -117,9 +119,13 @@ class VersionedFolder:
         return self.require().path if any(self._numbers()) else self.path
 
     def identity(self) -> str:
-        """A text that changes whenever the data here does, for the recipes of later stages."""
-        path = self.data_path()
-        return path if path != self.path else f"{path}@{files.fingerprint(self.spark, path)}"
+        """A text that changes whenever the data here does, for the recipes of later stages.
+
+        A version's number wouldn't do: it starts at 1 again if the folder is cleared.
+        """
+        if any(self._numbers()):
+            return self.require().notes["id"]
+        return f"{self.path}@{files.fingerprint(self.spark, self.path)}"
 
     def _folder(self, number: int) -> str:
         return files.join(self.path, f"v{number:0{_DIGITS}d}")

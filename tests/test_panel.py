@@ -77,6 +77,15 @@ def test_filling_keeps_nulls_marks_new_rows_and_is_repeatable(spark):
     assert rows_of(fill_gaps(filled.drop("new"), period)) == rows_of(filled.drop("new"))
 
 
+def test_the_zone_column_may_be_spelt_in_another_case(spark, dirty_trips):
+    spelling = {"pulocationid": "PULocationID"}
+    panel = demand_panel(dirty_trips.withColumnsRenamed(spelling), THREE_HOURS)
+    assert rows_of(panel) == rows_of(demand_panel(dirty_trips, THREE_HOURS))
+    stored = demand(spark, {7: [GAP, 4]}).withColumnsRenamed(spelling)
+    filled = fill_gaps(stored, THREE_HOURS.period)
+    assert rows_of(filled) == [(at(0), 7, 0), (at(1), 7, 4), (at(2), 7, 0)]
+
+
 def test_filling_refuses_two_rows_for_one_slot(spark):
     twice = table(spark, "zone_demand", [(at(1), 1, 5), (at(2), 1, 5), (at(2), 1, 6)])
     with pytest.raises(IllegalArgumentException):

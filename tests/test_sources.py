@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from curbcast.columns import COUNT, TIME, ZONE
+from curbcast.columns import BASELINE, COUNT, MODEL, TIME, ZONE
 from curbcast.operators.accuracy import metrics_report
 from curbcast.sources import report_files
 from curbcast.sources.deliveries import MissingColumnError, read_deliveries
@@ -43,6 +43,14 @@ def test_an_output_that_never_finished_is_not_readable(spark, tmp_path, stop_bef
         read_parquet(spark, str(tmp_path))
 
 
+def test_an_output_made_anew_in_the_same_place_has_a_new_identity(spark, tmp_path):
+    folder = VersionedFolder(spark, str(tmp_path / "output"))
+    first, identity = folder.write(pairs(spark, (1, "old"))), folder.identity()
+    (tmp_path / "output").rename(tmp_path / "archived")
+    assert folder.write(pairs(spark, (1, "new"))).path == first.path
+    assert folder.identity() != identity
+
+
 def test_publishing_leaves_other_files_in_the_folder_alone(spark, tmp_path):
     (tmp_path / "valuable.txt").write_text("keep")
     for _ in range(2):
@@ -70,6 +78,14 @@ def test_nanosecond_times_written_by_pandas_are_readable(spark, tmp_path):
     assert rows_of(read_parquet(spark, path, like="zone_demand")) == [(SKIPPED_HOUR, 7, 3)]
 
 
+def test_predictions_written_by_pandas_are_readable(spark, tmp_path):
+    path = str(tmp_path / "predictions.parquet")
+    row = {TIME: at(3), "PULocationID": 7, COUNT: 3, BASELINE: 2.0, MODEL: 2.5}
+    kinds = {TIME: "datetime64[ns]", "PULocationID": "int16", COUNT: "int32", MODEL: "float32"}
+    pd.DataFrame([row]).astype(kinds).to_parquet(path)
+    assert rows_of(read_parquet(spark, path, like="zone_forecasts")) == [tuple(row.values())]
+
+
 def deliver(folder, name, columns):
     folder.mkdir(exist_ok=True)
     pq.write_table(pa.table(columns), folder / name)

@@ -1,5 +1,6 @@
 """The boosted-tree model, and the jobs that train, store and promote it."""
 
+from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import replace
 from datetime import date
 
@@ -97,6 +98,25 @@ def test_neither_test_rows_nor_row_order_influence_the_fit(features):
     assert_same_rows(one.prediction_table(features), other.prediction_table(features))
 
 
+def test_losing_cached_blocks_does_not_change_the_fit(spark, features):
+    training, context = TrainingSet.before(features, TEST_START), spark.sparkContext._jsc
+    settings, losses = replace(TINY, trees=5), 0
+    with ThreadPoolExecutor(1) as pool:
+        disturbed = pool.submit(training.fit, settings)
+        while not wait([disturbed], timeout=0.1).done:
+            for cached_rdd in list(context.getPersistentRDDs()):
+                context.sc().env().blockManager().master().removeRdd(cached_rdd, True)
+                losses += 1
+    assert losses
+    expected = training.fit(settings).prediction_table(features)
+    assert_same_rows(disturbed.result().prediction_table(features), expected)
+
+
+def test_inputs_are_found_regardless_of_case(run, features):
+    model, renamed = run.model(), features.withColumnRenamed("pulocationid", "PULocationID")
+    assert_same_rows(model.prediction_table(renamed), model.prediction_table(features))
+
+
 def test_a_rerun_replaces_all_outputs_and_both_runs_are_reported(spark, feature_path, tmp_path):
     for cutoff in (date(2025, 1, 20), date(2025, 1, 30)):
         train_and_evaluate(spark, feature_path, str(tmp_path), cutoff, TINY)
