@@ -19,6 +19,7 @@ from curbcast.plans.end_to_end import run_all_stages
 from curbcast.plans.feature_tables import build_features
 from curbcast.plans.preparation import prepare_demand
 from curbcast.plans.promotion import ModelRegistry
+from curbcast.queries.catalogue import all_queries
 from curbcast.session import build_session
 from curbcast.settings import PICKUPS, TEST_START, Events, Period
 from curbcast.sources.tables import read_parquet
@@ -94,6 +95,11 @@ def _stream(spark: SparkSession, args: Namespace) -> dict:
     return {"path": job.folder, "rows": job.read().count()}
 
 
+def _query(spark: SparkSession, args: Namespace) -> dict:
+    """Store the result of a ready-made query on a data folder; `query --help` lists them."""
+    return _summary(VersionedFolder(spark, args.output).write(args.query(spark, args.data)))
+
+
 def _summary(version: Version) -> dict:
     sizes = {name: value for name, value in version.notes.items() if isinstance(value, int)}
     return {"path": version.path, **sizes}
@@ -133,6 +139,16 @@ def _model_options() -> ArgumentParser:
     return options
 
 
+def _add_queries(parser: ArgumentParser) -> None:
+    names = parser.add_subparsers(required=True, metavar="NAME")
+    for name, query in all_queries().items():
+        about = query.__doc__
+        sub = names.add_parser(name, help=about.replace("%", "%%"), description=about)
+        sub.set_defaults(query=query)
+        sub.add_argument("data", help="the folder with the input tables")
+        sub.add_argument("output", help="the folder for the result")
+
+
 def build_parser() -> ArgumentParser:
     """The parser of all subcommands."""
     parser = ArgumentParser(prog="curbcast", description="Demand forecasting jobs on Spark.")
@@ -163,6 +179,7 @@ def build_parser() -> ArgumentParser:
     stream = command("stream", _stream, "inbox folder", trips)
     stream.add_argument("--job", choices=[*TRIP_STREAMS, *HOURLY_STREAMS], required=True)
     stream.add_argument("--every", help="keep polling, such as '1 minute'; else stop when done")
+    _add_queries(command("query", _query, ""))
     return parser
 
 

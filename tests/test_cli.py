@@ -5,6 +5,7 @@ import json
 import pytest
 
 from curbcast.cli import main
+from curbcast.queries.catalogue import all_queries
 from curbcast.sources.tables import read_parquet, table_path
 from tests.builders import at, rows_of
 
@@ -14,8 +15,10 @@ TINY_MODEL = "--cutoff 2025-01-10 --trees 1 --max-depth 2"
 
 @pytest.fixture
 def run(spark, awkward_dir, tmp_path, capsys):
+    trips = table_path(awkward_dir, "trips")
+
     def command(line):
-        main(line.format(trips=table_path(awkward_dir, "trips"), out=tmp_path).split())
+        main(line.format(trips=trips, data=awkward_dir, out=tmp_path).split())
         return json.loads(capsys.readouterr().out)
 
     return command
@@ -45,3 +48,13 @@ def test_backfill_names_the_days_it_wrote(run):
 
 def test_stream_drains_its_inbox(run):
     assert run("stream {trips} {out} --job demand " + TEN_DAYS)["rows"] == 5 * 240
+
+
+def test_a_query_is_stored_under_the_printed_path(spark, run):
+    assert spark.read.parquet(run("query worst_forecast_zones {data} {out}")["path"]).count() == 15
+
+
+def test_help_lists_every_query(capsys):
+    with pytest.raises(SystemExit):
+        main(["query", "--help"])
+    assert set(all_queries()) <= set(capsys.readouterr().out.split())
