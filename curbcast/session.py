@@ -37,7 +37,10 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     builder = SparkSession.builder.appName("curbcast")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SESSION_DEFAULTS, **(conf or {})}).getOrCreate()
+    spark = builder.config(map={**SESSION_DEFAULTS, **(conf or {})}).getOrCreate()
+    if not spark.conf.get(SHUFFLE_SETTING, None):
+        spark.conf.set(SHUFFLE_SETTING, task_count(spark))
+    return spark
 
 
 def _is_single_machine(spark: SparkSession) -> bool:
