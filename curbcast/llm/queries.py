@@ -5,13 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curbcast.llm.decontamination import find_contamination
 from curbcast.llm.frames import whole_text
+from curbcast.llm.language_model import score_documents
 from curbcast.llm.near_duplicates import duplicate_classes
 from curbcast.llm.packing import pack_documents
+from curbcast.llm.pii import find_personal_data, model_for_corpus
 from curbcast.llm.quality_classifier import fit_quality_model, score_quality
 from curbcast.llm.quality_rules import judge_quality
+from curbcast.llm.repeated_passages import remove_repeated_passages
 from curbcast.llm.sharding import assign_shards
 from curbcast.llm.tables import read_corpus_table
+from curbcast.llm.tool_calls import link_tool_calls, transcripts
 
 
 def _in_fold(fold: int, folds: int) -> Column:
@@ -45,6 +50,11 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_quality(read_corpus_table(spark, data_dir, "documents"))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under a recurrent model. A tenth is held out."""
+    return score_documents(read_corpus_table(spark, data_dir, "documents"), _in_fold(0, 10))
+
+
 def packing_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every piece of the 1024-token windows that mix sources as the corpus does, with a checksum."""
     pieces = pack_documents(read_corpus_table(spark, data_dir, "documents"), keep=["doc_id", "source"])
@@ -54,6 +64,51 @@ def packing_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document contains a benchmark item, and the item that it has the most of."""
+    docs, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    closest = F.array_max(F.transform("matches", lambda m: F.struct(m["overlap"], m["item_id"])))
+    return find_contamination(docs, benchmark).select(
+        "doc_id",
+        "contaminated",
+        F.size("matches").alias("n_items"),
+        closest.cast("struct<overlap: double, item: string>")["item"].alias("closest_item"),
+        F.array_max("matches.overlap").alias("overlap"),
+    )
+
+
+def repeated_passage_removals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to repeats of 35 words, and a digest of the rest."""
+    cleaned = remove_repeated_passages(read_corpus_table(spark, data_dir, "documents"))
+    digest = F.sha2("kept_text", 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_words", "n_removed", digest)
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's spans of personal data, with counts and a digest of the strict ones."""
+
+    def listed(spans: Column) -> Column:
+        parts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(parts, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(strict, lambda span: span.kind == kind)).cast("long")
+
+    docs = read_corpus_table(spark, data_dir, "documents")
+    strict = F.filter("spans", lambda span: span.strict)
+    return find_personal_data(docs, model_for_corpus(docs)).select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")),
+        F.sha2(listed(strict), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def chat_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as canonical JSON. No tools are declared, so any call is flagged."""
+    return transcripts(link_tool_calls(read_corpus_table(spark, data_dir, "conversations"), {}))
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's learned quality score. A quarter of the labels is held out."""
     held_out = _in_fold(2, 4)
