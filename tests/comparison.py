@@ -9,17 +9,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from curbcast.sources.tables import SCHEMAS
-
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run a statement in DuckDB, with the data folder's tables as views."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                source = path / "*.parquet" if path.is_dir() else path
-                connection.read_parquet(str(source)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            source = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(source)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
