@@ -211,7 +211,7 @@ class _Vocabulary:
             pack(symbols, bounds),
             words.counts + 1,
             n_listed + (self._ends > 0),
-            log_listed + math.log10(self._ends + SMOOTHING),
+            log_listed + (self._ends > 0) * math.log10(self._ends + SMOOTHING),
             sums(np.log10(self.masses)[symbols], bounds),
             pa.LargeListArray.from_arrays(bounds_of(words.counts - n_listed), distinct.take(used[~listed])),
         ]
