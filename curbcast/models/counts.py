@@ -37,6 +37,7 @@ _LARGEST_COUNT = 2**31 - 1
 def _scored_by_count_model(features: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
     """The prediction tables of the training rows and of the test rows."""
     *recent, weekly_mean = HISTORY_FEATURES
+    features = materialize(features)
     training, _ = time_split(features, cutoff)
     expected = CountRegression(weekly_mean, recent).fit(training)
     scored = features.select(*CELL, COUNT, F.col(WEEKLY_LAG).alias(BASELINE), expected.alias(MODEL))
@@ -60,7 +61,7 @@ def quantile_forecast(
     scatter is read off the training rows: for each doubling of the expected count, the quantiles
     of the errors in units of its square root. Bands without training rows borrow from the nearest.
     """
-    training, test = _scored_by_count_model(materialize(features), cutoff)
+    training, test = _scored_by_count_model(features, cutoff)
     expected = F.col(MODEL)
     band = F.greatest(F.least(F.floor(F.log2(expected)), F.lit(_BANDS[-1])), F.lit(_BANDS[0]))
     error = (F.col(COUNT) - expected) / F.sqrt(expected)
@@ -142,7 +143,7 @@ def short_history_forecast(demand: DataFrame, cutoff: date = TEST_START) -> Data
         "is_short": past_known(HISTORY_ROWS) < HISTORY_ROWS,
     }
     rows = with_past(demand.withColumn(BASELINE, latest), recent | rest).where(F.isnotnull(COUNT))
-    training, test = time_split(with_calendar(rows), cutoff)
+    training, test = time_split(with_calendar(materialize(rows)), cutoff)
     expected = CountRegression("level", [BASELINE, *recent], flags=["is_new"]).fit(training)
     forecast = F.coalesce(expected, BASELINE).alias(MODEL)
     return test.where("is_short").select(*CELL, COUNT, "history_rows", BASELINE, forecast)

@@ -6,11 +6,11 @@ logarithms of recent counts relative to that level. So it is positive by constru
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,17 +20,16 @@ from curbcast.session import materialize
 # The rate assumed on top of any history, one trip in a hundred hours. It keeps the logarithms
 # of idle zones finite.
 IDLE_RATE = 0.01
-# A row's weight grows with its zone's level up to about this one, so no giant zone rules the fit.
-SATURATING_LEVEL = 50
-# A training count has no more pull than this multiple of its largest input, so neither does
-# a single corrupt one.
-LARGEST_JUMP = 10
 # The standard deviation of the prior on each coefficient. It matters only where rows are few.
 PRIOR_SPREAD = 0.2
-# Rows are pooled for fitting if the logarithms of their inputs lie this close together.
-LEVEL_GRID, RATIO_GRID = 0.5, 0.25
+# That on the intercept and on flags, which may stand for a factor of any size.
+FREE_SPREAD = 100.0
 
 _CALENDAR = (*CYCLICAL_FEATURES, "is_weekend")
+_MAX_PASSES = 100
+_LONGEST_STEP = 4.0
+# The fit is done when a further step would win less log-likelihood than this.
+_TOLERANCE = 0.01
 
 
 @dataclass(frozen=True)
@@ -42,36 +41,19 @@ class CountRegression:
     flags: Sequence[str] = ()
 
     def fit(self, training: DataFrame) -> Column:
-        """Return the expected count as an expression of the inputs; null without training rows."""
-        pools = self._pool(training)
-        vector = array_to_vector(F.array(*self._terms([F.col(name) for name in self.recent])))
-        pools = materialize(pools.select("weight", "label", vector.alias("features")))
-        total_weight = pools.agg(F.sum("weight")).first()[0]
-        if total_weight is None:
-            return F.lit(None).cast("double")
-        penalty = 1 / (PRIOR_SPREAD**2 * total_weight)
-        fitted = GeneralizedLinearRegression(
-            family="poisson", weightCol="weight", regParam=penalty, tol=1e-3
-        ).fit(pools)
-        terms = zip(self._terms(self._ratios()), fitted.coefficients.tolist(), strict=True)
-        return self._usual() * F.exp(sum(term * slope for term, slope in terms) + fitted.intercept)
-
-    def _pool(self, training: DataFrame) -> DataFrame:
-        """Merge rows with nearly equal inputs into their summed weight and their means.
-
-        That is all a Poisson fit needs of them. So the data is read once, and MLlib iterates over
-        a table whose size the grid bounds.
+        """Return the expected count as an expression of the inputs; null without training rows.
+
+        Every row takes part, with its true count.
         """
-        usual, ratios = self._usual(), self._ratios()
-        weight = usual / (1 + usual / SATURATING_LEVEL)
-        count = F.least(COUNT, (F.greatest(self.level, *self.recent) + 1) * LARGEST_JUMP)
-        grid = [F.log(usual) / LEVEL_GRID, *(ratio / RATIO_GRID for ratio in ratios)]
-        return training.groupBy(*map(F.floor, grid), *self.flags).agg(
-            F.sum(weight).alias("weight"),
-            (F.sum(weight * count / usual) / F.sum(weight)).alias("label"),
-            *(F.avg(name).alias(name) for name in (self.level, *_CALENDAR)),
-            *(F.avg(ratio).alias(name) for name, ratio in zip(self.recent, ratios, strict=True)),
-        )
+        free, bound = [F.lit(1), *map(F.col, self.flags)], self._terms()
+        values = [F.col(COUNT), self._usual(), *free, *bound]
+        rows = training.select(*(v.cast("double").alias(f"v{n}") for n, v in enumerate(values)))
+        rows = materialize(rows)
+        if rows.isEmpty():
+            return F.lit(None).cast("double")
+        spreads = np.repeat([FREE_SPREAD, PRIOR_SPREAD], [len(free), len(bound)])
+        terms = zip([*free, *bound], _likeliest_slopes(rows, spreads**-2).tolist(), strict=True)
+        return self._usual() * F.exp(sum(term * slope for term, slope in terms))
 
     def _usual(self) -> Column:
         return F.col(self.level) + IDLE_RATE
@@ -81,10 +63,51 @@ class CountRegression:
         floor = F.least(usual, F.lit(0.5))
         return [F.log((F.col(name) + floor) / (usual + floor)) for name in self.recent]
 
-    def _terms(self, ratios: list[Column]) -> list[Column]:
+    def _terms(self) -> list[Column]:
         # One count says little about a quiet zone and much about a busy one. So each enters
         # twice, once weighted by quietness, and the fit finds out how far to trust it.
-        usual = self._usual()
+        usual, ratios = self._usual(), self._ratios()
         quietness = 1 / F.sqrt(1 + usual)
         damped = [ratio * quietness for ratio in ratios]
-        return [F.log(usual), quietness, *ratios, *damped, *map(F.col, (*_CALENDAR, *self.flags))]
+        return [F.log(usual), quietness, *ratios, *damped, *map(F.col, _CALENDAR)]
+
+
+def _likeliest_slopes(rows: DataFrame, precisions: np.ndarray) -> np.ndarray:
+    """Newton's method, with steps that are shortened until they lower the loss.
+
+    MLlib's solver always takes the full step, and a few large surges make that overflow.
+    """
+    slopes = step = np.zeros(len(precisions))
+    lowest = np.inf
+    for _ in range(_MAX_PASSES):
+        trial = slopes + step
+        loss, gradient, curvature = _derivatives(rows, trial)
+        loss += precisions @ trial**2 / 2
+        if loss < lowest:
+            slopes, lowest, downhill = trial, loss, -gradient - precisions * trial
+            step = np.linalg.solve(curvature + np.diag(precisions), downhill)
+            step /= max(np.abs(step).max() / _LONGEST_STEP, 1)
+        else:
+            step = step / 4
+        if downhill @ step < _TOLERANCE:
+            break
+    return slopes
+
+
+def _derivatives(rows: DataFrame, slopes: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """The Poisson loss over all rows, with its gradient and Hessian, summed on the cluster."""
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = np.array([column.to_numpy() for column in batch.columns])
+            count, usual, terms = values[0], values[1], values[2:]
+            with np.errstate(over="ignore", invalid="ignore"):
+                expected = usual * np.exp(slopes @ terms)
+                loss = expected.sum() - slopes @ terms @ count
+                parts = [loss], terms @ (expected - count), (terms * expected @ terms.T).ravel()
+            sums = np.concatenate(parts)
+            yield pa.record_batch({"place": np.arange(len(sums)), "value": sums})
+
+    totals = rows.mapInArrow(partial_sums, "place long, value double").groupBy("place").sum("value")
+    sums, size = np.array([value for _, value in sorted(totals.collect())]), len(slopes)
+    return sums[0], sums[1 : size + 1], sums[size + 1 :].reshape(size, size)

@@ -25,7 +25,16 @@ from curbcast.queries import forecasts, streams
 from curbcast.session import materialize
 from curbcast.settings import TEST_START
 from curbcast.sources.tables import small_table
-from tests.builders import CUTOFF_HOUR, GAP, at, demand, demand_rows, dirty_counts, rows_of
+from tests.builders import (
+    CUTOFF_HOUR,
+    GAP,
+    at,
+    demand,
+    demand_rows,
+    dirty_counts,
+    rows_of,
+    seasonal_counts,
+)
 from tests.comparison import assert_same_rows
 
 SERIES = dirty_counts(30)
@@ -190,15 +199,30 @@ def test_count_model_copes_with_constant_demand(spark, count):
     np.testing.assert_allclose(rows[MODEL], count, atol=0.01)
 
 
+def test_rare_large_surges_count_in_full(spark):
+    series = seasonal_counts(30)
+    for zone, values in series.items():
+        for hour in range(5 * zone, len(values), 150):
+            values[hour] += 3000
+    rows = counts.poisson_forecast(model_features(demand(spark, series))).toPandas()
+    assert rows[MODEL].sum() == pytest.approx(rows[COUNT].sum(), rel=0.1)
+
+
+def test_a_new_zone_among_busy_ones_is_expected_to_be_busy(spark):
+    random = np.random.default_rng(0)
+    series = {zone: [GAP] * 17 * zone + random.poisson(200, 200).tolist() for zone in range(36)}
+    firsts = counts.short_history_forecast(demand(spark, series)).where("history_rows = 0")
+    assert [row[0] for row in rows_of(firsts, MODEL)] == pytest.approx([200, 200], rel=0.1)
+
+
 @pytest.mark.parametrize(
     "disturbance",
     [[9] * 300 + [2**31 - 1] + [9] * 443, [count * 10**5 for count in SERIES[9]]],
     ids=["corrupt count", "giant zone"],
 )
-def test_one_odd_zone_does_not_spoil_the_count_model_for_the_others(spark, disturbance):
+def test_extreme_counts_do_not_overflow_the_count_model(spark, disturbance):
     features = model_features(demand(spark, dirty_counts(12) | {999: disturbance}))
-    rows = counts.poisson_forecast(features).where(f"{ZONE} != 999").toPandas()
-    assert mean_error(rows, MODEL) < 0.8 * mean_error(rows, BASELINE)
+    assert counts.poisson_forecast(features).toPandas()[MODEL].between(0, np.inf, "neither").all()
 
 
 def test_count_model_stays_plausible_on_a_handful_of_rows(spark):
