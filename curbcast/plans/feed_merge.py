@@ -11,7 +11,7 @@ from curbcast.operators.panel import count_events, demand_panel, fill_gaps
 from curbcast.settings import PICKUPS, Events, Series
 from curbcast.sources import files
 from curbcast.sources.keyed import KeyedTable
-from curbcast.sources.versions import VersionedFolder, read_together
+from curbcast.sources.versions import VersionedFolder, days_in
 
 FEED_COUNT = "feed_trips"
 
@@ -39,28 +39,42 @@ class FeedMerger:
         self.apply_ledger()
 
     def enter_in_ledger(self, feed: DataFrame) -> None:
-        """The first half of a merge: note the valid records that the ledger lacks."""
+        """The first half of a merge: note the valid records that the ledger lacks.
+
+        Copies of a record are equal, so only the ledger's days that occur in `feed` are read.
+        """
         valid = valid_events(feed, self.spec).select("record_id", self.spec.time, self.spec.key)
         unseen = valid.dropDuplicates(["record_id"])
         if self.ledger.current():
-            unseen = unseen.join(self.ledger.read_all(), "record_id", "left_anti")
-        self.ledger.write(unseen)
+            days = days_in(valid, self.spec.time)
+            parts = [(number, day) for number, day in self._ledger_parts() if day in days]
+            seen = self.ledger.read_days(parts, valid.schema)
+            unseen = unseen.join(seen, "record_id", "left_anti")
+        with self.ledger.publish() as entry:
+            entry.write_by_day(unseen, self.spec.time)
 
     def apply_ledger(self) -> None:
         """The second half: raise the counts of known zones, and give new zones a whole series."""
         applied = self.table.note("ledger_entry", 0)
-        pending = [entry for entry in self.ledger.history() if entry.number > applied]
+        pending = [(number, day) for number, day in self._ledger_parts() if number > applied]
         if not pending:
             return
-        stored = self.table.read()
-        added = count_events(read_together(pending), self.spec, Series(value="added"))
+        newest = self.ledger.require()
+        # The table has no gaps, so these days also name all of its zones.
+        stored = self.table.read({day for _, day in pending})
+        records = self.ledger.read_days(pending, newest.schema)
+        added = count_events(records, self.spec, Series(value="added"))
         raised = stored.join(added, list(CELL))
         in_new_zones = added.join(stored.select(ZONE).distinct(), ZONE, "left_anti")
         inserted = fill_gaps(in_new_zones, self.spec.period)
         changed = raised.unionByName(inserted, allowMissingColumns=True).fillna(0)
         totals = ((F.col(name) + F.col("added")).alias(name) for name in (COUNT, FEED_COUNT))
-        self.table.upsert(changed.select(*CELL, *totals), ledger_entry=pending[0].number)
+        self.table.upsert(changed.select(*CELL, *totals), ledger_entry=newest.number)
 
     def read(self) -> DataFrame:
         """Per hour and zone: all trips, and the feed's part of them."""
         return self.table.read()
+
+    def _ledger_parts(self) -> list[tuple[int, str]]:
+        entries = self.ledger.history()
+        return [(entry.number, day) for entry in entries for day in entry.notes["days"]]

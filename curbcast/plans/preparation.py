@@ -12,6 +12,7 @@ from curbcast.functions.clock import floor_hour
 from curbcast.operators.cleaning import VALID, validation_outcome
 from curbcast.operators.panel import demand_panel
 from curbcast.settings import PICKUPS, Events
+from curbcast.sources.tables import read_parquet
 from curbcast.sources.versions import Version, VersionedFolder
 
 log = logging.getLogger(__name__)
@@ -20,7 +21,7 @@ log = logging.getLogger(__name__)
 def land(spark: SparkSession, source: str, raw_folder: str) -> Version:
     """Copy the Parquet table at `source` unchanged, unless a complete copy of it is there."""
     raw = VersionedFolder(spark, raw_folder)
-    return raw.made_from(source) or raw.write(spark.read.parquet(source), recipe=source)
+    return raw.made_from(source) or raw.write(read_parquet(spark, source), recipe=source)
 
 
 def prepare_demand(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -57,7 +58,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file. It appears under its name only once it is whole."""
     system, location = _locate(spark, path)
-    draft = location.suffix(".draft")
+    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     stream = system.create(draft, False)
     try:
         stream.write(text.encode())
@@ -67,6 +68,16 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"Could not create {path}")
 
 
+def parquet_annotations(spark: SparkSession, uri: str) -> dict[str, str]:
+    """The logical type that a Parquet file's footer gives each column, for those that have one."""
+    _, location = _locate(spark, unquote(uri))
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    footer = reader.readFooter(spark._jsc.hadoopConfiguration(), location)
+    columns = footer.getFileMetaData().getSchema().getFields()
+    kinds = {column.getName(): column.getLogicalTypeAnnotation() for column in columns}
+    return {name: kind.toString() for name, kind in kinds.items() if kind is not None}
+
+
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A digest of the names, sizes and change times of the files at `path`. None is read."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)

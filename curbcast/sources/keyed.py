@@ -1,25 +1,27 @@
-"""A Parquet table that takes upserts and deletes at the cost of the rows that change."""
+"""A Parquet table that takes upserts and deletes at the cost of the days that change."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampNTZType
 
-from curbcast.sources.versions import Version, VersionedFolder, read_together
+from curbcast.sources.versions import Version, VersionedFolder, days_in
 
 _DELETED = "_deleted"
 _VERSION = "_version"
 
 
 class KeyedTable:
-    """A snapshot plus the change sets written since, with one row per non-null key.
+    """For each day, a snapshot plus the change sets written since, with one row per non-null key.
 
-    Reading lays the newest change of each key over the snapshot. After `compact_after` change
-    sets they are folded into a new snapshot, which keeps reads cheap however long a stream runs.
+    A row's day is the date of its first key; if that isn't a time, all rows share one. Reading lays
+    the newest change of each key over the snapshot. A day with `compact_after` change sets gets a
+    new snapshot, which keeps reads cheap however long a stream runs. Each manifest says which
+    versions hold every day's snapshot and changes.
     """
 
     def __init__(
@@ -39,11 +41,11 @@ class KeyedTable:
 
     def create_if_missing(self, schema: StructType) -> None:
         """Start the table without rows, unless it exists."""
-        self.versions.create_if_missing(schema, snapshot=True)
+        self.versions.create_if_missing(schema, columns=schema.jsonValue(), snapshots={}, changes={})
 
     def replace(self, rows: DataFrame, **notes: Any) -> Version:
         """Make `rows` the whole table."""
-        return self.versions.write(rows, snapshot=True, **notes)
+        return self._write_snapshots(rows, {}, {}, notes)
 
     def upsert(self, rows: DataFrame, delete_if: Column | None = None, **notes: Any) -> Version:
         """Insert or update `rows`, one per key; those that meet `delete_if` remove their key.
@@ -51,37 +53,71 @@ class KeyedTable:
         The change set and the notes are committed together or not at all. Columns that the
         table lacks stay in the returned change set only.
         """
+        before = self.versions.require().notes
+        layout = {name: before[name] for name in ("columns", "snapshots", "changes")}
         deleted = F.lit(False) if delete_if is None else delete_if.eqNullSafe(True)
-        with self.versions.publish(snapshot=False, **notes) as version:
-            version.write(rows.withColumns({_DELETED: deleted, _VERSION: F.lit(version.number)}))
-        if len(self.live_versions()) > self.compact_after:
-            self.replace(self.read().hint("rebalance"), **notes)
+        with self.versions.publish(**layout, **notes) as version:
+            marked = rows.withColumns({_DELETED: deleted, _VERSION: F.lit(version.number)})
+            for day in self._write(version, marked):
+                layout["changes"].setdefault(day, []).append(version.number)
+
+        due = {day for day, sets in layout["changes"].items() if len(sets) >= self.compact_after}
+        if due:
+            snapshots, changes = (
+                {day: held for day, held in layout[name].items() if day not in due}
+                for name in ("snapshots", "changes")
+            )
+            self._write_snapshots(self.read(due), snapshots, changes, notes)
         return version
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later writes don't affect the returned frame."""
-        *change_sets, snapshot = self.live_versions()
-        stored = snapshot.read()
+    def read(self, days: Collection[str] | None = None) -> DataFrame:
+        """The table, or only some ISO `days` of it. Later writes don't affect the returned frame."""
+        notes = self.versions.require().notes
+        schema = StructType.fromJson(notes["columns"])
+        snapshots = [(number, day) for day, number in notes["snapshots"].items()]
+        change_sets = [(number, day) for day, sets in notes["changes"].items() for number in sets]
+        snapshots, change_sets = (
+            [(number, day) for number, day in parts if days is None or day in days]
+            for parts in (snapshots, change_sets)
+        )
+        stored = self.versions.read_days(snapshots, schema)
         if not change_sets:
             return stored
-        schema = snapshot.schema.add(_DELETED, "boolean").add(_VERSION, "integer")
-        changes = read_together(change_sets, schema)
+        schema = schema.add(_DELETED, "boolean").add(_VERSION, "integer")
+        changes = self.versions.read_days(change_sets, schema)
         untouched = stored.join(changes.select(self.keys), self.keys, "left_anti")
-        if len(change_sets) > 1:
+        if len({number for number, _ in change_sets}) > 1:
             newest = F.max_by(F.struct(*stored.columns, _DELETED), _VERSION).alias("newest")
             changes = changes.groupBy(self.keys).agg(newest).select("newest.*")
         upserted = changes.where(~F.col(_DELETED)).select(stored.columns)
         return upserted.unionByName(untouched)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The stored rows whose key occurs in `wanted`."""
-        return self.read().join(wanted.select(self.keys), self.keys, "left_semi")
+        """The stored rows whose key occurs in `wanted`. Only their days are read."""
+        days = days_in(wanted, self.keys[0]) if self._is_dated(wanted) else None
+        return self.read(days).join(wanted.select(self.keys), self.keys, "left_semi")
 
     def live_versions(self) -> list[Version]:
-        """What a read needs, newest first: the change sets, then their snapshot."""
-        live = []
-        for version in self.versions.history():
-            live.append(version)
-            if version.notes["snapshot"]:
-                return live
-        raise FileNotFoundError(f"No table in {self.versions.path}")
+        """The versions that a read needs, newest first."""
+        current = self.versions.require()
+        snapshots, changes = current.notes["snapshots"], current.notes["changes"]
+        numbers = {current.number}.union(snapshots.values(), *changes.values())
+        return [self.versions.get(number) for number in sorted(numbers, reverse=True)]
+
+    def _is_dated(self, rows: DataFrame) -> bool:
+        return rows.schema[self.keys[0]].dataType == TimestampNTZType()
+
+    def _write(self, version: Version, rows: DataFrame) -> list[str]:
+        if self._is_dated(rows):
+            return version.write_by_day(rows, self.keys[0])
+        version.write(rows)
+        return [""]
+
+    def _write_snapshots(
+        self, rows: DataFrame, snapshots: dict, changes: dict, notes: dict[str, Any]
+    ) -> Version:
+        """Publish `rows` as the snapshots of their days, beside what the other days have."""
+        layout = {"columns": rows.schema.jsonValue(), "snapshots": snapshots, "changes": changes}
+        with self.versions.publish(**layout, **notes) as version:
+            snapshots.update(dict.fromkeys(self._write(version, rows), version.number))
+        return version

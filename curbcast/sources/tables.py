@@ -9,9 +9,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import StructType
 
 from curbcast.functions.clock import wall_clock
+from curbcast.session import configured
 from curbcast.settings import EPOCH
 from curbcast.sources import files
 from curbcast.sources.versions import VersionedFolder
@@ -40,6 +41,8 @@ SCHEMAS = {
     "events": "event_id bigint, ts timestamp_ntz, user_id bigint",
 }
 
+_NANOSECONDS = "TIMESTAMP(NANOS"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a table: in one Parquet file, or in a folder of them."""
@@ -51,29 +54,26 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_parquet(spark: SparkSession, path: str, like: str | None = None) -> DataFrame:
+def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     """The Parquet table at `path`: plain files, or the current version of a job's output.
 
-    pandas stores times in nanoseconds, for which Spark has no type. Such files can be read if
-    `like` names the input table whose columns they have.
+    pandas stores times in nanoseconds, for which Spark has no type. They are cut to microseconds.
     """
     path = VersionedFolder(spark, path).data_path()
     try:
         return spark.read.parquet(path)
     except AnalysisException as error:
-        if like is None or "TIMESTAMP(NANOS" not in str(error):
+        if _NANOSECONDS not in str(error):
             raise
-    return _read_nanosecond_times(spark, path, StructType.fromDDL(SCHEMAS[like]))
-
-
-def _read_nanosecond_times(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    times = [column.name for column in schema if column.dataType == TimestampNTZType()]
-    raw = [StructField(c.name, LongType()) if c.name in times else c for c in schema]
-    converted = {
-        name: wall_clock(EPOCH) + F.expr(f"INTERVAL 1 MICROSECOND * ({name} div 1000)")
-        for name in times
-    }
-    return spark.read.schema(StructType(raw)).parquet(path).withColumns(converted)
+    with configured(spark, {"spark.sql.legacy.parquet.nanosAsLong": "true"}):
+        raw = spark.read.parquet(path)
+    times = {}
+    for name, kind in files.parquet_annotations(spark, raw.inputFiles()[0]).items():
+        if kind.startswith(_NANOSECONDS):
+            micros = F.expr(f"(`{name}` - pmod(`{name}`, 1000)) div 1000")
+            wall_time = wall_clock(EPOCH) + F.expr("INTERVAL 1 MICROSECOND") * micros
+            times[name] = F.timestamp_micros(micros) if kind.endswith("true)") else wall_time
+    return raw.withColumns(times)
 
 
 def small_table(spark: SparkSession, rows: Iterable[tuple | dict], schema: str) -> DataFrame:

@@ -4,24 +4,36 @@ A job never overwrites or deletes files. It fills a new numbered subfolder, such
 with plain files and writes a manifest last. The newest subfolder with a manifest is the output.
 So a job that stops halfway leaves the earlier output usable, and nobody reads a partial one.
 Each folder takes one writer at a time.
+
+A text file beside the subfolders tells other tools which of them to read. As it isn't Parquet, it
+also makes those fail that would take the whole folder for one table and get every row twice.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from curbcast.functions.clock import day_of
 from curbcast.sources import files
 
 MANIFEST = "_manifest.json"
+NOTICE = "READ_ONE_VERSION.txt"
+_NOTICE_TEXT = f"""Each subfolder here is one version of an output, so never read them together.
+The current one is the last that holds a {MANIFEST}. In Python:
+
+    max(pathlib.Path(folder).glob("v*/{MANIFEST}")).parent
+"""
 _DIGITS = 8
+_DAY = "stored_day"
 
 
 @dataclass(frozen=True)
@@ -42,6 +54,15 @@ class Version:
         rows.write.parquet(self.path, partitionBy=partition_by)
         self.notes["schema"] = rows.schema.jsonValue()
 
+    def write_by_day(self, rows: DataFrame, time: str) -> list[str]:
+        """Store `rows` with a subfolder for each date of `time`, and return these `days`."""
+        dated = rows.withColumn(_DAY, day_of(time).cast("string"))
+        dated.hint("rebalance", F.col(_DAY)).write.parquet(self.path, partitionBy=_DAY)
+        folders = files.names_descending(self.spark, self.path, f"{_DAY}=*")
+        days = sorted(name.removeprefix(f"{_DAY}=") for name in folders)
+        self.notes.update(schema=rows.schema.jsonValue(), days=days)
+        return days
+
     @property
     def schema(self) -> StructType:
         """The schema of this version's table."""
@@ -95,6 +116,8 @@ class VersionedFolder:
         number = next(self._numbers(), 0) + 1
         notes["id"] = uuid.uuid4().hex
         version = Version(self.spark, number, self._folder(number), notes)
+        if not files.is_file(self.spark, files.join(self.path, NOTICE)):
+            files.write_text(self.spark, files.join(self.path, NOTICE), _NOTICE_TEXT)
         yield version
         files.write_text(self.spark, version.child(MANIFEST), json.dumps(notes, indent=2))
 
@@ -112,7 +135,16 @@ class VersionedFolder:
 
     def read_all(self) -> DataFrame:
         """The rows of all versions, for a folder whose versions add to each other like a log."""
-        return read_together(list(self.history()) or [self.require()])
+        parts = [(version.number, "") for version in self.history()]
+        return self.read_days(parts, self.require().schema)
+
+    def read_days(self, parts: Iterable[tuple[int, str]], schema: StructType) -> DataFrame:
+        """One scan of just these days of these versions. The day '' is all of a version."""
+        paths = [
+            files.join(self._folder(number), f"{_DAY}={day}") if day else self._folder(number)
+            for number, day in parts
+        ]
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def data_path(self) -> str:
         """Where to read: the current version, or the path itself if it holds plain files."""
@@ -136,7 +168,6 @@ class VersionedFolder:
         return (int(name[1:]) for name in names)
 
 
-def read_together(versions: Sequence[Version], schema: StructType | None = None) -> DataFrame:
-    """The tables of one or more versions as a single scan, under `schema` or the first one's."""
-    reader = versions[0].spark.read.schema(schema or versions[0].schema)
-    return reader.parquet(*(version.path for version in versions))
+def days_in(rows: DataFrame, time: str) -> set[str]:
+    """The dates of `time` that occur, as `write_by_day` names them. The calendar bounds them."""
+    return {day for (day,) in rows.select(day_of(time).cast("string")).distinct().collect()}

@@ -14,7 +14,7 @@ from curbcast.sources import report_files
 from curbcast.sources.deliveries import MissingColumnError, read_deliveries
 from curbcast.sources.keyed import KeyedTable
 from curbcast.sources.tables import read_parquet, small_table
-from curbcast.sources.versions import VersionedFolder
+from curbcast.sources.versions import NOTICE, VersionedFolder
 from tests.builders import SKIPPED_HOUR, at, rows_of, table
 
 PICKUP = "tpep_pickup_datetime"
@@ -71,11 +71,37 @@ def test_keyed_table_applies_upserts_and_deletes_in_order(spark, tmp_path, compa
     assert at_first.count() == 4
 
 
+def test_a_correction_reads_and_compacts_only_its_day(spark, tmp_path):
+    def cells(hours, count):
+        return table(spark, "zone_demand", [(at(hour), 1, count) for hour in hours])
+
+    stored = KeyedTable(spark, str(tmp_path), [TIME, ZONE], compact_after=2)
+    stored.replace(cells([0, 30, 31, 60], 1))
+    stored.upsert(cells([30, 60], 2))
+    found = stored.lookup(cells([30], None))
+    assert rows_of(found) == [(at(30), 1, 2)]
+    assert {name.split("/")[-2] for name in found.inputFiles()} == {"stored_day=2025-01-02"}
+
+    stored.upsert(cells([31], 3))
+    assert stored.note("days") == ["2025-01-02"]
+    assert stored.note("changes") == {"2025-01-03": [2]}
+    assert [row[-1] for row in rows_of(stored.read())] == [1, 2, 3, 2]
+
+
+def test_other_tools_get_the_current_table_or_an_error(spark, tmp_path):
+    for value in ("old", "new"):
+        VersionedFolder(spark, str(tmp_path)).write(pairs(spark, (1, value)))
+    with pytest.raises(pa.ArrowInvalid, match=NOTICE):
+        pd.read_parquet(tmp_path)
+    current = max(tmp_path.glob("v*/_manifest.json")).parent
+    assert pd.read_parquet(current).values.tolist() == [[1, "new"]]
+
+
 def test_nanosecond_times_written_by_pandas_are_readable(spark, tmp_path):
     path = str(tmp_path / "demand.parquet")
     frame = pd.DataFrame({TIME: [SKIPPED_HOUR], "PULocationID": [7], COUNT: [3]})
     frame.astype({TIME: "datetime64[ns]", "PULocationID": "int16", COUNT: "int32"}).to_parquet(path)
-    assert rows_of(read_parquet(spark, path, like="zone_demand")) == [(SKIPPED_HOUR, 7, 3)]
+    assert rows_of(read_parquet(spark, path)) == [(SKIPPED_HOUR, 7, 3)]
 
 
 def test_predictions_written_by_pandas_are_readable(spark, tmp_path):
@@ -83,7 +109,7 @@ def test_predictions_written_by_pandas_are_readable(spark, tmp_path):
     row = {TIME: at(3), "PULocationID": 7, COUNT: 3, BASELINE: 2.0, MODEL: 2.5}
     kinds = {TIME: "datetime64[ns]", "PULocationID": "int16", COUNT: "int32", MODEL: "float32"}
     pd.DataFrame([row]).astype(kinds).to_parquet(path)
-    assert rows_of(read_parquet(spark, path, like="zone_forecasts")) == [tuple(row.values())]
+    assert rows_of(read_parquet(spark, path)) == [tuple(row.values())]
 
 
 def deliver(folder, name, columns):
