@@ -34,8 +34,8 @@ def _features(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_features(read_table(spark, data_dir, "zone_demand"))
 
 
-def _quick_model(spark: SparkSession, data_dir: str) -> DemandModel:
-    return TrainingSet.before(_features(spark, data_dir), TEST_START).fit(QUICK)
+def _quick_model(features: DataFrame) -> DemandModel:
+    return TrainingSet.before(features, TEST_START).fit(QUICK)
 
 
 def _training_run(
@@ -108,14 +108,14 @@ def feature_group_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the test error grows when each input is shuffled."""
-    _, test = time_split(_features(spark, data_dir))
-    return explanation.shuffled_input_errors(_quick_model(spark, data_dir), test)
+    features = materialize(_features(spark, data_dir))
+    return explanation.shuffled_input_errors(_quick_model(features), time_split(features)[1])
 
 
 def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each held-out forecast as a base value plus a contribution from every input."""
-    _, test = time_split(_features(spark, data_dir))
-    return explanation.contributions(_quick_model(spark, data_dir), test)
+    features = materialize(_features(spark, data_dir))
+    return explanation.contributions(_quick_model(features), time_split(features)[1])
 
 
 def retrain_and_promote_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,7 +129,7 @@ def retrain_and_promote_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def recursive_day_ahead_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first held-out day, forecast at its midnight by feeding forecasts back as history."""
     demand = read_table(spark, data_dir, "zone_demand")
-    return recursive_forecast(_quick_model(spark, data_dir), demand)
+    return recursive_forecast(_quick_model(model_features(demand)), demand)
 
 
 def multi_horizon_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from dataclasses import replace
 from datetime import date
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from curbcast.columns import CELL, COUNT, HISTORY_FEATURES, MODEL, MODEL_INPUTS, TIME
@@ -98,6 +99,29 @@ def test_neither_test_rows_nor_row_order_influence_the_fit(features):
     assert_same_rows(one.prediction_table(features), other.prediction_table(features))
 
 
+def test_the_number_of_cores_does_not_influence_the_fit(spark, features):
+    settings, live_settings, tables = replace(TINY, partitions=3), spark.sparkContext._conf, []
+    try:
+        for cores in (2, 7):
+            live_settings.set("spark.default.parallelism", str(cores))
+            assert spark.sparkContext.defaultParallelism == cores
+            model = TrainingSet.before(features, TEST_START, partitions=cores).fit(settings)
+            tables.append(model.prediction_table(features))
+    finally:
+        live_settings._jconf.remove("spark.default.parallelism")
+    assert_same_rows(*tables)
+
+
+def test_features_written_by_pandas_train_the_same_model(spark, run, features, tmp_path):
+    frame = features.toPandas().astype({TIME: "datetime64[ns]"}).iloc[::-1, ::-1]
+    frame.rename(columns={"pulocationid": "PULocationID"}).to_parquet(tmp_path / "their file.parquet")
+    paths = str(tmp_path / "their file.parquet"), str(tmp_path / "runs")
+    assert_same_rows(train_and_evaluate(spark, *paths, settings=QUICK).predictions(), run.predictions())
+    frame.drop(columns="hour_sin").head(0).to_parquet(paths[0])
+    with pytest.raises(AnalysisException, match="hour_sin"):
+        train_and_evaluate(spark, *paths)
+
+
 def test_losing_cached_blocks_does_not_change_the_fit(spark, features):
     training, context = TrainingSet.before(features, TEST_START), spark.sparkContext._jsc
     settings, losses = replace(TINY, trees=5), 0
@@ -135,7 +159,7 @@ def test_all_stages_resume_after_a_stop(spark, awkward_dir, tmp_path, stop_befor
         return run_all_stages(spark, source, str(tmp_path), settings=settings)
 
     def attempts():
-        return {stage.name: len(list(stage.iterdir())) for stage in tmp_path.iterdir()}
+        return {stage.name: len(list(stage.glob("v*"))) for stage in tmp_path.iterdir()}
 
     with stop_before_commit("features/"):
         run_stages()
