@@ -83,6 +83,7 @@ class FeatureStream(StreamJob):
     """Appends each arriving hour's lags and rolling means to a Parquet table, exactly once."""
 
     reads = "zone_demand"
+    needs_order = True
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
         features = streaming_history_features(arrivals)
@@ -101,6 +102,7 @@ class ScoringStream(StreamJob):
     """
 
     reads = "zone_demand"
+    needs_order = True
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)

@@ -14,11 +14,22 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from curbcast.columns import TIME
 from curbcast.functions.clock import in_period
+from curbcast.session import SHUFFLE_SETTING, configured, task_count
 from curbcast.settings import HOUR, Period
 from curbcast.sources import files
 from curbcast.sources.keyed import KeyedTable
 from curbcast.sources.tables import SCHEMAS
 
+BATCH_BYTES = 4 << 30
+# No row is dropped for being late, so state only grows. Unless the user has chosen a store, it is
+# kept in RocksDB rather than on the heap, and a batch uploads only its changes.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamJob(ABC):
     """Turns the Parquet files arriving in an inbox into a result stored in `folder`.
@@ -28,6 +39,8 @@ class StreamJob(ABC):
 
     #: The input table whose declared schema the arriving files have.
     reads: str
+    #: Whether hours must advance from batch to batch, so that a delivery may not be split.
+    needs_order = False
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -42,20 +55,32 @@ class StreamJob(ABC):
         """The result of all batches so far."""
 
     def start(
-        self, inbox: str, every: str | None = None, max_files_per_batch: int | None = None
+        self,
+        inbox: str,
+        every: str | None = None,
+        max_files_per_batch: int | None = None,
+        max_bytes_per_batch: int = BATCH_BYTES,
     ) -> StreamingQuery:
-        """Poll `inbox` at an interval such as '1 minute'; without one, stop once it is drained."""
+        """Poll `inbox` at an interval such as '1 minute'; without one, stop once it is drained.
+
+        A backlog is taken in batches of whole files, limited by their number if that is given and
+        else by their size. A job that needs its rows in order takes all it finds at once, unless
+        the number of files is limited.
+        """
         reader = self.spark.readStream.schema(SCHEMAS[self.reads])
         if max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+        elif not self.needs_order:
+            reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
         arrivals = reader.parquet(self._as_source(inbox), recursiveFileLookup=True)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(arrivals).trigger(**trigger)
-        return writer.option("checkpointLocation", self.path("checkpoint")).start()
+        with configured(self.spark, {**STATE_ON_DISK, SHUFFLE_SETTING: str(task_count(self.spark))}):
+            return writer.option("checkpointLocation", self.path("checkpoint")).start()
 
-    def catch_up(self, inbox: str, max_files_per_batch: int | None = None) -> DataFrame:
-        """Process all that is new in `inbox`, then return the result."""
-        self.start(inbox, max_files_per_batch=max_files_per_batch).awaitTermination()
+    def catch_up(self, inbox: str, **limits: int) -> DataFrame:
+        """Process all that is new in `inbox`, with the limits of `start`; return the result."""
+        self.start(inbox, **limits).awaitTermination()
         return self.read()
 
     def replay(self, deliveries: Iterable[DataFrame]) -> DataFrame:

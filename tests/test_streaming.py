@@ -9,6 +9,7 @@ from curbcast.models.boosting import Boosting, TrainingSet
 from curbcast.operators.features import history_features, model_features, time_split
 from curbcast.queries import streams_sql, trips_sql
 from curbcast.queries.shared_sql import IS_VALID_TRIP, VALID_FEED
+from curbcast.session import configured
 from curbcast.settings import TEST_START
 from curbcast.sources.tables import read_table, table_path
 from curbcast.streaming.accuracy import AccuracyMonitor
@@ -82,6 +83,26 @@ def test_feed_records_are_stored_once_through_stops(spark, awkward_dir, tmp_path
     assert_same_rows(job.late.read_all().select("record_id"), run_sql(late, awkward_dir))
 
 
+def test_a_backlog_is_taken_in_batches_with_state_on_disk(spark, awkward_dir, tmp_path):
+    inbox = tmp_path / "inbox"
+    read_table(spark, awkward_dir, "zone_forecasts").repartition(6).write.parquet(str(inbox))
+    limit = 2 * max(part.stat().st_size for part in inbox.glob("*.parquet"))
+    result = AccuracyMonitor(spark, str(tmp_path)).catch_up(str(inbox), max_bytes_per_batch=limit)
+    assert_same_rows(result, run_sql(streams_sql.SLIDING_ACCURACY, awkward_dir))
+    batches = list((tmp_path / "checkpoint" / "offsets").glob("[0-9]*"))
+    assert len(batches) == 3
+    assert "RocksDBStateStoreProvider" in batches[0].read_text()
+
+
+def test_the_users_state_store_is_respected_and_ordered_deliveries_stay_whole(spark, tmp_path):
+    setting, inbox = "spark.sql.streaming.stateStore.providerClass", str(tmp_path / "inbox")
+    demand(spark, {1: range(170)}).repartition(3).write.parquet(inbox)
+    with configured(spark, {setting: spark.conf.get(setting)}):
+        assert FeatureStream(spark, str(tmp_path)).catch_up(inbox, max_bytes_per_batch=1).count() == 2
+    (batch,) = (tmp_path / "checkpoint" / "offsets").glob("[0-9]*")
+    assert "HDFSBackedStateStoreProvider" in batch.read_text()
+
+
 def test_an_alert_is_added_withdrawn_and_raised_again(spark, tmp_path):
     job, inbox = SurgeAlerts(spark, str(tmp_path)), str(tmp_path / "inbox")
 
