@@ -5,15 +5,42 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from curbcast.functions.numeric import is_finite
+
+_BIGINT_BITS = 62
+_MOST_DIGITS = 309
+
 
 def fixed_point(value: Column, decimals: int, unit: str = "") -> Column:
-    """`value` with a fixed number of decimals and no thousands separators, then `unit`.
+    """`value` with one or more decimals and no thousands separators, then `unit`.
 
     The exact binary value decides and halves go to even, as in Python: 0.125 shows as 0.12
-    and 2.675 as 2.67. `format_string` would show 0.13 and 2.68.
+    and 2.675 as 2.67. `format_string` would show 0.13 and 2.68. `format_number` is exact only up
+    to 17 digits, so it gets just the fraction. What isn't finite shows as Spark prints it.
     """
-    pattern = F.lit(f"{0:.{decimals}f}")
-    return F.concat(F.call_function("format_number", value, pattern), F.lit(unit))
+    size, printed = F.abs(value), value.cast("string")
+    fraction = F.call_function("format_number", size % 1, F.lit(f"{0:.{decimals}f}"))
+    carry = F.substring(fraction, 1, 1).cast("bigint")
+    whole = F.when(size < 2.0**_BIGINT_BITS, (F.floor(size) + carry).cast("string"))
+    sign = F.when(printed.startswith("-"), "-").otherwise("")
+    number = F.concat(sign, whole.otherwise(_all_digits(size)), F.substring(fraction, 2, decimals + 1))
+    return F.concat(F.when(is_finite(value), number).otherwise(printed), F.lit(unit))
+
+
+def _all_digits(size: Column) -> Column:
+    """A double too large for a bigint, written out: halved until it fits, then doubled as digits."""
+    halvings = F.floor(F.log2(size)) - (_BIGINT_BITS - 2)
+    fitting = F.lpad((size / F.pow(2, halvings)).cast("bigint").cast("string"), _MOST_DIGITS, "0")
+
+    def doubled(digits: Column, _: Column) -> Column:
+        def digit_at(digit: Column, place: Column) -> Column:
+            return 2 * digit % 10 + F.when(F.get(digits, place + 1) >= 5, 1).otherwise(0)
+
+        return F.transform(digits, digit_at)
+
+    start = F.split(fitting, "").cast("array<int>")
+    digits = F.aggregate(F.sequence(F.lit(1), halvings), start, doubled)
+    return F.ltrim(F.array_join(digits.cast("array<string>"), ""), F.lit("0"))
 
 
 def percentage(fraction: Column) -> Column:

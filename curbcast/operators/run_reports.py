@@ -25,6 +25,8 @@ _SCORES_SCHEMA = "struct<mae: variant, rmse: variant, wape: variant>"
 _RUN_SCHEMA = "test_start_date variant, training_rows variant, testing_rows variant"
 _VARIANT_KINDS = {"string": "^STRING", "bigint": "^BIGINT", "double": "^(BIGINT|DECIMAL|DOUBLE)"}
 _JSON_OPTIONS = {"allowSingleQuotes": "false"}
+# Without an exponent, this would be read as a decimal, which has no negative zero.
+_NEGATIVE_ZERO_SCORE = r'"(?:mae|rmse|wape)"\s*:\s*-0\.0++(?![0-9eE])'
 
 _IMPORTANCE_LINE = r"\A[^,]+,[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 
@@ -43,7 +45,8 @@ def parse_metrics(runs: DataFrame, model_key: str = "model") -> DataFrame:
     def scores_under(key: str) -> Column:
         return F.struct(*(_typed(document[key][name], "double").alias(name) for name in METRICS))
 
-    typed = runs.withColumn("document", F.from_json("metrics_json", schema, _JSON_OPTIONS)).select(
+    text = F.regexp_replace("metrics_json", _NEGATIVE_ZERO_SCORE, "$0e0")
+    typed = runs.withColumn("document", F.from_json(text, schema, _JSON_OPTIONS)).select(
         "run_id",
         _is_one_object_of_objects("metrics_json", list(keys.values())).alias("readable"),
         _typed(document["test_start_date"], "string").alias("test_start_date"),
@@ -67,10 +70,12 @@ def _is_one_object_of_objects(text: str, keys: list[str]) -> Column:
     """Whether the text is one whole JSON object in which each key's last value is an object.
 
     Spark's parser stops after the first value and ignores whatever follows. So the text is put
-    into an array, ahead of a marker that the parser reaches only if nothing follows.
+    into an array, ahead of a marker that the parser reaches only if nothing follows. It gives
+    objects and strings alike as text, so strings that begin with a brace are made to begin otherwise.
     """
     marker = F.md5(text)
-    wrapped = F.concat(F.lit("["), text, F.lit(',{"_end":"'), marker, F.lit('"}]'))
+    unmistakable = F.regexp_replace(text, r'"(?=\{|\\u007[bB])', '" ')
+    wrapped = F.concat(F.lit("["), unmistakable, F.lit(',{"_end":"'), marker, F.lit('"}]'))
     fields = ", ".join(f"`{name}`: string" for name in [*keys, "_end"])
     values = F.from_json(wrapped, f"array<struct<{fields}>>", _JSON_OPTIONS)
     are_objects = (F.get(values, 0)[key].startswith("{") for key in keys)

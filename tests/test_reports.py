@@ -89,6 +89,7 @@ def test_running_totals_continue_across_ranges(spark):
 def test_numbers_are_formatted_as_python_does(spark):
     halves = (np.random.default_rng(0).integers(-99_999, 99_999, 3000) / 1000).tolist()
     values = [0.125, 2.675, -0.004, 0.005, 0.995, 1234567.891, *halves]
+    values += [-0.0, 2**49 + 0.125, 99999999999999.99, 2.0**62, -(2.0**63), 1e23, 1.7e308]
     frame = small_table(spark, [(value,) for value in values], "value double")
     shown = frame.select(fixed_point(F.col("value"), 2), fixed_point(F.col("value"), 1, "%"))
     assert [tuple(row) for row in shown.collect()] == [(f"{v:.2f}", f"{v:.1f}%") for v in values]
@@ -109,6 +110,8 @@ def test_only_whole_documents_with_finite_numbers_are_readable(spark):
         whole.replace("3.0", "1e999"),
         whole.replace("0.3", '0.3, "mae": "x"'),
         whole[:-1] + ', "model": 5}',
+        whole[:-1] + ', "model": "{x"}',
+        whole[:-1] + ', "model": "\\u007Bx"}',
         metrics_text(model='{"mae": 1, "rmse": 1, "wape": 1}'),
     ]
     readable = [
@@ -116,6 +119,7 @@ def test_only_whole_documents_with_finite_numbers_are_readable(spark):
         metrics_text(model_mae=3, notes={"model": ["}", 1]}, testing_rows=[]),
         whole.replace('"mae": 3.0', '"mae": "x", "mae": 30e-1'),
         '{"model": 5,' + whole[1:],
+        metrics_text(notes=['"{', math.nan], training_rows=math.inf, testing_rows=math.nan),
         '{"model": {"mae": 9, "rmse": 9, "wape": 9},' + whole[1:],
     ]
     figures = run_reports.headline_figures(parsed(spark, unreadable + readable))
@@ -131,6 +135,11 @@ def test_a_tiny_loss_keeps_its_sign_and_a_zero_baseline_has_no_gain(spark):
     assert rows_of(figures, "run_id", "mae_improvement") == [(0, "-0.0%"), (1, None)]
 
 
+def test_a_negative_zero_keeps_its_sign(spark):
+    figures = run_reports.headline_figures(parsed(spark, [metrics_text(model_mae=-0.0)]))
+    assert rows_of(figures, "model_mae") == [("-0.00 trips",)]
+
+
 def test_run_details_of_another_json_type_are_null(spark):
     text = metrics_text(test_start_date=20250125, training_rows="10", testing_rows=5.0)
     assert rows_of(run_reports.model_comparison(parsed(spark, [text]))) == [
