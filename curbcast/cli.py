@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 from curbcast.models.boosting import Boosting
 from curbcast.plans import training
 from curbcast.plans.backfill import DailyDemand
-from curbcast.plans.dashboard import build_dashboard
+from curbcast.plans.dashboard import build_dashboard, build_dashboard_from_files
 from curbcast.plans.end_to_end import run_all_stages
 from curbcast.plans.feature_tables import build_features
 from curbcast.plans.preparation import prepare_demand
@@ -28,6 +28,7 @@ from curbcast.streaming.accuracy import AccuracyMonitor
 from curbcast.streaming.demand import DemandStream, SurgeAlerts
 from curbcast.streaming.features import FeatureStream
 from curbcast.streaming.feed import FeedStream
+from curbcast.streaming.job import BATCH_BYTES
 
 TRIP_STREAMS = {"demand": DemandStream, "alerts": SurgeAlerts, "feed": FeedStream}
 HOURLY_STREAMS = {"features": FeatureStream, "accuracy": AccuracyMonitor}
@@ -58,7 +59,7 @@ def _run(spark: SparkSession, args: Namespace) -> dict:
 def _score(spark: SparkSession, args: Namespace) -> dict:
     """Forecast every zone's next hour with the latest run's model."""
     model = training.TrainingRun.latest(spark, args.runs).model()
-    demand = read_parquet(spark, args.demand, like="zone_demand")
+    demand = read_parquet(spark, args.demand)
     forecasts = training.forecast_next_hour(model, demand)
     return _summary(VersionedFolder(spark, args.forecasts).write(forecasts))
 
@@ -70,6 +71,17 @@ def _dashboard(spark: SparkSession, args: Namespace) -> dict:
     return _summary(build_dashboard(predictions, reports, args.panels))
 
 
+def _dashboard_from_files(spark: SparkSession, args: Namespace) -> dict:
+    """Write the dashboard's tables from another tool's Parquet, JSON and CSV result files."""
+    paths = args.predictions, args.metrics, args.importance
+    return _summary(build_dashboard_from_files(spark, *paths, args.panels, args.model_key))
+
+
+def _current(spark: SparkSession, args: Namespace) -> dict:
+    """Name the folder with the current version of an output, for other tools to read."""
+    return _summary(VersionedFolder(spark, args.folder).require())
+
+
 def _backfill(spark: SparkSession, args: Namespace) -> dict:
     """Write the unfinished days of the daily demand table, or rebuild one day."""
     table = DailyDemand(spark, args.trips, args.folder, _events(args))
@@ -91,7 +103,7 @@ def _stream(spark: SparkSession, args: Namespace) -> dict:
         job = TRIP_STREAMS[args.job](spark, args.folder, _events(args))
     else:
         job = HOURLY_STREAMS[args.job](spark, args.folder)
-    job.start(args.inbox, args.every).awaitTermination()
+    job.start(args.inbox, args.every, max_bytes_per_batch=args.batch_bytes).awaitTermination()
     return {"path": job.folder, "rows": job.read().count()}
 
 
@@ -173,12 +185,17 @@ def build_parser() -> ArgumentParser:
     command("train", _train, "features runs", model)
     command("score", _score, "runs demand forecasts")
     command("dashboard", _dashboard, "runs panels")
+    plain = command("dashboard-files", _dashboard_from_files, "predictions metrics importance panels")
+    plain.add_argument("--model-key", default="model", help="of the model's scores (%(default)s)")
+    command("current", _current, "folder")
     command("retrain", _retrain, "features registry", model)
     backfill = command("backfill", _backfill, "trips folder", trips)
     backfill.add_argument("--rebuild", type=date.fromisoformat, metavar="DAY")
     stream = command("stream", _stream, "inbox folder", trips)
     stream.add_argument("--job", choices=[*TRIP_STREAMS, *HOURLY_STREAMS], required=True)
     stream.add_argument("--every", help="keep polling, such as '1 minute'; else stop when done")
+    about = "most bytes of files in a batch, for all jobs but features (%(default)s)"
+    stream.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help=about)
     _add_queries(command("query", _query, ""))
     return parser
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbcast.columns import BASELINE, COUNT, MODEL, TIME, ZONE
@@ -71,11 +71,13 @@ def worst_zones(errors: DataFrame, limit: int = WORST_ZONES_SHOWN) -> DataFrame:
     )
 
 
+def display_text(measure: str) -> Column:
+    """A measure as text: WAPE as a percentage, any other with two decimals."""
+    value = F.col(measure)
+    return percentage(value) if measure.endswith("wape") else fixed_point(value, 2)
+
+
 def for_display(panel: DataFrame) -> DataFrame:
-    """A panel's measures as text: WAPE as a percentage, all others with two decimals."""
-    shown = {
-        name: percentage(F.col(name)) if name.endswith("wape") else fixed_point(F.col(name), 2)
-        for name, kind in panel.dtypes
-        if kind == "double"
-    }
-    return panel.withColumns(shown)
+    """A panel with its measures as display text."""
+    measures = [name for name, kind in panel.dtypes if kind == "double"]
+    return panel.withColumns({name: display_text(name) for name in measures})

@@ -2,40 +2,97 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from functools import reduce
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from curbcast.columns import BASELINE, CELL, COUNT, MODEL, TIME, ZONE
+from curbcast.functions.metrics import METRICS
 from curbcast.operators import charts, run_reports
 from curbcast.operators.panel import distinct_keys
 from curbcast.session import cached, run_concurrently
+from curbcast.sources import files
+from curbcast.sources.tables import SCHEMAS, read_parquet, small_table
 from curbcast.sources.versions import Version, VersionedFolder
 
 
-def build_dashboard(predictions: DataFrame, runs: DataFrame, folder: str) -> Version:
+def build_dashboard(
+    predictions: DataFrame, runs: DataFrame, folder: str, model_key: str = "model"
+) -> Version:
     """Publish all panels together, from a prediction table and the runs' report files.
 
-    The parts are `chart`, `zones`, `worst_zones`, `headline`, `comparison` and `importance`.
-    What two panels share is computed once, and an unreadable report never stops the job.
+    The parts are `chart`, `zones`, `worst_zones`, `headline`, `comparison` and `importance`, and
+    `worst_zones_text` and `comparison_text`, which are formatted for display. The chart is sorted
+    by selection, so that looking up one zone skips the others. What two panels share is computed
+    once, and an unreadable report never stops the job.
     """
     spark = predictions.sparkSession
     with (
         cached(charts.zone_errors(predictions)) as errors,
-        cached(run_reports.parse_metrics(runs)) as metrics,
+        cached(run_reports.parse_metrics(runs, model_key)) as metrics,
         VersionedFolder(spark, folder).publish() as dashboard,
     ):
         panels = {
-            "chart": charts.chart_table(predictions),
+            "chart": charts.chart_table(predictions).orderBy("selection", TIME),
             "zones": distinct_keys(errors),
             "worst_zones": charts.worst_zones(errors),
             "headline": run_reports.headline_figures(metrics),
             "comparison": run_reports.model_comparison(metrics),
             "importance": run_reports.importance_ranking(runs),
         }
+        for name in ("worst_zones", "comparison"):
+            panels[f"{name}_text"] = charts.for_display(panels[name])
         run_concurrently(
             spark, lambda name: panels[name].write.parquet(dashboard.child(name)), panels
         )
     return dashboard
 
 
+def build_dashboard_from_files(
+    spark: SparkSession,
+    predictions_path: str,
+    metrics_path: str,
+    importance_path: str,
+    folder: str,
+    model_key: str = "model",
+) -> Version:
+    """Publish all panels from the plain Parquet, JSON and CSV files of one run of any tool.
+
+    `model_key` is the key under which the metrics document holds the model's scores.
+    """
+    predictions = read_parquet(spark, predictions_path).select(*CELL, COUNT, BASELINE, MODEL)
+    texts = (files.read_text(spark, path) for path in (metrics_path, importance_path))
+    run = small_table(spark, [(1, None, *texts)], SCHEMAS["run_reports"])
+    return build_dashboard(predictions, run, folder, model_key)
+
+
 def read_panel(dashboard: Version, name: str) -> DataFrame:
     """One panel's stored table."""
     return dashboard.spark.read.parquet(dashboard.child(name))
+
+
+def table_cells(dashboard: Version) -> DataFrame:
+    """Every cell of a one-run dashboard's three tables, with its value and its display text."""
+
+    def cells(panel: str, row: Column, label: str, measures: Sequence[str]) -> DataFrame:
+        def cell(measure: str) -> Column:
+            text = F.lit(None) if panel == "importance" else charts.display_text(measure)
+            return F.struct(F.lit(measure), F.col(measure).alias("value"), text.cast("string"))
+
+        return read_panel(dashboard, panel).select(
+            F.lit(panel).alias("panel"),
+            row.cast("int").alias("panel_row"),
+            F.col(label).cast("string").alias("row_label"),
+            F.inline(F.array(*map(cell, measures))).alias("measure", "cell_value", "cell_text"),
+        )
+
+    predictors = F.lit(list(run_reports.PREDICTOR_LABELS.values()))
+    zone_measures = ["average_actual_demand", "mean_absolute_error"]
+    tables = (
+        cells("comparison", F.array_position(predictors, F.col("predictor")), "predictor", METRICS),
+        cells("importance", F.col("importance_rank"), "feature", ["importance"]),
+        cells("worst_zones", F.col("error_rank"), ZONE, zone_measures),
+    )
+    return reduce(DataFrame.unionByName, tables)

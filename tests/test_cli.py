@@ -2,12 +2,13 @@
 
 import json
 
+import pandas as pd
 import pytest
 
 from curbcast.cli import main
 from curbcast.queries.catalogue import all_queries
 from curbcast.sources.tables import read_parquet, table_path
-from tests.builders import at, rows_of
+from tests.builders import at, metrics_text, rows_of
 
 TEN_DAYS = "--end 2025-01-11 --zones 2 147"
 TINY_MODEL = "--cutoff 2025-01-10 --trees 1 --max-depth 2"
@@ -40,6 +41,25 @@ def test_stage_by_stage_then_score_and_report(spark, run, tmp_path):
     assert version["test_mae"] == pytest.approx(trained["model"]["mae"])
 
 
+def test_a_dashboard_is_built_from_another_tools_three_files(spark, run, tmp_path):
+    row = {"pickup_hour": at(3), "PULocationID": 7, "trip_count": 3}
+    predictions = pd.DataFrame([row | {"baseline_prediction": 2.0, "model_prediction": 2.875}])
+    kinds = {"pickup_hour": "datetime64[ns]", "PULocationID": "int16", "model_prediction": "float32"}
+    predictions.astype(kinds).to_parquet(tmp_path / "p.parquet")
+    (tmp_path / "m.json").write_text(metrics_text().replace('"model"', '"trees"'))
+    (tmp_path / "i.csv").write_text("feature,importance\nhour,0.25\nlag_1_hour,0.75\n")
+    run("dashboard-files {out}/p.parquet {out}/m.json {out}/i.csv {out}/panels --model-key trees")
+    panels = run("current {out}/panels")["path"]
+
+    def panel(name, *columns):
+        return rows_of(spark.read.parquet(f"{panels}/{name}"), *columns)
+
+    assert panel("worst_zones_text") == [(7, 1, "3.00", "0.12")]
+    assert panel("comparison_text", "mae", "wape") == [("3.00", "30.0%"), ("4.00", "40.0%")]
+    assert panel("importance", "importance_rank", "feature") == [(1, "lag_1_hour"), (2, "hour")]
+    assert panel("chart")[0] == ("7", at(3), "actual_demand", 3)
+
+
 def test_backfill_names_the_days_it_wrote(run):
     line = "backfill {trips} {out} --end 2025-01-03"
     assert run(line)["written"] == ["2025-01-01", "2025-01-02"]

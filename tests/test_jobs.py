@@ -4,6 +4,7 @@ import json
 from datetime import date
 from pathlib import Path
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
@@ -62,6 +63,13 @@ def test_demand_is_stored_in_order_with_its_sizes_and_replaced(spark, awkward_di
     assert_same_rows(read_parquet(spark, paths[-1]), first.read())
 
 
+def test_trips_with_nanosecond_times_are_prepared(spark, tmp_path):
+    times = pd.to_datetime(["2025-01-01 00:59:59.999999999", "2024-12-31 23:59:59.999999999", None])
+    paths = [str(tmp_path / name) for name in ("trips.parquet", "raw", "demand")]
+    pd.DataFrame({"tpep_pickup_datetime": times, "PULocationID": 4}).to_parquet(paths[0])
+    assert rows_of(prepare_demand(spark, *paths).read().where("trip_count > 0")) == [(START, 4, 1)]
+
+
 def test_features_are_stored_by_zone_and_hour_with_their_sizes(spark, awkward_dir, tmp_path):
     stamps = file_stamps(Path(awkward_dir))
     stored = build_features(spark, table_path(awkward_dir, "zone_demand"), str(tmp_path))
@@ -100,10 +108,17 @@ def test_dashboard_job_stores_every_panel(spark, awkward_dir, tmp_path):
         "headline": dashboard_sql.HEADLINE_FIGURES,
         "comparison": dashboard_sql.MODEL_COMPARISON,
         "importance": dashboard_sql.IMPORTANCE_RANKING,
+        "comparison_text": dashboard_sql.FORMATTED_COMPARISON,
     }
     for panel, sql in statements.items():
         assert_same_rows(read_panel(stored, panel), run_sql(sql, awkward_dir))
     assert in_file_order(stored.child("zones"), ZONE) == sorted(set(rows_of(predictions, ZONE)))
+    chart = in_file_order(stored.child("chart"), "selection", TIME)
+    assert chart == sorted(chart)
+    assert rows_of(read_panel(stored, "worst_zones_text")) == [
+        (zone, rank, f"{mean:.2f}", f"{error:.2f}")
+        for zone, rank, mean, error in rows_of(read_panel(stored, "worst_zones"))
+    ]
 
 
 class TestBackfill:
