@@ -22,9 +22,18 @@ from curbcast.session import cached, spread
 from curbcast.settings import HOURS_PER_WEEK, TEST_START
 from curbcast.sources.tables import small_table
 
-_MOMENTS = ("pair_count", "x", "y", "xx", "yy", "xy")
-# A variance below this fraction of the mean square is rounding noise: the side is constant.
-_CONSTANT_BELOW = 1e-14
+# The sums over pairs (x earlier, y later), each from terms: a part of x, a part of y and a factor.
+# Parts are so short that doubles add up their products over a block without rounding.
+_MOMENTS = {
+    "pair_count": [("one", "one", 1)],
+    "x": [("whole", "one", 1)],
+    "y": [("one", "whole", 1)],
+    "xx": [("square_low", "one", 1), ("square_high", "one", 2**32)],
+    "yy": [("one", "square_low", 1), ("one", "square_high", 2**32)],
+    "xy": [("low", "low", 1), ("low", "high", 2**16), ("high", "low", 2**16), ("high", "high", 2**32)],
+}
+_PRODUCTS = {f"{x}_by_{y}": (x, y) for terms in _MOMENTS.values() for x, y, _ in terms}
+_LONGEST_BLOCK = 2**20
 
 
 def autocorrelation(
@@ -33,32 +42,35 @@ def autocorrelation(
     """Per zone and lag in clock hours: the Pearson correlation of known counts that far apart.
 
     Series are cut into blocks that also get the `max_lag` hours before them. A block yields the
-    sums over all of its pairs from a few dot products, so no row per pair is ever made.
+    sums over all of its pairs from a few dot products, so no row per pair is ever made. The sums
+    are exact integers, so a side is constant, and the correlation null, only if it really is.
     """
-    if block_hours < max_lag:
-        raise ValueError("A block must be at least as long as the largest lag")
+    if not max_lag <= block_hours <= _LONGEST_BLOCK:
+        raise ValueError(f"A block must have from {max_lag} to {_LONGEST_BLOCK} hours")
     hour = hour_number(TIME)
     blocks = F.sequence(F.floor(hour / block_hours), F.floor((hour + max_lag) / block_hours))
     position = F.when(F.isnotnull(COUNT), hour - F.col("block") * block_hours)
-    schema = ", ".join([f"{ZONE} bigint", "lag_hours int", *(f"{m} double" for m in _MOMENTS)])
+    schema = ", ".join([f"{ZONE} bigint", "lag_hours int", *(f"{p} bigint" for p in _PRODUCTS)])
+    moments = (
+        sum(F.sum(f"{x}_by_{y}").cast("decimal(38)") * factor for x, y, factor in terms).alias(name)
+        for name, terms in _MOMENTS.items()
+    )
     sums = (
         spread(demand.withColumn("block", F.explode(blocks)), ZONE, "block")
         .groupBy(ZONE, "block")
         .agg(F.collect_list(position).alias("positions"), F.collect_list(COUNT).alias("counts"))
         .mapInArrow(partial(_moments_of_blocks, max_lag=max_lag), schema)
         .groupBy(ZONE, "lag_hours")
-        .agg(*(F.sum(name).alias(name) for name in _MOMENTS))
+        .agg(*moments)
     )
     pairs = F.col("pair_count")
 
-    def scatter(side: str) -> Column:
-        squares = pairs * F.col(side + side)
-        centred = squares - F.col(side) * F.col(side)
-        return F.when(centred > squares * _CONSTANT_BELOW, centred)
+    def scatter(one: str, other: str) -> Column:
+        return (pairs * F.col(one + other) - F.col(one) * F.col(other)).cast("double")
 
-    pearson = (pairs * F.col("xy") - F.col("x") * F.col("y")) / F.sqrt(scatter("x") * scatter("y"))
-    return sums.select(
-        ZONE, "lag_hours", pairs.cast("bigint"), snap_to_zero(pearson).alias("correlation")
+    pearson = F.try_divide(scatter("x", "y"), F.sqrt(scatter("x", "x") * scatter("y", "y")))
+    return sums.withColumn("pearson", pearson).select(
+        ZONE, "lag_hours", pairs.cast("bigint"), snap_to_zero(F.col("pearson")).alias("correlation")
     )
 
 
@@ -70,21 +82,24 @@ def _moments_of_blocks(batches: Iterator[pa.RecordBatch], max_lag: int) -> Itera
         ]
         zones = np.repeat(batch[ZONE].to_numpy().astype(np.int64), max_lag)
         lags = np.tile(np.arange(1, max_lag + 1, dtype=np.int32), batch.num_rows)
-        yield pa.record_batch([zones, lags, *np.hstack(moments)], [ZONE, "lag_hours", *_MOMENTS])
+        yield pa.record_batch([zones, lags, *np.hstack(moments)], [ZONE, "lag_hours", *_PRODUCTS])
 
 
 def _lagged_moments(positions: np.ndarray, counts: np.ndarray, max_lag: int) -> np.ndarray:
-    """`_MOMENTS` by lag, over the pairs (x earlier, y later) whose y has a position from 0 on."""
+    """`_PRODUCTS` by lag, summed over the pairs whose later count has a position from 0 on."""
     if not len(positions):
-        return np.zeros((len(_MOMENTS), max_lag))
-    offsets = positions - positions.min()
-    powers = counts.astype(float) ** np.arange(3)[:, None]
-    earlier = np.zeros((3, max_lag + offsets.max() + 1))
-    later = np.zeros((3, offsets.max() + 1))
-    earlier[:, max_lag + offsets] = powers
-    later[:, offsets] = powers * (positions >= 0)
-    exponents = [(0, 0), (1, 0), (0, 1), (2, 0), (0, 2), (1, 1)]
-    return np.array([np.correlate(earlier[x, :-1], later[y])[::-1] for x, y in exponents])
+        return np.zeros((len(_PRODUCTS), max_lag), np.int64)
+    offsets, counts = positions - positions.min(), counts.astype(np.int64)
+    parts = {"one": 1, "whole": counts}
+    parts["high"], parts["low"] = np.divmod(counts, 2**16)
+    parts["square_high"], parts["square_low"] = np.divmod(counts**2, 2**32)
+    earlier = {name: np.zeros(max_lag + offsets.max() + 1) for name in parts}
+    later = {name: np.zeros(offsets.max() + 1) for name in parts}
+    for name, values in parts.items():
+        earlier[name][max_lag + offsets] = values
+        later[name][offsets] = values * (positions >= 0)
+    sums = [np.correlate(earlier[x][:-1], later[y])[::-1] for x, y in _PRODUCTS.values()]
+    return np.array(sums, np.int64)
 
 
 def pairwise_correlations(training: DataFrame, columns: Sequence[str]) -> DataFrame:
