@@ -26,16 +26,11 @@ def daily_rollup(counts: DataFrame, zones: DataFrame) -> DataFrame:
 
     `counts` holds hourly counts, so it is their rows that are tripled, not the raw trips.
     """
-    areas = F.array(
-        _area("zone", F.col(ZONE).cast("string")),
-        _area("district", F.col("district")),
-        _area("city", F.lit(ALL_ZONES)),
-    )
     area_day = ["pickup_date", "area_level", "area_name"]
     busiest_then_earliest = F.col("trips") * HOURS_PER_DAY - F.col("hour")
     return (
         with_district(counts, zones)
-        .select(day_of(TIME).alias("pickup_date"), F.inline(areas), TIME, COUNT)
+        .select(day_of(TIME).alias("pickup_date"), F.inline(enclosing_areas()), TIME, COUNT)
         .groupBy(*area_day, F.hour(TIME).alias("hour"))
         .agg(F.sum(COUNT).alias("trips"))
         .groupBy(area_day)
@@ -47,8 +42,15 @@ def daily_rollup(counts: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
-def _area(level: str, name: Column) -> Column:
-    return F.struct(F.lit(level).alias("area_level"), name.alias("area_name"))
+def enclosing_areas() -> Column:
+    """A row's zone, district and city: each `area_level`, `area_name` and the `parent` above it."""
+    names = {"zone": F.col(ZONE).cast("string"), "district": F.col("district"), "city": F.lit(ALL_ZONES)}
+    parents = [F.col("district"), F.lit(ALL_ZONES), F.lit("")]
+    areas = (
+        F.struct(F.lit(level).alias("area_level"), name.alias("area_name"), parent.alias("parent"))
+        for (level, name), parent in zip(names.items(), parents, strict=True)
+    )
+    return F.array(*areas)
 
 
 def flow_balance(

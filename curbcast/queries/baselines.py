@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from curbcast.columns import BASELINE
 from curbcast.models.per_zone import smoothing_forecast
-from curbcast.operators import baselines, charts
+from curbcast.operators import baselines, charts, reconciliation
 from curbcast.operators.features import history_features
-from curbcast.operators.panel import demand_panel
+from curbcast.operators.panel import count_events, demand_panel
 from curbcast.sources.tables import read_table
 
 
@@ -41,6 +41,13 @@ def top_down_zone_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return baselines.top_down_forecast(panel, read_table(spark, data_dir, "taxi_zones"))
 
 
+def reconcile_level_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecasts for zones, districts and the city, adjusted as little as need be to add up."""
+    counts = count_events(read_table(spark, data_dir, "trips"))
+    zones = read_table(spark, data_dir, "taxi_zones")
+    return reconciliation.reconcile(reconciliation.area_forecasts(counts, zones))
+
+
 def seasonal_smoothing_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-hour-ahead exponential smoothing per zone, with a level and a weekly pattern."""
     return smoothing_forecast(read_table(spark, data_dir, "zone_demand"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from curbcast.columns import BASELINE, TIME
 from curbcast.functions.clock import floor_hour
-from curbcast.operators import areas, trip_quality
+from curbcast.operators import areas, flows, trip_quality
 from curbcast.operators.cleaning import valid_events
 from curbcast.operators.features import lagged
 from curbcast.operators.panel import count_events, demand_panel
@@ -86,6 +86,11 @@ def pickup_dropoff_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return areas.flow_balance(read_table(spark, data_dir, "trips"))
 
 
+def origin_destination_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, share and median ride time for every pair of zones, by hour of day."""
+    return flows.flows_by_hour(read_table(spark, data_dir, "trips"))
+
+
 def backfill_daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill half the month, resume for the rest, rebuild one day, and summarise each day."""
     table = DailyDemand(spark, table_path(data_dir, "trips"), scratch_folder(spark, "daily"))

@@ -137,3 +137,18 @@ SELECT pickup_hour, pulocationid, count(by_feed)::INT AS trip_count,
 FROM (SELECT *, {EVERY_HOUR} AS pickup_hour FROM (SELECT DISTINCT pulocationid FROM pickups))
 LEFT JOIN pickups USING (pickup_hour, pulocationid) GROUP BY ALL
 """
+
+FLOWS_BY_HOUR = f"""
+WITH {VALID_TRIPS},
+rides AS (
+    SELECT pulocationid, hour(pickup_hour)::INT AS hour,
+        if(dolocationid BETWEEN 1 AND 263, dolocationid, 0)::SMALLINT AS dolocationid,
+        if(tpep_dropoff_datetime > tpep_pickup_datetime,
+            (epoch_us(tpep_dropoff_datetime) - epoch_us(tpep_pickup_datetime)) / 6e7, NULL) AS taken
+    FROM valid_trips
+)
+SELECT pulocationid, dolocationid, hour, count(*) AS trip_count,
+    count(*) / sum(count(*)) OVER (PARTITION BY pulocationid, hour) AS origin_share,
+    count(taken) AS timed_trips, median(taken) AS median_minutes
+FROM rides GROUP BY pulocationid, dolocationid, hour
+"""

@@ -6,18 +6,18 @@ import pytest
 
 from curbcast.columns import BASELINE, CELL, COUNT, HISTORY_FEATURES, MODEL, PREDICTORS, TIME, ZONE
 from curbcast.models.clustering import cluster_shapes
-from curbcast.operators import sketches
+from curbcast.operators import neighbours, sketches
 from curbcast.operators.calibration import gain_interval
 from curbcast.operators.feature_analysis import autocorrelation
 from curbcast.operators.features import history_features
 from curbcast.operators.neighbours import nearest_zones
 from curbcast.operators.profiles import daily_shapes
 from curbcast.operators.series_quality import holes
-from curbcast.queries import accuracy, baselines, forecasts, patterns
+from curbcast.queries import accuracy, baselines, forecasts, patterns, trips_sql
 from curbcast.settings import DAY
 from curbcast.sources.tables import read_table, small_table, table_path
 from tests.builders import CUTOFF_HOUR, START, at, demand, dirty_counts, rows_of, table
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, run_sql
 
 CUTOFF = at(CUTOFF_HOUR)
 
@@ -96,6 +96,14 @@ def test_autocorrelation_does_not_depend_on_the_blocks(spark):
     assert set(rows_of(whole.where(f"{ZONE} = 999"), "correlation")) == {(None,)}
 
 
+def test_autocorrelation_does_not_depend_on_the_level(spark):
+    series = dirty_counts()[4]
+    raised = {level: [count + level for count in series] for level in (0, 10**8, 2**31 - 1000)}
+    found = autocorrelation(demand(spark, raised), max_lag=30).toPandas()
+    expected = [pd.Series(series).autocorr(lag) for lag in found.lag_hours]
+    np.testing.assert_allclose(found.correlation, expected, atol=1e-12)
+
+
 def shape_table(spark, points):
     rows = [(zone, 100, point) for zone, point in enumerate(np.asarray(points).tolist())]
     return small_table(spark, rows, f"{ZONE} bigint, total_trips bigint, shape array<double>")
@@ -112,7 +120,7 @@ def test_nearest_zones_are_those_of_a_full_comparison(spark, zones, copies):
     random = np.random.default_rng(4)
     points = random.random((6, 24))[random.integers(0, 6, zones)] + random.random((zones, 24)) / 3
     points[:copies] = points[0]
-    found = rows_of(nearest_zones(shape_table(spark, points), tile_size=32))
+    found = rows_of(nearest_zones(shape_table(spark, points), tile_size=32, probes=None))
     expected = []
     for zone, point in enumerate(points):
         distances = np.linalg.norm(points - point, axis=1)
@@ -123,11 +131,58 @@ def test_nearest_zones_are_those_of_a_full_comparison(spark, zones, copies):
 
 def test_slack_bounds_the_error_of_every_distance(spark):
     shapes = shape_table(spark, np.random.default_rng(5).random((400, 3)))
-    exact, loose = (np.array(rows_of(nearest_zones(shapes, slack=s)))[:, -1] for s in (1, 3))
+    found = (nearest_zones(shapes, slack=slack, probes=None) for slack in (1, 3))
+    exact, loose = (np.array(rows_of(peers))[:, -1] for peers in found)
     assert (exact < loose).any()
     assert ((exact <= loose) & (loose <= 3 * exact)).all()
 
 
+def test_four_times_the_zones_cost_at_most_eight_times_the_comparisons(
+    spark, larger_dir, monkeypatch
+):
+    shapes = np.stack(daily_shapes(read_table(spark, larger_dir, "zone_demand")).toPandas()["shape"])
+    random, search, comparisons = np.random.default_rng(6), neighbours._search_cells, {}
+
+    def counted_search(visitors, members, **options):
+        sides = (rows.groupBy("cell").count().collect() for rows in (visitors, members))
+        visits, sizes = map(dict, sides)
+        comparisons[zones] += zones * len(sizes) + sum(n * sizes[cell] for cell, n in visits.items())
+        return search(visitors, members, **options)
+
+    monkeypatch.setattr(neighbours, "_search_cells", counted_search)
+    for zones in (4000, 16_000):
+        comparisons[zones] = 0
+        points = random.choice(shapes, zones) * random.lognormal(0, 0.2, (zones, 24))
+        found = nearest_zones(shape_table(spark, points)).orderBy(ZONE, "neighbour_rank").toArrow()
+        own, peers, distances = (found[column].to_numpy().reshape(zones, 5) for column in (0, 2, 3))
+        np.testing.assert_allclose(distances, np.linalg.norm(points[own] - points[peers], axis=2))
+        fifth = [np.partition(np.linalg.norm(points - p, axis=1), 5)[5] for p in points[:300]]
+        assert (distances[:300].T <= np.add(fifth, 1e-9)).mean() >= 0.9
+    assert comparisons[16_000] <= 8 * comparisons[4000]
+
+
+def test_reconciled_forecasts_solve_the_weighted_least_squares_problem(spark, awkward_dir):
+    rows = baselines.reconcile_level_forecasts(spark, awkward_dir).toPandas()
+    district_of = {"1": "Nord", "2": "Nord"}
+    trips = run_sql(trips_sql.HOURLY_DEMAND, awkward_dir).to_pandas().astype({ZONE: str})
+    counts = trips.pivot(index=TIME, columns=ZONE, values=COUNT)
+    assert len(rows) == 168 * (counts.shape[1] + 3)
+    assert (rows.reconciled_prediction > 0).any()
+    for hour, areas in rows.groupby(TIME):
+        inside = [
+            [name in (zone, district_of.get(zone, "Unknown"), "All zones") for zone in counts]
+            for name in areas.area_name
+        ]
+        summing = np.array(inside, float)
+        earlier = counts.loc[[hour - pd.Timedelta(hours=lag) for lag in (1, 24, 168)]]
+        base = np.median(earlier @ summing.T, axis=0)
+        assert list(areas[COUNT]) == list(summing @ counts.loc[hour])
+        assert list(areas.base_prediction) == list(base)
+        free, root = summing[:, ~summing[base == 0].any(axis=0)], np.sqrt(base[base > 0])
+        solution = np.linalg.lstsq(free[base > 0] / root[:, None], root)[0]
+        np.testing.assert_allclose(areas.reconciled_prediction, free @ solution, atol=1e-9)
+
+
 def test_clusters_are_a_stable_split_of_the_shapes(spark, larger_dir):
     shapes = daily_shapes(read_table(spark, larger_dir, "zone_demand"))
     zones = patterns.cluster_zone_profiles(spark, larger_dir).toPandas().merge(shapes.toPandas())
