@@ -2,23 +2,34 @@
 
 Latent semantic search proposes pairs of a document's passage and an item. A pair is confirmed by
 the longest common subsequence of the item's words and those around the passage: a long one is a
-copy, and a shorter one is a paraphrase if the item's answer stands there too.
+copy, and a shorter one is a paraphrase if the item's answer stands there too. A long
+quotation from an item counts as well.
 
-The corpus is read once for term frequencies and once per block of the benchmark. It is never
-shuffled: each block's index, whose size is bounded, travels to the documents.
+The corpus is read for term frequencies, for a sample, and once per block of the benchmark. Each
+block's index, whose size is bounded, travels to the documents, so searching shuffles nothing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbcast.llm.batches import extended, map_slices
-from curbcast.llm.frames import ID_ONLY, carried, only_carried, stored, whole_text, with_carried
+from curbcast.llm.batches import map_texts
+from curbcast.llm.frames import (
+    ID_ONLY,
+    ROW,
+    carried,
+    fingerprint,
+    only_carried,
+    stored,
+    whole_text,
+    with_carried,
+)
 from curbcast.llm.latent_index import (
     PASSAGE_WORDS,
     LatentIndex,
@@ -38,6 +49,8 @@ class Evidence:
     # Shares of an item's words that must appear in order, without and with its answer.
     copy_overlap: float = 0.7
     paraphrase_overlap: float = 0.5
+    # So many of its words in an unbroken run are a leak too, however long the item is.
+    quoted_words: int = 13
     # An item without an answer of its own is taken to end in it.
     closing_words: int = 3
     # A shorter item can be met by chance, so it proves nothing.
@@ -62,8 +75,8 @@ def find_contamination(
     to it, and `has_answer`. Case and ASCII punctuation don't matter. Null, empty and very short
     items match nothing, and repeated ones count once. Null and empty texts are clean.
     """
-    found = _find(docs, benchmark, evidence, keep)
-    return with_carried(found.withColumn("contaminated", F.size("matches") > 0), "contaminated", "matches")
+    found = _find(docs, benchmark, evidence, keep).withColumn("contaminated", F.size("matches") > 0)
+    return with_carried(found, "contaminated", "matches")
 
 
 def drop_contaminated(
@@ -88,15 +101,36 @@ def common_subsequence_length(item: Sequence[int], text: Sequence[int]) -> int:
 def _find(
     docs: DataFrame, benchmark: DataFrame, evidence: Evidence, keep: Sequence[str]
 ) -> DataFrame:
-    rows = docs.select(carried(keep), whole_text(), F.array().cast(_MATCHES).alias("matches"))
+    """The carried rows and their `matches`.
+
+    The last block of the benchmark is searched in passing. The hits of any earlier ones are
+    stored by the text's fingerprint, and joined to the rows once.
+    """
+    rows = docs.select(carried(keep), whole_text())
+    keyed = rows.select(fingerprint("text").alias("key"), "text")
+    last, earlier = None, []
+    for matcher in _matchers(rows, benchmark, evidence):
+        if last:
+            earlier.append(stored(last.apply(keyed).select("key", F.explode("matches"))))
+        last = matcher
+    if not last:
+        return rows.select(ROW, F.array().cast(_MATCHES).alias("matches"))
+    if not earlier:
+        return last.apply(rows)
+    hits = reduce(DataFrame.union, earlier).groupBy("key").agg(F.collect_set("col").alias("more"))
+    found = last.apply(rows.withColumn("key", fingerprint("text"))).join(hits, "key", "left")
+    matches = F.concat("matches", F.coalesce("more", F.array()))
+    return found.select(ROW, F.sort_array(matches).alias("matches"))
+
+
+def _matchers(rows: DataFrame, benchmark: DataFrame, evidence: Evidence) -> Iterator[_Matcher]:
     idf, total = inverse_frequencies(rows)
     sample = sample_passages(rows, total, evidence.sampled_passages)
-    for number, items in enumerate(_blocks(benchmark, evidence.block_bytes)):
+    for items in _blocks(benchmark, evidence.block_bytes):
         passages = Passages(items["text"].combine_chunks())
         if len(passages.owner):
             index = LatentIndex(passages, sample, idf, evidence.rank)
-            rows = _Matcher(items, passages, index, evidence).apply(stored(rows) if number else rows)
-    return rows
+            yield _Matcher(items, passages, index, evidence)
 
 
 def _blocks(benchmark: DataFrame, size: int) -> Iterator[pa.Table]:
@@ -121,13 +155,9 @@ class _Matcher:
         self._index, self._evidence = index, evidence
 
     def apply(self, rows: DataFrame) -> DataFrame:
-        """Add this block's matches to those that the rows have."""
-        searched = map_slices(
-            rows,
-            lambda part: [*part.columns, self._matches(part["text"])],
-            extended(rows, f"more {_MATCHES}"),
-        )
-        return searched.withColumn("matches", F.sort_array(F.concat("matches", "more"))).drop("more")
+        """The rows with this block's `matches` in place of their text."""
+        found = map_texts(rows, lambda texts: [self._matches(texts)], f"matches {_MATCHES}")
+        return found.withColumn("matches", F.sort_array("matches"))
 
     def _matches(self, texts: pa.Array) -> list[list[tuple]]:
         passages, best = Passages(texts), {}
@@ -150,8 +180,18 @@ class _Matcher:
         first, reach = passages.first_word[passage], len(words) + len(answer)
         text = passages.words_of(passages.owner[passage])
         near = text[max(first - reach, 0) : first + PASSAGE_WORDS + reach].tolist()
-        overlap = common_subsequence_length(words, near) / len(words)
-        if overlap < evidence.paraphrase_overlap:
+        common = common_subsequence_length(words, near)
+        overlap = common / len(words)
+        if overlap < evidence.paraphrase_overlap and common < evidence.quoted_words:
             return None
-        has_answer = any(near[at : at + len(answer)] == answer for at in range(len(near)))
-        return (overlap, has_answer) if has_answer or overlap >= evidence.copy_overlap else None
+        has_answer = _share_a_run(answer, near, len(answer))
+        enough = evidence.paraphrase_overlap if has_answer else evidence.copy_overlap
+        is_leak = overlap >= enough or _share_a_run(words, near, evidence.quoted_words)
+        return (overlap, has_answer) if is_leak else None
+
+
+def _share_a_run(one: list[int], other: list[int], length: int) -> bool:
+    def runs(words: list[int]) -> Iterator[tuple]:
+        return zip(*(words[skipped:] for skipped in range(length)))
+
+    return not set(runs(one)).isdisjoint(runs(other))

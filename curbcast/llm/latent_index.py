@@ -34,6 +34,7 @@ PASSAGE_WORDS = 2 * STRIDE
 # Words are hashed to this many terms. Term 0 pads a text's last passage.
 TERMS = 2**18
 
+_MARGIN = 0.8
 _OVERSAMPLING = 16
 _POWER_ITERATIONS = 2
 _SVD_TASKS = 8
@@ -144,7 +145,8 @@ class LatentIndex:
         latent = self._project(passages, lengths)
         for first in range(0, len(self._probes), _ROWS_PER_PRODUCT):
             probes = self._probes[first : first + _ROWS_PER_PRODUCT]
-            passage, query = np.divmod(np.flatnonzero(latent @ probes.T >= 0.8 * least), len(probes))
+            proposed = np.flatnonzero(latent @ probes.T >= _MARGIN * least)
+            passage, query = np.divmod(proposed, len(probes))
             query += first
             cosines = self._products(terms[passage], query) / lengths[passage]
             close = cosines >= least

@@ -56,8 +56,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packing_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every piece of the 1024-token windows that mix sources as the corpus does, with a checksum."""
-    pieces = pack_documents(read_corpus_table(spark, data_dir, "documents"), keep=["doc_id", "source"])
+    """The pieces of 1024-token windows that mix sources as the corpus does, with checksums."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    pieces = pack_documents(docs, keep=["doc_id", "source"])
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select(
         "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "source"
@@ -65,15 +66,14 @@ def packing_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document contains a benchmark item, and the item that it has the most of."""
-    docs, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
-    closest = F.array_max(F.transform("matches", lambda m: F.struct(m["overlap"], m["item_id"])))
-    return find_contamination(docs, benchmark).select(
+    """Whether each document contains benchmark items, which ones, and the largest overlap."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return find_contamination(docs, read_corpus_table(spark, data_dir, "benchmark")).select(
         "doc_id",
         "contaminated",
         F.size("matches").alias("n_items"),
-        closest.cast("struct<overlap: double, item: string>")["item"].alias("closest_item"),
-        F.array_max("matches.overlap").alias("overlap"),
+        F.array_join("matches.item_id", ",").alias("items"),
+        F.coalesce(F.array_max("matches.overlap"), F.lit(0.0)).alias("overlap"),
     )
 
 

@@ -44,6 +44,7 @@ SPECIAL = rows_for(
         hidden(ANSWER, 4),
         hidden(" ".join(reversed(words_of(ITEMS[359]))), 5),
         hidden(prose(400, 6001), 6),
+        hidden(" ".join(words_of(ITEMS[358])[20:45]), 7),
     ],
     500,
 )
@@ -59,7 +60,9 @@ BENCHMARK = [
 
 @pytest.fixture(scope="module")
 def found(spark):
-    return find_contamination(documents(spark, ROWS), small_table(spark, BENCHMARK, ITEM_SCHEMA)).collect()
+    return find_contamination(
+        documents(spark, ROWS), small_table(spark, BENCHMARK, ITEM_SCHEMA)
+    ).collect()
 
 
 @settings(database=None, deadline=None)
@@ -67,7 +70,9 @@ def found(spark):
 def test_subsequence_length_is_that_of_dynamic_programming(item, text):
     table = np.zeros((len(item) + 1, len(text) + 1), int)
     for i, j in np.ndindex(len(item), len(text)):
-        table[i + 1, j + 1] = max(table[i, j] + (item[i] == text[j]), table[i, j + 1], table[i + 1, j])
+        table[i + 1, j + 1] = max(
+            table[i, j] + (item[i] == text[j]), table[i, j + 1], table[i + 1, j]
+        )
     assert common_subsequence_length(item, text) == table[-1, -1]
 
 
@@ -82,7 +87,8 @@ def test_passages_reach_the_last_word(count):
 def test_every_copy_is_found_and_clean_rows_are_left_alone(found):
     assert Counter(row.doc_id for row in found) == Counter(row[0] for row in ROWS)
     assert {leak for leak in leaks(found) if leak[0] < 150} == {(n, str(n)) for n in range(150)}
-    assert not {row.doc_id for row in found if row.contaminated} & {row[0] for row in CLEAN + ODD_ROWS}
+    flagged = {row.doc_id for row in found if row.contaminated}
+    assert flagged.isdisjoint(row[0] for row in CLEAN + ODD_ROWS)
 
 
 def test_recall_of_reworded_items_against_checking_every_item(found):
@@ -100,7 +106,8 @@ def test_recall_of_reworded_items_against_checking_every_item(found):
 
 def test_order_and_answers_decide_but_case_and_punctuation_do_not(found):
     special = {leak for leak in leaks(found) if 500 <= leak[0] < 600}
-    assert special == {(500, "300"), (501, "301"), (501, "302"), (502, "400"), (506, None)}
+    whole = {(500, "300"), (501, "301"), (501, "302"), (506, None)}
+    assert special == whole | {(502, "400"), (507, "358")}
 
 
 def test_a_benchmark_is_searched_whole_in_several_blocks(spark):
@@ -110,6 +117,7 @@ def test_a_benchmark_is_searched_whole_in_several_blocks(spark):
 
 
 def test_exactly_the_sample_documents_that_quote_an_item_are_flagged(spark, larger_dir):
-    rows = queries.benchmark_leaks(spark, larger_dir).toPandas().merge(local(larger_dir, "documents"))
+    rows = queries.benchmark_leaks(spark, larger_dir).toPandas()
+    rows = rows.merge(local(larger_dir, "documents"))
     items = list(local(larger_dir, "benchmark").text)
     assert list(rows.contaminated) == [any(item in text for item in items) for text in rows.text]
