@@ -24,11 +24,13 @@ from pyspark.sql import functions as F
 from curbcast.llm.arrays import bounds_of, pack, scramble, sums, unpack
 from curbcast.llm.batches import (
     VECTOR_SCHEMA,
+    arrow_schema,
     extended,
     map_slices,
     map_texts,
     slices,
     sum_vectors,
+    to_batch,
     vector_chunks,
 )
 from curbcast.llm.frames import ID_ONLY, carried, numbered, stored, whole_text, with_carried
@@ -41,6 +43,7 @@ END_WORD = ""
 
 _COUNTED_BYTES = 4 << 20
 _PENDING_COUNTS = 1_000_000
+_LEVELS_PER_DOUBLING = 16
 _RESULTS = ("held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
@@ -52,7 +55,7 @@ class Recurrence:
     own_symbols: int = 767
     shared_symbols: int = 256
     classes: int = 32
-    # The counts of this many words travel to the tasks, if they are no longer than `table_word`.
+    # The counts of up to this many words travel to the tasks, none longer than `table_word`.
     table_size: int = 2**17
     table_word: int = 64
     # Gradients reach back over at most `window` tokens.
@@ -124,13 +127,15 @@ def _beginnings(words: pa.Array, groups: int) -> np.ndarray:
 
 def _count_words(rows: DataFrame, settings: Recurrence) -> DataFrame:
     """Each distinct token's `word`, `beginning` and count `n`. Tasks add up before they emit."""
+    schema = "word string, beginning int, n long"
+    target = arrow_schema(schema)
 
     def merged(pending: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         groups = pa.Table.from_batches(pending).group_by("values", use_threads=False)
         for batch in groups.aggregate([("counts", "sum")]).to_batches():
             words = batch["values"]
             beginnings = _beginnings(words, settings.shared_symbols)
-            yield pa.record_batch({"word": words, "beginning": beginnings, "n": batch["counts_sum"]})
+            yield to_batch([words, beginnings, batch["counts_sum"]], target)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending = []
@@ -140,24 +145,38 @@ def _count_words(rows: DataFrame, settings: Recurrence) -> DataFrame:
                 pending = []
             words = Words(pc.ascii_lower(part["text"])).strings().cast(pa.string())
             pending.append(pa.RecordBatch.from_struct_array(words.value_counts()))
-            yield pa.record_batch({"word": [END_WORD], "beginning": np.int32([-1]), "n": [len(part)]})
+            yield to_batch([[END_WORD], [-1], [len(part)]], target)
         if pending:
             yield from merged(pending)
 
-    partial = rows.select("text").mapInArrow(count, "word string, beginning int, n long")
+    partial = rows.select("text").mapInArrow(count, schema)
     return partial.groupBy("word", "beginning").agg(F.sum("n").alias("n"))
 
 
 def _join_counts(encoded: DataFrame, counts: DataFrame) -> DataFrame:
     """Per row, the number and summed log counts of known words that the tasks' table lacks."""
     unlisted = encoded.select("row_id", F.explode("unlisted").alias("word"))
+    log_count = F.log10(F.col("n") + SMOOTHING)
     return (
         unlisted.join(counts.select("word", "n").hint("shuffle_hash"), "word")
         .groupBy("row_id")
-        .agg(F.count("*").alias("n_joined"), F.sum(F.log10(F.col("n") + SMOOTHING)).alias("log_joined"))
+        .agg(F.count("*").alias("n_joined"), F.sum(log_count).alias("log_joined"))
     )
 
 
+def _most_frequent(counts: DataFrame, settings: Recurrence) -> pa.Table:
+    """At most `table_size` short words, commonest first. A histogram of counts draws the line."""
+    short = counts.where(F.octet_length("word").between(1, settings.table_word))
+    level = F.floor(_LEVELS_PER_DOUBLING * F.log2("n"))
+    lowest, words = math.inf, 0
+    for number, count in sorted(short.groupBy(level).count().collect(), reverse=True):
+        words += count
+        if words <= settings.table_size:
+            lowest = number
+    table = short.where(level >= lowest).toArrow()
+    return table.sort_by([("n", "descending"), ("word", "ascending")])
+
+
 class _Vocabulary:
     """The bounded part of the counts. Symbols are END, then words' own, then the shared ones.
 
@@ -172,13 +191,13 @@ class _Vocabulary:
         self._settings = settings
         # The last place, beginning -1, is that of the end of a document.
         tokens, distinct = np.zeros((2, settings.shared_symbols + 1), np.int64)
-        for beginning, *sizes in counts.groupBy("beginning").agg(F.sum("n"), F.count("*")).collect():
+        by_beginning = counts.groupBy("beginning").agg(F.sum("n"), F.count("*"))
+        for beginning, *sizes in by_beginning.collect():
             tokens[beginning], distinct[beginning] = sizes
         self.tokens, self._ends = int(tokens.sum()), int(tokens[-1])
         self.unigram_mass = self.tokens + SMOOTHING * (int(distinct.sum()) + 1)
 
-        short = counts.where(F.octet_length("word").between(1, settings.table_word))
-        table = short.orderBy(F.desc("n"), "word").limit(settings.table_size).toArrow()
+        table = _most_frequent(counts, settings)
         self._words = table["word"].combine_chunks().cast(pa.large_string())
         self._smoothed = table["n"].to_numpy() + SMOOTHING
         own = self._smoothed[: settings.own_symbols]
@@ -207,13 +226,14 @@ class _Vocabulary:
         listed = (rank >= 0)[used]
         n_listed = sums(listed, words.bounds)
         log_listed = sums(np.log10(np.append(self._smoothed, 1)[rank])[used], words.bounds)
+        unlisted = distinct.take(used[~listed])
         return [
             pack(symbols, bounds),
             words.counts + 1,
             n_listed + (self._ends > 0),
             log_listed + (self._ends > 0) * math.log10(self._ends + SMOOTHING),
             sums(np.log10(self.masses)[symbols], bounds),
-            pa.LargeListArray.from_arrays(bounds_of(words.counts - n_listed), distinct.take(used[~listed])),
+            pa.LargeListArray.from_arrays(bounds_of(words.counts - n_listed), unlisted),
         ]
 
 
@@ -238,8 +258,11 @@ def _averaged(
 
     def train(share: pa.Table) -> pa.Table:
         symbols, _ = unpack(share.sort_by("draw")["symbols"].combine_chunks(), "<u2")
-        trained = network.train(weights, symbols, settings.learning_rate, settings.window, settings.lanes)
+        trained = network.train(
+            weights, symbols, settings.learning_rate, settings.window, settings.lanes
+        )
         return pa.Table.from_batches([vector_chunks(np.append(trained, 1.0) * len(symbols))])
 
-    total = sum_vectors(shares.groupBy("share").applyInArrow(train, VECTOR_SCHEMA), len(weights) + 1)
+    replicas = shares.groupBy("share").applyInArrow(train, VECTOR_SCHEMA)
+    total = sum_vectors(replicas, len(weights) + 1)
     return (total[:-1] / total[-1]).astype(weights.dtype) if total[-1] else weights
