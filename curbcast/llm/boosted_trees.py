@@ -103,8 +103,8 @@ def _best_splits(
     cells = binned + node * _BINS
 
     def both_sides(weights: np.ndarray | None) -> np.ndarray:
-        histograms = [np.bincount(cell, weights, nodes * _BINS).reshape(nodes, -1) for cell in cells]
-        left = np.stack(histograms, axis=1).cumsum(axis=2)
+        histograms = [np.bincount(cell, weights, nodes * _BINS) for cell in cells]
+        left = np.reshape(histograms, (-1, nodes, _BINS)).swapaxes(0, 1).cumsum(axis=2)
         return np.stack([left, left[..., -1:] - left])
 
     fit = (both_sides(residuals) ** 2 / (both_sides(curvatures) + boosting.l2_penalty)).sum(axis=0)

@@ -107,7 +107,8 @@ def _sort_suffixes(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
     common = np.zeros(size - 1, np.int32)
     for level, rank in reversed(list(enumerate(ranks))):
-        common += (rank[suffixes[:-1] + common] == rank[suffixes[1:] + common]) * np.int32(1 << level)
+        still_equal = rank[suffixes[:-1] + common] == rank[suffixes[1:] + common]
+        common += still_equal * np.int32(1 << level)
     return suffixes, np.pad(common, 1, constant_values=-1)
 
 

@@ -46,7 +46,8 @@ class Network:
     def _shapes(self) -> list[tuple[int, int]]:
         symbols, classes, width = self.class_bounds[-1], len(self.class_bounds) - 1, self.width
         gates = [(3 * width, width), (3 * width, width), (3 * width, 1)]
-        return [(width, symbols), *gates, (classes, width), (classes, 1), (symbols, width), (symbols, 1)]
+        output = [(classes, width), (classes, 1), (symbols, width), (symbols, 1)]
+        return [(width, symbols), *gates, *output]
 
     def weights(self, flat: np.ndarray) -> Weights:
         """Name the parts of a vector of weights or gradients."""
@@ -65,7 +66,9 @@ class Network:
         weights.symbol_bias[:, 0] = np.log(frequencies)
         return flat
 
-    def log_likelihoods(self, flat: np.ndarray, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    def log_likelihoods(
+        self, flat: np.ndarray, symbols: np.ndarray, bounds: np.ndarray
+    ) -> np.ndarray:
         """The natural log probability of each whole sequence, which ends in END.
 
         Lanes are sorted by length and drop out as they end. They advance in windows of bounded
@@ -123,7 +126,8 @@ class Network:
         weights, slopes = self.weights(flat), self.weights(gradient)
         tape, states = [], []
         for symbols in inputs:
-            embedded, goes_on = weights.embeddings.take(symbols, axis=1), (symbols != END).astype(flat.dtype)
+            embedded = weights.embeddings.take(symbols, axis=1)
+            goes_on = (symbols != END).astype(flat.dtype)
             before = state * goes_on
             state, *inner = _step(weights, _drive(weights, embedded), before)
             tape.append((embedded, goes_on, before, *inner))
@@ -152,9 +156,13 @@ class Network:
         return gradient, state
 
     def _predict(
-        self, weights: Weights, states: np.ndarray, targets: np.ndarray, slopes: Weights | None = None
+        self,
+        weights: Weights,
+        states: np.ndarray,
+        targets: np.ndarray,
+        slopes: Weights | None = None,
     ) -> np.ndarray:
-        """The targets' log probabilities or, given `slopes` to fill, the gradient for the states."""
+        """The targets' log probabilities or, given `slopes` to fill, the states' gradient."""
         sizes = np.diff(self.class_bounds)
         classes = np.repeat(np.arange(len(sizes), dtype=np.uint16), sizes).take(targets)
         order = np.argsort(classes, kind="stable")
@@ -164,7 +172,8 @@ class Network:
         into = slopes and (slopes.to_class, slopes.class_bias)
         result = _softmax(weights.to_class, weights.class_bias, rows, classes, into)
         for first, count in zip(*runs(classes)):
-            own, members = slice(first, first + count), slice(*self.class_bounds[classes[first] :][:2])
+            own, number = slice(first, first + count), classes[first]
+            members = slice(*self.class_bounds[number : number + 2])
             if members.stop - members.start > 1:
                 layer = weights.to_symbol[members], weights.symbol_bias[members]
                 into = slopes and (slopes.to_symbol[members], slopes.symbol_bias[members])

@@ -100,7 +100,8 @@ def violations(value: Any, schema: Mapping[str, Any], path: str = "$") -> Iterat
         for place, item in enumerate(value):
             yield from violations(item, schema.get("items", {}), f"{path}[{place}]")
     if isinstance(value, dict):
-        yield from (f"{path}.{key}:required" for key in schema.get("required", ()) if key not in value)
+        missing = (key for key in schema.get("required", ()) if key not in value)
+        yield from (f"{path}.{key}:required" for key in missing)
         for key in sorted(value):
             inner = schema.get("properties", {}).get(key, schema.get("additionalProperties", True))
             if inner is False:

@@ -145,7 +145,8 @@ def _queues(encoded: DataFrame, mixture: Mixture) -> tuple[Column, _RoundRobin]:
         sources = encoded.dropna(subset="source").groupBy("source").agg(F.sum("tokens").alias("n"))
         largest = sources.orderBy(F.desc("n"), "source").limit(mixture.max_queues)
         names = sorted(row.source for row in largest.collect())
-    queue = F.coalesce(F.array_position(F.lit(names).cast("array<string>"), F.col("source")), F.lit(0))
+    named = F.lit(names).cast("array<string>")
+    queue = F.coalesce(F.array_position(named, F.col("source")), F.lit(0))
     totals = np.zeros(len(names) + 1, np.int64)
     for number, tokens in encoded.groupBy(queue).sum("tokens").collect():
         totals[number] = tokens
@@ -175,4 +176,5 @@ def _cut_pieces(
     length = np.minimum((place + taken)[turn], (window + 1) * size) - begin
     doc, cuts = doc[turn], bounds_of(length)
     start = cuts[:-1] - bounds_of(doc_tokens)[doc]
-    return [docs[ROW].take(doc), start, length, doc_tokens[doc], window, begin % size, pack(ids, cuts)]
+    numbers = start, length, doc_tokens[doc], window, begin % size
+    return [docs[ROW].take(doc), *numbers, pack(ids, cuts)]

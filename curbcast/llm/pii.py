@@ -39,7 +39,8 @@ from curbcast.llm.pii_candidates import (
 )
 from curbcast.llm.pii_examples import planted_examples
 
-_RESULTS = "spans array<struct<kind: string, start: int, end: int, strict: boolean>>, redacted string"
+_RESULTS = """spans array<struct<kind: string, start: int, end: int, strict: boolean>>,
+    redacted string"""
 _BOOSTING = Boosting(trees=60, depth=6, learning_rate=0.3)
 _CANDIDATES_AT_ONCE = 4096
 
@@ -56,8 +57,8 @@ class SpanModel:
     def probabilities(self, candidates: Sequence[tuple[str, Span]]) -> Iterable[float]:
         """For each line and span in it, how likely the span is exactly a piece of personal data."""
         for first in range(0, len(candidates), _CANDIDATES_AT_ONCE):
-            margins = self.forest.margins(_features(candidates[first : first + _CANDIDATES_AT_ONCE]))
-            yield from logistic(self.slope * margins + self.intercept)
+            rows = _features(candidates[first : first + _CANDIDATES_AT_ONCE])
+            yield from logistic(self.slope * self.forest.margins(rows) + self.intercept)
 
 
 def fit_span_model(
@@ -127,7 +128,8 @@ def redact_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
 def _scan(docs: DataFrame, model: SpanModel, keep: Sequence[str]) -> DataFrame:
     def scan(texts: pa.Array) -> list:
         spans = _find_spans(texts, model)
-        return [spans, [_redact(text.as_py(), own) if own else None for text, own in zip(texts, spans)]]
+        redacted = [_redact(text.as_py(), own) if own else None for text, own in zip(texts, spans)]
+        return [spans, redacted]
 
     return map_texts(docs.select(carried(keep), whole_text()), scan, _RESULTS)
 
@@ -144,7 +146,8 @@ def _find_spans(texts: pa.Array, model: SpanModel) -> list[list[tuple]]:
     by_line = _examine(set(suspects), model)
     found = [[] for _ in range(len(texts))]
     for line, owner, shift in zip(suspects, owners[places].tolist(), starts[places].tolist()):
-        found[owner] += [(kind, a + shift, b + shift, strict) for kind, a, b, strict in by_line[line]]
+        for kind, start, end, strict in by_line[line]:
+            found[owner].append((kind, start + shift, end + shift, strict))
     return found
 
 

@@ -130,9 +130,8 @@ def strict_spans(text: str) -> Iterator[Span]:
 
 def candidate_spans(line: str) -> list[Span]:
     """Everything in a line that looks remotely like personal data."""
-    return sorted(
-        {Span(kind, *match.span(1)) for kind, loose in _GENERATORS for match in loose.finditer(line)}
-    )
+    matches = ((kind, match) for kind, loose in _GENERATORS for match in loose.finditer(line))
+    return sorted({Span(kind, *match.span(1)) for kind, match in matches})
 
 
 def span_features(line: str, span: Span) -> list[float]:

@@ -49,9 +49,14 @@ _AMBIGUOUS = {
 # Shapes that are harmless after a word that announces a look-alike, and those that always are.
 _EXCUSABLE = ("#.#.##.#", "%##-###-####", "%##-%#-%###", "1" + "#" * 15)
 _HARMLESS = (
+    # Numbers: timestamps, book numbers, table rows, times and versions.
     "1############", "978##########", "#### #### #### ####", "##:##:##", "#.#.9##.##", "#.#.#.#.#",
-    "20##-0%-1# ####", "~" * 16, "^" + "~" * 22, "^" * 18, "~~~~~~-~~~~~-~~~~~~~", "~~~~ at ~~~~~.com",
-    "~~~~: ~~~~~~~~", '"~~~~~~~ ~~~~"', "~~~~~=~~~~~~", "/~~~/~~~~~/~~~~~~_~~~#", "^^##" + "#" * 12,
+    "20##-0%-1# ####",
+    # Prose: long words, mentions of a site, labels and quotations.
+    "~" * 16, "^" + "~" * 22, "^" * 18, "~~~~~~-~~~~~-~~~~~~~", "~~~~ at ~~~~~.com",
+    "~~~~: ~~~~~~~~", '"~~~~~~~ ~~~~"',
+    # Technical text: settings, paths, part numbers, identifiers and links.
+    "~~~~~=~~~~~~", "/~~~/~~~~~/~~~~~~_~~~#", "^^##" + "#" * 12,
     "&&&&&&&&-&&&&-&&&&-&&&&-&&&&&&&&&&&&", "https://~~~~~.org/~~~~/####", "~~~~~ ~~~~~~~~",
 )
 _JOINTS = (" ", ": ", "=", ' = "', " is ", '": "')

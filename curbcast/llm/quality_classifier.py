@@ -85,11 +85,13 @@ def fit_quality_model(
     """
     usable = labels.select("doc_id", "quality").dropna()
     usable = usable.groupBy("doc_id").agg(F.avg("quality").alias("label"))
-    chosen = bounded_sample(usable.join(docs.select("doc_id"), "doc_id", "semi"), max_examples, "doc_id")
+    usable = usable.join(docs.select("doc_id"), "doc_id", "semi")
+    chosen = bounded_sample(usable, max_examples, "doc_id")
     texts = docs.select("doc_id", whole_text()).join(F.broadcast(chosen), "doc_id")
     measured = map_texts(texts, lambda part: [as_lists(text_statistics(part))], "x array<double>")
     examples = measured.distinct().orderBy("doc_id", "x").limit(max_examples).toArrow()
-    return fit_forest(as_matrix(examples["x"], len(STATISTICS)), examples["label"].to_numpy(), boosting)
+    statistics = as_matrix(examples["x"], len(STATISTICS))
+    return fit_forest(statistics, examples["label"].to_numpy(), boosting)
 
 
 def score_quality(

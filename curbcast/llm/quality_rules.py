@@ -36,6 +36,7 @@ COORDINATES = {
     "asin(sqrt(n_repeat_words / n_words))": 0.15,
     "asin(sqrt(n_dup_lines / n_lines))": 0.20,
 }
+_WHOLE_CORPUS = ""
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -82,7 +83,8 @@ def _judge(docs: DataFrame, rules: Rules, keep: Sequence[str]) -> DataFrame:
     )
     sound = measured.where(~F.col("base_failed"))
     scopes = stored(_scopes(sound, rules.min_group))
-    members = sound.select(F.explode(F.array("group", "language", F.lit(""))).alias("scope"), "vector")
+    enclosing = F.array("group", "language", F.lit(_WHOLE_CORPUS))
+    members = sound.select(F.explode(enclosing).alias("scope"), "vector")
     members = members.join(scopes.select("scope").distinct(), "scope", "semi")
     estimates = robust_estimates(members, list(COORDINATES.values()), rules.support)
 
@@ -101,7 +103,7 @@ def _scopes(sound: DataFrame, min_group: int) -> DataFrame:
     scope = (
         F.when(F.col("in_group") >= min_group, F.col("group"))
         .when(F.col("in_language") >= min_group, F.col("language"))
-        .otherwise("")
+        .otherwise(_WHOLE_CORPUS)
     )
     return groups.join(languages, "language").select("group", scope.alias("scope"))
 
@@ -163,7 +165,8 @@ def _repeated_words(words: Column) -> Column:
         return F.sort_array(F.filter(ordered, has_twin)["at"])
 
     def covered(starts: Column) -> Column:
-        new = F.transform(starts, lambda at, i: F.least(at - F.get(starts, i - 1), F.lit(REPEAT_WORDS)))
+        whole = F.lit(REPEAT_WORDS)
+        new = F.transform(starts, lambda at, i: F.least(at - F.get(starts, i - 1), whole))
         return F.aggregate(new, F.lit(0), lambda total, count: total + count)
 
     return (

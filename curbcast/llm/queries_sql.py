@@ -11,7 +11,8 @@ def _covered_words(width: int, within: str) -> str:
     return f"""
 windows AS (
     SELECT doc_id, place, string_agg(word, ' ') OVER ahead AS phrase FROM placed
-    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND {width - 1} FOLLOWING)
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place
+        ROWS BETWEEN 0 PRECEDING AND {width - 1} FOLLOWING)
     QUALIFY count(*) OVER ahead = {width}
 ),
 covered AS (

@@ -34,7 +34,8 @@ from curbcast.llm.words import Words, window_hashes
 
 _SEGMENTED_BYTES = 512 << 10
 _INTERVALS = "segment binary, skip int, length int"
-_RESULTS = "n_words long, n_removed long, removed array<struct<start: int, end: int>>, kept_text string"
+_RESULTS = """n_words long, n_removed long, removed array<struct<start: int, end: int>>,
+    kept_text string"""
 
 
 @dataclass(frozen=True)
@@ -111,7 +112,8 @@ class _Windows:
         """Every place whose phrase is smallest in some window, ties included."""
         anchors = np.full(len(self.phrases), np.iinfo(np.int64).min)
         anchors[self.first] = self.anchor
-        return np.flatnonzero(_sliding(np.maximum, anchors[::-1], self.choices)[::-1] == self.phrases)
+        largest_covering = _sliding(np.maximum, anchors[::-1], self.choices)[::-1]
+        return np.flatnonzero(largest_covering == self.phrases)
 
 
 def _repeated_anchors(tagged: DataFrame, repeats: Repeats) -> DataFrame:
@@ -201,7 +203,8 @@ def _remove_words(part: pa.RecordBatch) -> list:
     texts = pc.list_parent_indices(part["intervals"]).to_numpy()
     starts = words.bounds[texts] + intervals.field("start").to_numpy()
     ends, size = starts + intervals.field("length").to_numpy(), words.bounds[-1] + 1
-    gone = np.cumsum(np.bincount(starts, minlength=size) - np.bincount(ends, minlength=size))[:-1] > 0
+    openings = np.bincount(starts, minlength=size) - np.bincount(ends, minlength=size)
+    gone = np.cumsum(openings)[:-1] > 0
     n_removed = sums(gone, words.bounds)
 
     owners = owners_of(words.counts)

@@ -233,6 +233,7 @@ def _messages(turns: DataFrame) -> DataFrame:
         F.when(F.isnotnull("unlinked"), "unlinked_result"),
         F.when(F.col("malformed") > 0, "malformed_block"),
     )
+    call_problems = F.coalesce(F.flatten("linked.problems"), F.array())
     return turns.select(
         "conv_id",
         "turn",
@@ -241,7 +242,7 @@ def _messages(turns: DataFrame) -> DataFrame:
         F.when(~used_up, message).alias("message"),
         F.size("calls").cast("long").alias("n_calls"),
         F.coalesce("n_linked", F.lit(0)).alias("n_linked"),
-        F.concat(F.coalesce(F.flatten("linked.problems"), F.array()), own_problems).alias("problems"),
+        F.concat(call_problems, own_problems).alias("problems"),
     )
 
 

@@ -48,7 +48,9 @@ def edited(text: str, places: Iterable[int], mark: object = "") -> str:
     return " ".join(words)
 
 
-def rows_for(texts: Iterable[str | None], first_id: int = 0, lang="en", source="web") -> list[tuple]:
+def rows_for(
+    texts: Iterable[str | None], first_id: int = 0, lang="en", source="web"
+) -> list[tuple]:
     """Documents with consecutive ids."""
     return [(i, text, lang, source, len(text or "")) for i, text in enumerate(texts, first_id)]
 

@@ -40,7 +40,9 @@ def encoder():
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), min_size=1))
 def test_remembering_words_changes_no_id(encoder, ids_of, texts):
     encoded = encoder.encode(pa.array(texts)).to_pylist()
-    assert [np.frombuffer(ids, encoder.id_type).tolist() for ids in encoded] == list(map(ids_of, texts))
+    assert [
+        np.frombuffer(ids, encoder.id_type).tolist() for ids in encoded
+    ] == list(map(ids_of, texts))
 
 
 def test_a_vocabulary_that_splits_differently_is_refused():
@@ -70,7 +72,9 @@ def round_robin(queues, shares, window):
     ids=["as in the corpus", "pooled sources", "targets"],
 )
 def test_windows_are_those_of_one_sequential_pass(spark, ids_of, mixture, named, shares):
-    packed = pack_documents(documents(spark, ROWS).repartition(3), mixture, keep=["doc_id", "source"])
+    packed = pack_documents(
+        documents(spark, ROWS).repartition(3), mixture, keep=["doc_id", "source"]
+    )
     pieces = sorted(packed.collect(), key=lambda piece: (piece.sequence_id, piece.offset))
     places = [piece.sequence_id * mixture.window + piece.offset for piece in pieces]
     assert places == np.cumsum([0, *(piece.length for piece in pieces[:-1])]).tolist()
@@ -80,10 +84,14 @@ def test_windows_are_those_of_one_sequential_pass(spark, ids_of, mixture, named,
         return named.index(source) + 1 if source in named else 0
 
     queues = [deque() for _ in range(len(named) + 1)]
-    for doc_id, text, _, source, _ in sorted(ROWS, key=lambda row: (row[0] is not None, row[0] or 0)):
+    for doc_id, text, _, source, _ in sorted(
+        ROWS, key=lambda row: (row[0] is not None, row[0] or 0)
+    ):
         queues[queue_of(source)] += [(doc_id, queue_of(source))] * (len(ids_of(text)) + 1)
     shares = shares or [len(queue) / sum(map(len, queues)) for queue in queues]
-    stream = [(piece.doc_id, queue_of(piece.source)) for piece in pieces for _ in range(piece.length)]
+    stream = [
+        (piece.doc_id, queue_of(piece.source)) for piece in pieces for _ in range(piece.length)
+    ]
     assert stream == round_robin(queues, shares, mixture.window)
 
     open_documents, finished = {}, []
@@ -110,7 +118,9 @@ def test_sample_windows_have_the_corpus_mixture_and_true_checksums(spark, sample
     pieces = queries.packing_manifest(spark, sample_dir).toPandas()
     docs = local(sample_dir, "documents")
     ids = {row.doc_id: np.array([*ids_of(row.text), 0], "<u4") for row in docs.itertuples()}
-    expected = [zlib.crc32(ids[p.doc_id][p.start : p.start + p.length]) for p in pieces.itertuples()]
+    expected = [
+        zlib.crc32(ids[p.doc_id][p.start : p.start + p.length]) for p in pieces.itertuples()
+    ]
     assert list(pieces.ids_crc32) == expected
     assert pieces.length.sum() == sum(map(len, ids.values()))
     mixtures = pieces.pivot_table("length", "sequence_id", "source", "sum", fill_value=0)

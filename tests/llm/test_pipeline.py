@@ -76,4 +76,6 @@ def test_empty_tables_give_an_empty_result(spark, no_rows, query):
 
 def test_an_empty_corpus_or_benchmark_has_no_leaks(spark, no_rows, tmp_path):
     assert corpus_pipeline.decontaminate(spark, documents(spark, PLANTED), no_rows).count() == 5
-    assert queries.benchmark_leaks(spark, data_folder(spark, tmp_path, benchmark=[(1, ITEM)])).isEmpty()
+    assert queries.benchmark_leaks(
+        spark, data_folder(spark, tmp_path, benchmark=[(1, ITEM)])
+    ).isEmpty()

@@ -20,7 +20,8 @@ from tests.llm.corpus import ODD_ROWS, documents, local, prose, rows_for
 # Every third text is spoiled on purpose.
 TEXTS = [prose(40 + n, n).replace(" ", " " if n % 3 else "$$ ") for n in range(150)]
 ROWS = rows_for(TEXTS) + ODD_ROWS
-LABELS = [(n, int(n % 3 > 0)) for n in range(100)] + [(1, 1), (None, 0), (2, None), (9100, 1), (-5, 0)]
+LABELS = [(n, int(n % 3 > 0)) for n in range(100)]
+LABELS += [(1, 1), (None, 0), (2, None), (9100, 1), (-5, 0)]
 
 
 def test_a_stump_takes_the_best_of_all_splits():
@@ -32,7 +33,8 @@ def test_a_stump_takes_the_best_of_all_splits():
 
     def gain(split):
         left = rows[:, split[0]] <= split[1]
-        return sum((labels[s] - prior).sum() ** 2 / (s.sum() * prior * (1 - prior) + 1) for s in (left, ~left))
+        sides = labels[left] - prior, labels[~left] - prior
+        return sum(side.sum() ** 2 / (len(side) * prior * (1 - prior) + 1) for side in sides)
 
     splits = [(feature, value + 0.5) for feature in range(3) for value in range(11)]
     assert (forest.features[0, 1], forest.thresholds[0, 1]) == max(splits, key=gain)
@@ -51,7 +53,9 @@ def test_flat_arrays_score_like_walking_each_tree_and_learn_an_interaction():
 
     trees = list(zip(forest.features, forest.thresholds, forest.leaves))
     margins = forest.margins(rows[2000:])
-    assert margins == pytest.approx([forest.prior + sum(walk(r, *t) for t in trees) for r in rows[2000:]])
+    assert margins == pytest.approx(
+        [forest.prior + sum(walk(r, *t) for t in trees) for r in rows[2000:]]
+    )
     assert ((margins > 0) == labels[2000:]).mean() > 0.95
 
 
@@ -61,18 +65,26 @@ def test_statistics_of_a_small_text():
     assert not empty.any()
     assert [named[name] for name in ("upper_case", "symbols", "line_breaks")] == [2 / 12] * 3
     assert [named[name] for name in ("distinct_words", "repeated_lines")] == [0.5, 0.5]
-    assert [named[name] for name in ("word_size", "words_per_line", "repeated_pairs")] == [2, 2, 0.25]
+    assert [
+        named[name] for name in ("word_size", "words_per_line", "repeated_pairs")
+    ] == [2, 2, 0.25]
 
 
 def test_every_row_is_scored_by_its_text_whatever_the_layout(spark):
     docs, labels = documents(spark, ROWS), small_table(spark, LABELS, "doc_id long, quality int")
-    model, again = (fit_quality_model(d, labels, max_examples=60) for d in (docs, docs.repartition(3)))
+    model, again = (
+        fit_quality_model(d, labels, max_examples=60) for d in (docs, docs.repartition(3))
+    )
     assert (model.leaves == again.leaves).all()
     found = score_quality(docs, model, keep=["doc_id", "text", "score"]).collect()
     assert Counter(row[:2] for row in found) == Counter(row[:2] for row in ROWS)
-    assert len({(row.text or "", row.score) for row in found}) == len({row[1] or "" for row in ROWS})
+    assert len({(row.text or "", row.score) for row in found}) == len(
+        {row[1] or "" for row in ROWS}
+    )
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.7) for row in found)
-    assert all(row.predicted == (row.doc_id % 3 > 0) for row in found if row.doc_id in range(100, 150))
+    assert all(
+        row.predicted == (row.doc_id % 3 > 0) for row in found if row.doc_id in range(100, 150)
+    )
 
 
 def test_without_labels_every_score_is_a_half(spark):

@@ -44,8 +44,8 @@ def statistics(text):
     seen = Counter(windows)
     covered = {at + n for at, window in enumerate(windows) if seen[window] > 1 for n in range(8)}
     failed = len(words) < 20 or 100 * len(covered) > 30 * len(words)
-    symbols = len(re.findall("[#*$%&|<>]", text))
-    return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(covered), failed
+    symbols, copied_lines = len(re.findall("[#*$%&|<>]", text)), len(lines) - len(set(lines))
+    return len(words), len("".join(words)), symbols, copied_lines, len(covered), failed
 
 
 @pytest.fixture(scope="module")
@@ -101,7 +101,9 @@ def test_chi_square_quantiles_are_the_tabulated_ones():
 
 def test_sample_statistics_agree_with_sql_and_verdicts_with_labels(spark, larger_dir):
     found = queries.quality_verdicts(spark, larger_dir)
-    assert_same_rows(found.drop("kept", "distance"), run_sql(queries_sql.QUALITY_STATISTICS, larger_dir))
+    assert_same_rows(
+        found.drop("kept", "distance"), run_sql(queries_sql.QUALITY_STATISTICS, larger_dir)
+    )
     judged = found.where("NOT base_failed").toPandas().merge(local(larger_dir, "labels"))
     kept_share = judged.groupby("quality").kept.mean()
     assert kept_share[1] > 0.98

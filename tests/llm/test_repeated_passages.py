@@ -17,7 +17,7 @@ from tests.llm.corpus import ODD_ROWS, documents, edited, prose, rows_for, words
 PASSAGE = words_of(prose(70, 1))
 TEXTS = [
     *(f"{prose(n, 100 + n)} {' '.join(PASSAGE)} {prose(2 * n, 200 + n)}" for n in range(30)),
-    *(f"{prose(size, size)} own{n} {prose(40, 300 + n)}" for n, size in enumerate([34, 34, 35, 35])),
+    *(f"{prose(size, size)} own{n} {prose(40, 300 + n)}" for n, size in enumerate([34, 35] * 2)),
     *(edited(prose(300, 2), range(n, 300, 45 + n), n) for n in range(6)),
     f"{prose(40, 3)} between {prose(40, 3)}",
     *(prose(50, 4), prose(50, 4).replace(" ", "\t \n"), prose(50, 4).upper()),
@@ -62,7 +62,9 @@ def test_matching_statistics_are_those_of_plain_search(indexed, streamed, least)
 )
 def test_removed_words_are_those_of_counting_every_window(spark, repeats):
     def windows(words):
-        return [tuple(words[at : at + repeats.window]) for at in range(len(words) - repeats.window + 1)]
+        return [
+            tuple(words[at : at + repeats.window]) for at in range(len(words) - repeats.window + 1)
+        ]
 
     seen = Counter(window for row in ROWS for window in windows(words_of(row[1])))
     found = remove_repeated_passages(documents(spark, ROWS), repeats, ["doc_id", "text"]).collect()

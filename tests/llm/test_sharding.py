@@ -38,7 +38,9 @@ def test_the_largest_shard_is_as_small_as_it_can_be(spark, rows, shards):
     assert len(groups) == len({row[1] or "" for row in rows})
     sizes = [sum(row["size"] for row in group) for group in groups]
     capacities = range(max(sizes), sum(sizes) + 1)
-    best = capacities[bisect_left(capacities, True, key=lambda c: shards_needed(sizes, c) <= shards)]
+    best = capacities[
+        bisect_left(capacities, True, key=lambda c: shards_needed(sizes, c) <= shards)
+    ]
     by_shard = [list(shard) for _, shard in groupby(found, lambda row: row.shard)]
     assert max(sum(row["size"] for row in shard) for shard in by_shard) == best == found[0].capacity
     assert found[-1].shard == len(by_shard) - 1 < shards
@@ -53,7 +55,8 @@ def test_shards_are_written_whole_and_in_slot_order(spark, tmp_path):
 
 
 def test_the_manifest_has_sixteen_even_shards_and_true_checksums(spark, larger_dir):
-    rows = queries.shard_manifest(spark, larger_dir).toPandas().merge(local(larger_dir, "documents"))
+    rows = queries.shard_manifest(spark, larger_dir).toPandas()
+    rows = rows.merge(local(larger_dir, "documents"))
     assert list(rows.text_crc32) == [zlib.crc32(text.encode()) for text in rows.text]
     sizes = rows.groupby("shard")["size"].sum()
     assert list(sizes.index) == list(range(16))

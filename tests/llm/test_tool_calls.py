@@ -75,10 +75,14 @@ def calls_in(row, field):
 
 
 def test_calls_follow_what_they_need_and_carry_their_results(by_turn):
-    assert calls_in(by_turn[1, 1], "result") == [("a", "first"), ("b", "late"), ("c", {"y": None, "z": 1})]
+    assert calls_in(by_turn[1, 1], "result") == [
+        ("a", "first"), ("b", "late"), ("c", {"y": None, "z": 1})
+    ]
     assert calls_in(by_turn[1, 3], "result") == [("d", "\ud800")]
     assert calls_in(by_turn[None, None], "result") == [("a", "no id")]
-    assert [by_turn[1, turn][-3:] for turn in range(4)] == [(0, 0, []), (3, 3, []), (0, 0, []), (1, 1, [])]
+    assert [by_turn[1, turn][-3:] for turn in range(4)] == [
+        (0, 0, []), (3, 3, []), (0, 0, []), (1, 1, [])
+    ]
     assert by_turn[1, 2].message is None
 
 
@@ -88,7 +92,9 @@ def test_every_fault_is_named_and_nothing_is_lost(by_turn):
         ("e", ["unresolved:later", "no_result"]),
         ("f", ["unknown_tool", "no_result"]),
     ]
-    assert calls_in(by_turn[2, 2], "problems") == [("later", []), *((i, ["cycle", "no_result"]) for i in "xy")]
+    assert calls_in(by_turn[2, 2], "problems") == [
+        ("later", []), *((i, ["cycle", "no_result"]) for i in "xy")
+    ]
     assert by_turn[2, 3].problems == ["unresolved:nowhere", "duplicate_id"]
     assert by_turn[2, 0].problems == by_turn[2, 4].problems == ["unlinked_result"]
     left_over = json.loads(by_turn[2, 4].message)["unlinked_results"]
@@ -123,10 +129,14 @@ def test_arguments_are_checked_against_their_schema(arguments, expected):
 
 
 def test_equal_values_have_one_text():
-    assert canonical(parse('{ "b": [1e2, -0.0, 0.5], "a": "\\u00e9" }')) == '{"a":"é","b":[100,0,0.5]}'
+    assert canonical(
+        parse('{ "b": [1e2, -0.0, 0.5], "a": "\\u00e9" }')
+    ) == '{"a":"é","b":[100,0,0.5]}'
 
 
-@pytest.mark.parametrize("text", ["NaN", "1e999", "{'a': 1}", "[" * 99 + "]" * 99, "[" * 99_999], ids=range(5))
+@pytest.mark.parametrize(
+    "text", ["NaN", "1e999", "{'a': 1}", "[" * 99 + "]" * 99, "[" * 99_999], ids=range(5)
+)
 def test_what_is_not_sound_json_is_refused(text):
     with pytest.raises(ValueError):
         parse(text)
