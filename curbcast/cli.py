@@ -185,7 +185,8 @@ def build_parser() -> ArgumentParser:
     command("train", _train, "features runs", model)
     command("score", _score, "runs demand forecasts")
     command("dashboard", _dashboard, "runs panels")
-    plain = command("dashboard-files", _dashboard_from_files, "predictions metrics importance panels")
+    result_files = "predictions metrics importance panels"
+    plain = command("dashboard-files", _dashboard_from_files, result_files)
     plain.add_argument("--model-key", default="model", help="of the model's scores (%(default)s)")
     command("current", _current, "folder")
     command("retrain", _retrain, "features registry", model)

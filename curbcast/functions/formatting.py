@@ -23,12 +23,13 @@ def fixed_point(value: Column, decimals: int, unit: str = "") -> Column:
     carry = F.substring(fraction, 1, 1).cast("bigint")
     whole = F.when(size < 2.0**_BIGINT_BITS, (F.floor(size) + carry).cast("string"))
     sign = F.when(printed.startswith("-"), "-").otherwise("")
-    number = F.concat(sign, whole.otherwise(_all_digits(size)), F.substring(fraction, 2, decimals + 1))
+    point_and_decimals = F.substring(fraction, 2, decimals + 1)
+    number = F.concat(sign, whole.otherwise(_all_digits(size)), point_and_decimals)
     return F.concat(F.when(is_finite(value), number).otherwise(printed), F.lit(unit))
 
 
 def _all_digits(size: Column) -> Column:
-    """A double too large for a bigint, written out: halved until it fits, then doubled as digits."""
+    """The digits of a huge double: it is halved until it fits a bigint, and they are doubled."""
     halvings = F.floor(F.log2(size)) - (_BIGINT_BITS - 2)
     fitting = F.lpad((size / F.pow(2, halvings)).cast("bigint").cast("string"), _MOST_DIGITS, "0")
 

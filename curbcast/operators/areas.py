@@ -44,11 +44,10 @@ def daily_rollup(counts: DataFrame, zones: DataFrame) -> DataFrame:
 
 def enclosing_areas() -> Column:
     """A row's zone, district and city: each `area_level`, `area_name` and the `parent` above it."""
-    names = {"zone": F.col(ZONE).cast("string"), "district": F.col("district"), "city": F.lit(ALL_ZONES)}
-    parents = [F.col("district"), F.lit(ALL_ZONES), F.lit("")]
+    names = [F.col(ZONE).cast("string"), F.col("district"), F.lit(ALL_ZONES), F.lit("")]
     areas = (
         F.struct(F.lit(level).alias("area_level"), name.alias("area_name"), parent.alias("parent"))
-        for (level, name), parent in zip(names.items(), parents, strict=True)
+        for level, name, parent in zip(("zone", "district", "city"), names, names[1:])
     )
     return F.array(*areas)
 

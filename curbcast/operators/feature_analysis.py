@@ -30,7 +30,12 @@ _MOMENTS = {
     "y": [("one", "whole", 1)],
     "xx": [("square_low", "one", 1), ("square_high", "one", 2**32)],
     "yy": [("one", "square_low", 1), ("one", "square_high", 2**32)],
-    "xy": [("low", "low", 1), ("low", "high", 2**16), ("high", "low", 2**16), ("high", "high", 2**32)],
+    "xy": [
+        ("low", "low", 1),
+        ("low", "high", 2**16),
+        ("high", "low", 2**16),
+        ("high", "high", 2**32),
+    ],
 }
 _PRODUCTS = {f"{x}_by_{y}": (x, y) for terms in _MOMENTS.values() for x, y, _ in terms}
 _LONGEST_BLOCK = 2**20

@@ -71,7 +71,7 @@ def _is_one_object_of_objects(text: str, keys: list[str]) -> Column:
 
     Spark's parser stops after the first value and ignores whatever follows. So the text is put
     into an array, ahead of a marker that the parser reaches only if nothing follows. It gives
-    objects and strings alike as text, so strings that begin with a brace are made to begin otherwise.
+    objects and strings alike as text, so a space is put before a brace that opens a string.
     """
     marker = F.md5(text)
     unmistakable = F.regexp_replace(text, r'"(?=\{|\\u007[bB])', '" ')

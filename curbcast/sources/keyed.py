@@ -41,7 +41,8 @@ class KeyedTable:
 
     def create_if_missing(self, schema: StructType) -> None:
         """Start the table without rows, unless it exists."""
-        self.versions.create_if_missing(schema, columns=schema.jsonValue(), snapshots={}, changes={})
+        layout = {"columns": schema.jsonValue(), "snapshots": {}, "changes": {}}
+        self.versions.create_if_missing(schema, **layout)
 
     def replace(self, rows: DataFrame, **notes: Any) -> Version:
         """Make `rows` the whole table."""
@@ -71,7 +72,7 @@ class KeyedTable:
         return version
 
     def read(self, days: Collection[str] | None = None) -> DataFrame:
-        """The table, or only some ISO `days` of it. Later writes don't affect the returned frame."""
+        """The table, or some ISO `days` of it. Later writes don't affect the returned frame."""
         notes = self.versions.require().notes
         schema = StructType.fromJson(notes["columns"])
         snapshots = [(number, day) for day, number in notes["snapshots"].items()]

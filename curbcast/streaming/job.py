@@ -75,7 +75,7 @@ class StreamJob(ABC):
         arrivals = reader.parquet(self._as_source(inbox), recursiveFileLookup=True)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(arrivals).trigger(**trigger)
-        with configured(self.spark, {**STATE_ON_DISK, SHUFFLE_SETTING: str(task_count(self.spark))}):
+        with configured(self.spark, STATE_ON_DISK | {SHUFFLE_SETTING: str(task_count(self.spark))}):
             return writer.option("checkpointLocation", self.path("checkpoint")).start()
 
     def catch_up(self, inbox: str, **limits: int) -> DataFrame:

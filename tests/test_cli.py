@@ -44,7 +44,9 @@ def test_stage_by_stage_then_score_and_report(spark, run, tmp_path):
 def test_a_dashboard_is_built_from_another_tools_three_files(spark, run, tmp_path):
     row = {"pickup_hour": at(3), "PULocationID": 7, "trip_count": 3}
     predictions = pd.DataFrame([row | {"baseline_prediction": 2.0, "model_prediction": 2.875}])
-    kinds = {"pickup_hour": "datetime64[ns]", "PULocationID": "int16", "model_prediction": "float32"}
+    kinds = {
+        "pickup_hour": "datetime64[ns]", "PULocationID": "int16", "model_prediction": "float32"
+    }
     predictions.astype(kinds).to_parquet(tmp_path / "p.parquet")
     (tmp_path / "m.json").write_text(metrics_text().replace('"model"', '"trees"'))
     (tmp_path / "i.csv").write_text("feature,importance\nhour,0.25\nlag_1_hour,0.75\n")

@@ -140,13 +140,17 @@ def test_slack_bounds_the_error_of_every_distance(spark):
 def test_four_times_the_zones_cost_at_most_eight_times_the_comparisons(
     spark, larger_dir, monkeypatch
 ):
-    shapes = np.stack(daily_shapes(read_table(spark, larger_dir, "zone_demand")).toPandas()["shape"])
+    shapes = np.stack(
+        daily_shapes(read_table(spark, larger_dir, "zone_demand")).toPandas()["shape"]
+    )
     random, search, comparisons = np.random.default_rng(6), neighbours._search_cells, {}
 
     def counted_search(visitors, members, **options):
         sides = (rows.groupBy("cell").count().collect() for rows in (visitors, members))
         visits, sizes = map(dict, sides)
-        comparisons[zones] += zones * len(sizes) + sum(n * sizes[cell] for cell, n in visits.items())
+        comparisons[zones] += zones * len(sizes) + sum(
+            n * sizes[cell] for cell, n in visits.items()
+        )
         return search(visitors, members, **options)
 
     monkeypatch.setattr(neighbours, "_search_cells", counted_search)

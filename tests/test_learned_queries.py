@@ -51,7 +51,9 @@ def test_the_full_model_its_importances_and_its_next_hour(spark, sample_dir):
 def test_the_tuned_model_beats_the_baseline(result_of, features, held_out):
     rows = result_of(forecasts.tune_forecast_model)
     (chosen,) = rows[rows.chosen].itertuples()
-    assert list(zip(rows.max_depth, rows.learning_rate)) == [(4, 0.05), (4, 0.2), (8, 0.05), (8, 0.2)]
+    assert list(zip(rows.max_depth, rows.learning_rate)) == [
+        (4, 0.05), (4, 0.2), (8, 0.05), (8, 0.2)
+    ]
     assert (chosen.fitting_rows, chosen.testing_rows) == (rows_before(features, 22), len(held_out))
     assert chosen.validation_mae == rows.validation_mae.min()
     assert chosen.test_mae < error(held_out, "lag_168_hours")

@@ -98,7 +98,9 @@ def test_the_users_state_store_is_respected_and_ordered_deliveries_stay_whole(sp
     setting, inbox = "spark.sql.streaming.stateStore.providerClass", str(tmp_path / "inbox")
     demand(spark, {1: range(170)}).repartition(3).write.parquet(inbox)
     with configured(spark, {setting: spark.conf.get(setting)}):
-        assert FeatureStream(spark, str(tmp_path)).catch_up(inbox, max_bytes_per_batch=1).count() == 2
+        assert FeatureStream(spark, str(tmp_path)).catch_up(
+            inbox, max_bytes_per_batch=1
+        ).count() == 2
     (batch,) = (tmp_path / "checkpoint" / "offsets").glob("[0-9]*")
     assert "HDFSBackedStateStoreProvider" in batch.read_text()
 

@@ -114,9 +114,13 @@ def test_the_number_of_cores_does_not_influence_the_fit(spark, features):
 
 def test_features_written_by_pandas_train_the_same_model(spark, run, features, tmp_path):
     frame = features.toPandas().astype({TIME: "datetime64[ns]"}).iloc[::-1, ::-1]
-    frame.rename(columns={"pulocationid": "PULocationID"}).to_parquet(tmp_path / "their file.parquet")
+    frame.rename(columns={"pulocationid": "PULocationID"}).to_parquet(
+        tmp_path / "their file.parquet"
+    )
     paths = str(tmp_path / "their file.parquet"), str(tmp_path / "runs")
-    assert_same_rows(train_and_evaluate(spark, *paths, settings=QUICK).predictions(), run.predictions())
+    assert_same_rows(
+        train_and_evaluate(spark, *paths, settings=QUICK).predictions(), run.predictions()
+    )
     frame.drop(columns="hour_sin").head(0).to_parquet(paths[0])
     with pytest.raises(AnalysisException, match="hour_sin"):
         train_and_evaluate(spark, *paths)
