@@ -39,7 +39,7 @@ def _all_digits(size: Column) -> Column:
 
         return F.transform(digits, digit_at)
 
-    start = F.split(fitting, "").cast("array<int>")
+    start = F.regexp_extract_all(fitting, F.lit("[0-9]"), 0).cast("array<int>")
     digits = F.aggregate(F.sequence(F.lit(1), halvings), start, doubled)
     return F.ltrim(F.array_join(digits.cast("array<string>"), ""), F.lit("0"))
 
