@@ -11,6 +11,7 @@ coordinates, not n times k hashes.
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -27,6 +28,35 @@ _POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(count) for count in rang
 _DARTS_IN_REGION = np.searchsorted(_POISSON_CDF, (np.arange(_DRAWS) + 0.5) / _DRAWS).astype("u1")
 
 
+@dataclass(frozen=True)
+class Likeness:
+    """When two texts are linked, and how such pairs are searched for.
+
+    With these bands, a pair exactly at the threshold is missed about once in 10,000 times, and one
+    at 0.85 less than once in a million.
+    """
+
+    shingle_words: int = 5
+    threshold: float = 0.8
+    bands: int = 32
+    band_size: int = 6
+    # A bucket with more nodes outside its largest class is split by rare shingles.
+    crowd: int = 8
+    # A tile compares two blocks of about this many nodes.
+    block_nodes: int = 512
+
+    @property
+    def coordinates(self) -> int:
+        """The length of a signature."""
+        return self.bands * self.band_size
+
+    @property
+    def least_agreement(self) -> float:
+        """Four standard deviations fewer equal coordinates than a pair at the threshold has."""
+        expected = self.coordinates * self.threshold
+        return expected - 4 * math.sqrt(expected * (1 - self.threshold))
+
+
 class WeightedSets(NamedTuple):
     """The distinct shingles of a batch of texts, and each text's total weight."""
 

@@ -3,27 +3,24 @@
 1. Equal texts become one node, and nodes whose signatures agree in a band share a bucket.
 2. Each node is compared with a few of its buckets' leaders. This joins up a group of copies of any
    size with a number of comparisons that is linear in it.
-3. Buckets that still hold several classes are searched for the links between these classes, in
-   tiles of bounded size. Nodes that are already in one class are never paired.
+3. Buckets that still hold several classes are searched for the links between these classes.
 
 So no bucket is capped, and every link is confirmed on the two whole texts.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from curbcast.llm.arrays import pack, unpack
+from curbcast.llm.arrays import pack
 from curbcast.llm.batches import map_slices, map_texts
 from curbcast.llm.components import component_roots
-from curbcast.llm.dart_minhash import signatures, weighted_jaccard, weighted_shingles
+from curbcast.llm.dart_minhash import Likeness, signatures, weighted_jaccard, weighted_shingles
 from curbcast.llm.frames import (
     ID_ONLY,
     ROW,
@@ -35,38 +32,12 @@ from curbcast.llm.frames import (
     whole_text,
     with_carried,
 )
+from curbcast.llm.mixed_buckets import pairs_across_classes
 
 _LEADERS_TRIED = 3
 _SIGNED_BYTES = 128 << 10
 
 
-@dataclass(frozen=True)
-class Likeness:
-    """When two texts are linked, and how such pairs are searched for.
-
-    With these bands, a pair exactly at the threshold is missed about once in 10,000 times, and one
-    at 0.85 less than once in a million.
-    """
-
-    shingle_words: int = 5
-    threshold: float = 0.8
-    bands: int = 32
-    band_size: int = 6
-    # A tile compares two blocks of about this many nodes.
-    block_nodes: int = 512
-
-    @property
-    def coordinates(self) -> int:
-        """The length of a signature."""
-        return self.bands * self.band_size
-
-    @property
-    def least_agreement(self) -> float:
-        """Four standard deviations fewer equal coordinates than a pair at the threshold has."""
-        expected = self.coordinates * self.threshold
-        return expected - 4 * math.sqrt(expected * (1 - self.threshold))
-
-
 def duplicate_classes(
     docs: DataFrame, likeness: Likeness = Likeness(), keep: Sequence[str] = ID_ONLY
 ) -> DataFrame:
@@ -103,7 +74,7 @@ def _classify(docs: DataFrame, likeness: Likeness, keep: Sequence[str]) -> DataF
     members = stored(_shared_buckets(nodes, likeness))
     suspects = stored(_with_texts(nodes.join(members.select("node").distinct(), "node"), rows))
     roots = stored(component_roots(_confirm(_leader_pairs(members), suspects, likeness)))
-    left_over = _pairs_across_classes(_with_root(members, roots), suspects, likeness)
+    left_over = pairs_across_classes(_with_root(members, roots), suspects, likeness)
     roots = component_roots(_confirm(left_over, suspects, likeness).union(roots))
 
     rooted = _with_root(nodes, roots)
@@ -161,54 +132,3 @@ def _confirm(pairs: DataFrame, suspects: DataFrame, likeness: Likeness) -> DataF
     texts = suspects.select("node", "text")
     both = pairs.join(texts.toDF("b", "other"), "b").join(texts.toDF("a", "text"), "a")
     return map_slices(both, check, "a long, b long")
-
-
-def _pairs_across_classes(members: DataFrame, suspects: DataFrame, likeness: Likeness) -> DataFrame:
-    """Nodes of different classes that share a bucket and much of their signatures.
-
-    A bucket's largest class fills the blocks from `minor` on and its other nodes those before. Only
-    tiles with one of the latter exist, so a huge class costs as many tiles as it has blocks.
-    """
-    sizes = members.groupBy("bucket", "root").count()
-    mixed = sizes.groupBy("bucket").agg(
-        F.max(F.struct("count", "root"))["root"].alias("largest"),
-        F.ceil(F.max("count") / likeness.block_nodes).alias("major"),
-        F.ceil((F.sum("count") - F.max("count")) / likeness.block_nodes).alias("minor"),
-    )
-    block = "if(root = largest, minor + pmod(hash(node), major), pmod(hash(node), minor))"
-    partner = "explode(sequence(0, if(root = largest, minor, minor + major) - 1))"
-    tiles = (
-        members.join(mixed.where("minor > 0"), "bucket")
-        .join(suspects.drop("text"), "node")
-        .withColumn("block", F.expr(block))
-        .withColumn("partner", F.expr(partner))
-        .groupBy("bucket", F.least("block", "partner"), F.greatest("block", "partner"))
-        .agg(F.sort_array(F.collect_list(F.struct("root", "node", "weight", "signature"))).alias("tile"))
-    )
-
-    def search(batches):
-        for batch in batches:
-            nodes = batch["tile"].flatten()
-            root, node, weight = (nodes.field(name).to_numpy() for name in ("root", "node", "weight"))
-            signature = unpack(nodes.field("signature"))[0].reshape(-1, likeness.coordinates)
-            ends = np.cumsum(batch["tile"].value_lengths().to_numpy())
-            for a, b in _plausible_pairs(ends, root, weight, signature, likeness):
-                yield pa.record_batch({"a": node[a], "b": node[b]})
-
-    return tiles.select("tile").mapInArrow(search, "a long, b long").distinct()
-
-
-def _plausible_pairs(
-    ends: np.ndarray, root: np.ndarray, weight: np.ndarray, signature: np.ndarray, likeness: Likeness
-):
-    """For tiles that lie end to end, the places of pairs worth a check, nearest in place first."""
-    tile_end = np.repeat(ends, np.diff(ends, prepend=0))
-    places, gap = np.arange(len(root)), 1
-    while len(places := places[places + gap < tile_end[places]]):
-        ratio = weight[places] / weight[places + gap]
-        comparable = np.minimum(ratio, 1 / ratio) >= likeness.threshold - 1e-12
-        a = places[comparable & (root[places] != root[places + gap])]
-        a = a[(signature[a] == signature[a + gap]).sum(axis=1) >= likeness.least_agreement]
-        if len(a):
-            yield a, a + gap
-        gap += 1

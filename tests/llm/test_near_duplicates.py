@@ -77,7 +77,9 @@ def test_signatures_agree_as_often_as_the_weighted_similarity(one, other):
     expected = similarity(weights(one), weights(other))
     left, right = (weighted_shingles(pa.array([text]), 5) for text in (one, other))
     assert weighted_jaccard(left, right)[0] == pytest.approx(expected)
-    assert (signatures(left, 4096) == signatures(right, 4096)).mean() == pytest.approx(expected, abs=0.03)
+    assert (
+        signatures(left, 4096) == signatures(right, 4096)
+    ).mean() == pytest.approx(expected, abs=0.03)
 
 
 def test_a_signature_does_not_depend_on_the_batch():
@@ -86,16 +88,21 @@ def test_a_signature_does_not_depend_on_the_batch():
 
 
 def test_classes_are_those_of_comparing_all_pairs(spark):
-    assert_classes_are_exact(duplicate_classes(documents(spark, ROWS), keep=["doc_id", "text"]).collect())
+    assert_classes_are_exact(
+        duplicate_classes(documents(spark, ROWS), keep=["doc_id", "text"]).collect()
+    )
 
 
-def test_small_tiles_alone_find_every_link(spark, monkeypatch):
+@pytest.mark.parametrize("crowd", [0, 1000], ids=["by rare shingles", "by bands"])
+def test_small_tiles_alone_find_every_link(spark, monkeypatch, crowd):
     monkeypatch.setattr(near_duplicates, "_LEADERS_TRIED", 0)
-    docs = documents(spark, ROWS)
-    assert_classes_are_exact(duplicate_classes(docs, Likeness(block_nodes=4), ["doc_id", "text"]).collect())
+    docs, likeness = documents(spark, ROWS), Likeness(crowd=crowd, block_nodes=4)
+    assert_classes_are_exact(duplicate_classes(docs, likeness, ["doc_id", "text"]).collect())
 
 
 def test_a_shuffled_path_is_one_component(spark):
     path = np.random.default_rng(0).permutation(24).tolist()
-    links = small_table(spark, [*zip(path, path[1:]), (70, 71), (71, 70), (80, 80)], "a long, b long")
+    links = small_table(
+        spark, [*zip(path, path[1:]), (70, 71), (71, 70), (80, 80)], "a long, b long"
+    )
     assert dict(component_roots(links).collect()) == dict.fromkeys(range(1, 24), 0) | {71: 70}
