@@ -18,7 +18,7 @@ def component_roots(links: DataFrame) -> DataFrame:
     ends = F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other")
     edges = stored(links.where("a != b").select(*ends))
     while True:
-        parents = edges.groupBy("node").agg(F.min("other").alias("root"))
+        parents = stored(edges.groupBy("node").agg(F.min("other").alias("root")))
         lifted = (
             edges.join(parents, "node")
             .join(parents.toDF("other", "above"), "other", "left")

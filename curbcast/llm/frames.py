@@ -12,6 +12,7 @@ from curbcast.session import configured, scratch_folder
 ID_ONLY = ("doc_id",)
 ROW = "row"
 
+_ANY_NUMBER = 2**24
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -59,6 +60,15 @@ def numbered(rows: DataFrame) -> DataFrame:
     return stored(rows.withColumn("row_id", F.monotonically_increasing_id()))
 
 
+def join_totals(rows: DataFrame, totals: DataFrame, key: str) -> DataFrame:
+    """Join aggregates by `key` back to rows, such that a hot key's rows are split over tasks.
+
+    Adaptive execution splits a skewed join only if it has just shuffled both sides. The coalesce
+    merges no partitions; it hides that the totals are already partitioned by the key.
+    """
+    return rows.join(totals.coalesce(_ANY_NUMBER).hint("shuffle_hash"), key)
+
+
 def hash_fraction(*keys: Column | str) -> Column:
     """A number in [0, 1) that looks random and depends on the keys alone."""
     return F.shiftrightunsigned(F.xxhash64(*keys), 11) / float(2**53)

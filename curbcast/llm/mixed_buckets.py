@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from curbcast.llm.arrays import unpack
 from curbcast.llm.batches import VECTOR_SCHEMA, map_slices, slices, sum_vectors, vector_chunks
 from curbcast.llm.dart_minhash import Likeness, weighted_shingles
-from curbcast.llm.frames import stored
+from curbcast.llm.frames import join_totals, stored
 from curbcast.llm.words import SHINGLE_BITS
 
 # Rarity is read from so many hashed counters. Their errors cost time, but never a pair.
@@ -36,7 +36,7 @@ def pairs_across_classes(members: DataFrame, nodes: DataFrame, likeness: Likenes
     mixed = stored(_in_mixed_buckets(members))
     is_crowded = F.col("others") > likeness.crowd
     crowd = stored(mixed.where(is_crowded).select("node", "root").distinct().join(nodes, "node"))
-    finer = _in_mixed_buckets(_rare_shingle_buckets(crowd, likeness))
+    finer = _in_mixed_buckets(stored(_rare_shingle_buckets(crowd, likeness)))
     return _search_tiles(mixed.where(~is_crowded).unionByName(finer), nodes, likeness)
 
 
@@ -48,7 +48,8 @@ def _in_mixed_buckets(members: DataFrame) -> DataFrame:
         F.max("count").alias("in_largest"),
         (F.sum("count") - F.max("count")).alias("others"),
     )
-    return members.select("bucket", "node", "root").join(buckets.where("others > 0"), "bucket")
+    mixed = buckets.where("others > 0")
+    return join_totals(members.select("bucket", "node", "root"), mixed, "bucket")
 
 
 def _rare_shingle_buckets(crowd: DataFrame, likeness: Likeness) -> DataFrame:
@@ -79,7 +80,7 @@ def _rare_shingle_buckets(crowd: DataFrame, likeness: Likeness) -> DataFrame:
     members = stored(map_slices(crowd.drop("signature"), rarest, schema))
     lightest = members.groupBy("bucket").agg(F.min("weight").alias("lightest"))
     least_overlap = threshold / (1 + threshold) * (F.col("weight") + F.col("lightest"))
-    return members.join(lightest, "bucket").where(F.col("rest") >= least_overlap)
+    return join_totals(members, lightest, "bucket").where(F.col("rest") >= least_overlap)
 
 
 def _search_tiles(members: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFrame:

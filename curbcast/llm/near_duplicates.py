@@ -26,6 +26,7 @@ from curbcast.llm.frames import (
     ROW,
     carried,
     fingerprint,
+    join_totals,
     numbered,
     only_carried,
     stored,
@@ -73,7 +74,7 @@ def _classify(docs: DataFrame, likeness: Likeness, keep: Sequence[str]) -> DataF
 
     members = stored(_shared_buckets(nodes, likeness))
     suspects = stored(_with_texts(nodes.join(members.select("node").distinct(), "node"), rows))
-    roots = stored(component_roots(_confirm(_leader_pairs(members), suspects, likeness)))
+    roots = component_roots(_confirm(_leader_pairs(members), suspects, likeness))
     left_over = pairs_across_classes(_with_root(members, roots), suspects, likeness)
     roots = component_roots(_confirm(left_over, suspects, likeness).union(roots))
 
@@ -81,7 +82,7 @@ def _classify(docs: DataFrame, likeness: Likeness, keep: Sequence[str]) -> DataF
     classes = rooted.groupBy("root").agg(
         F.min("first").alias("keeper"), F.sum("copies").alias("class_size")
     )
-    by_text = rooted.join(classes, "root").select("key", "keeper", "class_size")
+    by_text = join_totals(rooted, classes, "root").select("key", "keeper", "class_size")
     return signed.join(by_text, "key").select(
         ROW,
         F.col("keeper.doc_id").alias("class_id"),
@@ -102,7 +103,7 @@ def _shared_buckets(nodes: DataFrame, likeness: Likeness) -> DataFrame:
     ]
     members = nodes.where("weight > 0").select(F.explode(F.array(*bands)).alias("bucket"), "node")
     leaders = members.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("n"))
-    return members.join(leaders.where("n > 1").drop("n").hint("shuffle_hash"), "bucket")
+    return join_totals(members, leaders.where("n > 1").drop("n"), "bucket")
 
 
 def _with_texts(nodes: DataFrame, rows: DataFrame) -> DataFrame:

@@ -29,7 +29,16 @@ from pyspark.sql import functions as F
 from curbcast.llm.arrays import bounds_of, owners_of, ranges, runs, sums
 from curbcast.llm.batches import arrow_schema, extended, map_slices, to_batch
 from curbcast.llm.fm_index import FMIndex
-from curbcast.llm.frames import ID_ONLY, ROW, carried, fingerprint, stored, whole_text, with_carried
+from curbcast.llm.frames import (
+    ID_ONLY,
+    ROW,
+    carried,
+    fingerprint,
+    join_totals,
+    stored,
+    whole_text,
+    with_carried,
+)
 from curbcast.llm.words import Words, window_hashes
 
 _SEGMENTED_BYTES = 512 << 10
@@ -130,11 +139,9 @@ def _repeated_anchors(tagged: DataFrame, repeats: Repeats) -> DataFrame:
     totals = anchors.groupBy("anchor").agg(
         F.sum("n").alias("total"), (F.count("*") > repeats.hot_anchor).alias("is_hot")
     )
-    repeated = totals.where("total > 1").drop("total").hint("shuffle_hash")
     hot = F.when(F.col("is_hot"), F.col("anchor"))
     return stored(
-        anchors.drop("n")
-        .join(repeated, "anchor")
+        join_totals(anchors, totals.where("total > 1"), "anchor")
         .groupBy("tag")
         .agg(F.collect_set("anchor").alias("anchors"), F.collect_set(hot).alias("hot"))
     )

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from curbcast.llm import json_values
 from curbcast.llm.batches import extended, map_slices
-from curbcast.llm.frames import fingerprint, stored, whole_text
+from curbcast.llm.frames import fingerprint, join_totals, stored, whole_text
 from curbcast.llm.json_values import canonical, encodable
 
 Schemas = Mapping[str, Mapping[str, Any]]
@@ -176,7 +176,7 @@ def _links(calls: DataFrame, results: DataFrame) -> DataFrame:
     called = calls.groupBy("link").agg(F.min("place").alias("called"))
     too_early = F.struct("place.turn") < F.struct("called.turn")
     answers = (
-        results.join(called.hint("shuffle_hash"), "link")
+        join_totals(results, called, "link")
         .where(~too_early)
         .groupBy("link")
         .agg(F.min("place").alias("answered"), F.min_by("result", "place").alias("result"))
