@@ -5,6 +5,6 @@ Documents have the columns `doc_id`, `text`, `lang` and `source`. Unless an oper
 - It returns one row per input row: the input columns named in `keep`, then its results. A result
   takes the place of a kept column of the same name; other input columns are never looked at.
 - Its filtering form (`drop_*`) returns the surviving rows with all their columns unchanged.
-- A null text is an empty text. Texts of any length are processed whole.
+- Texts of any length are processed whole. A null text is empty, and broken UTF-8 reads as U+FFFD.
 - Null and repeated ids are carried along like any other, and an empty table gives an empty one.
 """

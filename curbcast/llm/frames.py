@@ -17,8 +17,8 @@ _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled":
 
 
 def whole_text() -> Column:
-    """The column `text`, empty where it is null."""
-    return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
+    """The column `text`, empty where it is null, and with U+FFFD for bytes that aren't UTF-8."""
+    return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit("")).alias("text")
 
 
 def fingerprint(text: Column | str) -> Column:
