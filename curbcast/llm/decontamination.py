@@ -15,6 +15,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +32,7 @@ from curbcast.llm.frames import (
     with_carried,
 )
 from curbcast.llm.latent_index import (
-    PASSAGE_WORDS,
+    STRIDE,
     LatentIndex,
     Passages,
     inverse_frequencies,
@@ -160,10 +161,16 @@ class _Matcher:
         return found.withColumn("matches", F.sort_array("matches"))
 
     def _matches(self, texts: pa.Array) -> list[list[tuple]]:
-        passages, best = Passages(texts), {}
+        passages, checked, best = Passages(texts), {}, {}
         for passage, query, cosine in self._index.search(passages, self._evidence.least_cosine):
             text, item = passages.owner[passage], self._items.owner[query]
-            if leak := self._check(item, passages, passage):
+            # Passages within half an item of each other share one check.
+            step = max(len(self._items.words_of(item)) // 2, STRIDE)
+            first = passages.first_word[passage] // step * step
+            if (text, item, first) not in checked:
+                words = passages.words_of(text)
+                checked[text, item, first] = self._check(item, words, first, first + step + STRIDE)
+            if leak := checked[text, item, first]:
                 overlap, has_answer = leak
                 best[text, item] = max(best.get((text, item), ()), (overlap, cosine, has_answer))
         matches = [[] for _ in range(len(texts))]
@@ -171,15 +178,14 @@ class _Matcher:
             matches[text].append((self._ids[item], *figures))
         return matches
 
-    def _check(self, item: int, passages: Passages, passage: int) -> tuple[float, bool] | None:
-        """The overlap and the presence of the answer near a passage, if they show a leak."""
+    def _check(self, item: int, text: np.ndarray, first: int, end: int) -> tuple | None:
+        """The overlap and the presence of the answer around some words, if they show a leak."""
         evidence, words = self._evidence, self._items.words_of(item).tolist()
         if len(words) < evidence.min_item_words:
             return None
         answer = self._answers.words_of(item).tolist() or words[-evidence.closing_words :]
-        first, reach = passages.first_word[passage], len(words) + len(answer)
-        text = passages.words_of(passages.owner[passage])
-        near = text[max(first - reach, 0) : first + PASSAGE_WORDS + reach].tolist()
+        reach = len(words) + len(answer)
+        near = text[max(first - reach, 0) : end + reach].tolist()
         common = common_subsequence_length(words, near)
         overlap = common / len(words)
         if overlap < evidence.paraphrase_overlap and common < evidence.quoted_words:
