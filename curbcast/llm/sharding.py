@@ -3,13 +3,15 @@
 Documents are laid end to end in the order of their texts' fingerprints, which shuffles the corpus
 and puts equal texts side by side. Each group of equal texts is atomic. A capacity is feasible if
 filling shards greedily up to it uses up all groups; bisection finds the smallest such capacity.
+A greedy pass takes one small lookup per shard in the stored running totals.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbcast.llm.frames import (
@@ -22,12 +24,18 @@ from curbcast.llm.frames import (
     with_carried,
 )
 from curbcast.operators.ranking import with_running_totals
-from curbcast.session import materialize
 
-# One query checks every capacity that the next twelve halvings of the search could ask about.
-_CAPACITIES_PER_QUERY = 2**12
+# One greedy pass checks every capacity that the next twelve halvings of the search could ask about.
+_CAPACITIES_PER_PASS = 2**12
 _MAX_CELLS_PER_GROUP = 2**16
-_JOINS_PER_PLAN = 4
+_WIDENING = 16
+
+
+class _Cut(NamedTuple):
+    """Where a shard begins: at which byte, and at which row counted from 1."""
+
+    byte: int
+    rank: int
 
 
 def assign_shards(docs: DataFrame, shards: int = 16, keep: Sequence[str] = ID_ONLY) -> DataFrame:
@@ -53,14 +61,14 @@ def assign_shards(docs: DataFrame, shards: int = 16, keep: Sequence[str] = ID_ON
         F.max("end").alias("end"),
         F.min("rank").alias("first_rank"),
     )
-    best = _smallest_feasible(stored(groups.drop("group")), shards)
+    capacity, cuts = _smallest_feasible(stored(groups.drop("group")), shards)
 
-    first_ranks = F.lit([rank for rank in best.first_ranks if rank is not None])
+    first_ranks = F.lit([cut.rank for cut in cuts])
     shard = F.size(F.filter(first_ranks, lambda first: first <= F.col("rank"))) - 1
     placed = laid_out.withColumn("shard", shard).withColumns(
         {
             "slot": F.col("rank") - first_ranks[F.col("shard")],
-            "capacity": F.lit(best.capacity).cast("long"),
+            "capacity": F.lit(capacity).cast("long"),
         }
     )
     return with_carried(placed, "size", "shard", "slot", "capacity")
@@ -72,49 +80,64 @@ def write_shards(docs: DataFrame, folder: str, shards: int = 16) -> None:
     placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
 
 
-def _smallest_feasible(groups: DataFrame, shards: int) -> Row:
-    """The smallest feasible capacity, and the rank of the first row of each shard under it."""
+def _smallest_feasible(groups: DataFrame, shards: int) -> tuple[int, list[_Cut]]:
+    """The smallest feasible capacity, and the cuts under it.
+
+    The search starts just above the even share, where the answer usually lies and lookups touch
+    few groups. It widens until it has a feasible capacity, and then narrows down.
+    """
     size = F.col("end") - F.col("start")
     count, total, largest = groups.agg(F.count("*"), F.max("end"), F.max(size)).first()
     if not count:
-        return Row(capacity=0, first_ranks=[1])
-    even = -(-total // shards)
+        return 0, [_Cut(0, 1)]
     cell = max(total // count, largest // _MAX_CELLS_PER_GROUP)
-    low, high = max(even, largest), even + largest
+    low = max(-(-total // shards), largest)
+    high = low + _WIDENING * cell
     while True:
-        step = (high - low) // _CAPACITIES_PER_QUERY + 1
-        capacities = range(high, low - 1, -step)
-        best = _fill_greedily(groups, capacities, shards, total, cell).orderBy("capacity").first()
-        low, high = max(low, best.capacity - step + 1), best.capacity
-        if low == high:
-            return best
+        step = (high - low) // _CAPACITIES_PER_PASS + 1
+        feasible = _fill_greedily(groups, range(high, low - 1, -step), shards, total, cell)
+        if not feasible:
+            low, high = high + 1, high + _WIDENING * (high - low)
+        elif step > 1:
+            low, high = max(low, min(feasible) - step + 1), min(feasible)
+        else:
+            return min(feasible.items())
 
 
 def _fill_greedily(
     groups: DataFrame, capacities: range, shards: int, total: int, cell: int
-) -> DataFrame:
-    """Those of the descending `capacities` that are feasible, each with its cuts.
+) -> dict[int, list[_Cut]]:
+    """The cuts under each of the capacities that is feasible.
 
-    A shard that starts at byte `cut` ends before the group that holds byte `cut + capacity`. That
-    group is found by an equi-join on cells of `cell` bytes. Only groups from which the remaining
-    shards could still reach the end take part, so hopeless capacities drop out on the way.
+    A shard ends before the group that holds the first byte beyond its capacity. A capacity drops
+    out as soon as the remaining shards could not hold the remaining bytes.
+    """
+    walks = {capacity: [_Cut(0, 1)] for capacity in capacities}
+    for remaining in range(shards - 1, 0, -1):
+        beyond = {capacity: cuts[-1].byte + capacity for capacity, cuts in walks.items()}
+        beyond = {capacity: byte for capacity, byte in beyond.items() if byte < total}
+        if not beyond:
+            break
+        starts = _starts_of_groups(groups, set(beyond.values()), cell)
+        for capacity, byte in beyond.items():
+            walks[capacity].append(starts[byte])
+            if starts[byte].byte + remaining * capacity < total:
+                del walks[capacity]
+    return walks
+
+
+def _starts_of_groups(groups: DataFrame, places: Collection[int], cell: int) -> dict[int, _Cut]:
+    """The start of the group that holds each of at most _CAPACITIES_PER_PASS bytes.
+
+    The range filter reaches the scan, and cells of `cell` bytes make the lookup an equi-join.
     """
-    spark, high = groups.sparkSession, capacities.start
-    past_the_end = spark.range(1, numPartitions=1).select(F.lit(total), F.lit(total + 1), F.lit(None))
-    cells = F.explode(F.expr(f"sequence(start div {cell}, (end - 1) div {cell})"))
-    groups = groups.union(past_the_end).withColumn("cell", cells)
-    limit = f"least(cut + capacity, {total})"
-    holds_limit = F.expr(f"cell = {limit} div {cell} AND start <= {limit} AND {limit} < end")
-
-    walks = spark.range(high, capacities.stop, capacities.step, 1).selectExpr(
-        "id AS capacity", "0L AS cut", "array(1L) AS first_ranks"
+    listed = F.split(F.lit(",".join(map(str, places))), ",").cast("array<long>")
+    wanted = groups.sparkSession.range(1, numPartitions=1).select(F.explode(listed).alias("byte"))
+    holds_byte = F.expr(f"cell = byte div {cell} AND start <= byte AND byte < end")
+    found = (
+        groups.where(f"end > {min(places)} AND start <= {max(places)}")
+        .selectExpr("*", f"explode(sequence(start div {cell}, (end - 1) div {cell})) AS cell")
+        .join(F.broadcast(wanted), holds_byte)
+        .select("byte", "start", "first_rank")
     )
-    for filled in range(1, shards):
-        in_reach = F.col("start").between(total - (shards - filled) * high, filled * high)
-        walks = groups.where(in_reach).join(F.broadcast(walks), holds_limit)
-        walks = walks.selectExpr(
-            "capacity", "start AS cut", "array_append(first_ranks, first_rank) AS first_ranks"
-        )
-        if filled % _JOINS_PER_PLAN == 0:
-            walks = materialize(walks)
-    return walks.where(F.col("cut") + F.col("capacity") >= total)
+    return {byte: _Cut(start, rank) for byte, start, rank in found.collect()}
