@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from curbcast.llm.arrays import bounds_of, ranges, runs
+from curbcast.llm.arrays import ranges, runs
 
 # The symbol that ends every sequence, and the input from which the next one starts afresh.
 END = 0
