@@ -17,8 +17,8 @@ from curbcast.llm.words import is_ascii_letter, is_visible
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
-_REMEMBERED_WORDS = 400_000
-_WORDS_PER_CALL = 64
+_REMEMBERED_WORDS = 1_000_000
+_WORDS_PER_STRING = 64
 # First bytes of the UTF-8 forms of white space beyond ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
@@ -47,7 +47,7 @@ class Encoder:
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self.id_type = np.dtype("<u2" if len(self._token_bytes) <= 2**16 else "<u4")
         self._tokenizer = None
-        self._known: dict[bytes, bytes] = {}
+        self._words = self._word_ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text, as the bytes of an array of `id_type`."""
@@ -70,24 +70,25 @@ class Encoder:
         return encoded
 
     def _look_up(self, distinct: pa.Array) -> pa.Array:
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        words = distinct.to_numpy(zero_copy_only=False).tolist()
-        new = [word for word in words if word not in self._known]
-        # Words that start with a space and a letter keep their ids when they are strung together,
-        # which saves calls. The sizes of the tokens tell where each word's ids end.
-        spaced = [word for word in new if word[:1] == b" " and word[1:2].isalpha()]
-        strung = range(0, len(spaced), _WORDS_PER_CALL)
-        self._learn(spaced, [b"".join(spaced[at : at + _WORDS_PER_CALL]) for at in strung])
-        others = [word for word in new if word not in self._known]
-        self._learn(others, others)
-        return pa.array([self._known[word] for word in words], pa.large_binary())
-
-    def _learn(self, words: list[bytes], strings: list[bytes]) -> None:
-        ids = self._ids([string.decode() for string in strings])
-        word_ends = bounds_of(np.fromiter(map(len, words), np.int64))
-        bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), word_ends)
-        self._known.update(zip(words, pack(ids, bounds).to_numpy(zero_copy_only=False)))
+        """The ids of distinct words. Those not met before are encoded, and remembered."""
+        known = len(self._words) if len(self._words) <= _REMEMBERED_WORDS else 0
+        merged = pa.concat_arrays([self._words[:known], distinct]).dictionary_encode()
+        self._words = merged.dictionary
+        new_ids = self._encode_words(self._words[known:])
+        self._word_ids = pa.concat_arrays([self._word_ids[:known], new_ids])
+        return self._word_ids.take(merged.indices[known:])
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """A word that starts with a space and a letter may be strung to the one before it.
+
+        That saves calls and changes no id. The sizes of the tokens tell where each word's ids end.
+        """
+        content, bounds = unpack(words)
+        opens_string = np.arange(len(bounds)) % _WORDS_PER_STRING == 0
+        opens_string[:-1] |= ~np.asarray(pc.match_substring_regex(words, "^ [A-Za-z]"))
+        opens_string[-1] = True
+        ids = self._ids(pack(content, bounds[opens_string]).view(pa.large_string()).to_pylist())
+        return pack(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds))
 
     def _ids(self, strings: list[str]) -> np.ndarray:
         if self._tokenizer is None:
