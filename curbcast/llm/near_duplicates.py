@@ -96,14 +96,13 @@ def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def _shared_buckets(nodes: DataFrame, likeness: Likeness) -> DataFrame:
-    """The `bucket`, `node` and `leader` of all members of buckets with two nodes or more."""
+    """Each `node` of each `bucket` that has two or more, and their `count`."""
     bands = [
         F.xxhash64(F.lit(start), F.substring("signature", start + 1, likeness.band_size))
         for start in range(0, likeness.coordinates, likeness.band_size)
     ]
     members = nodes.where("weight > 0").select(F.explode(F.array(*bands)).alias("bucket"), "node")
-    leaders = members.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("n"))
-    return join_totals(members, leaders.where("n > 1").drop("n"), "bucket")
+    return join_totals(members, members.groupBy("bucket").count().where("count > 1"), "bucket")
 
 
 def _with_texts(nodes: DataFrame, rows: DataFrame) -> DataFrame:
@@ -115,8 +114,16 @@ def _with_texts(nodes: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def _leader_pairs(members: DataFrame) -> DataFrame:
-    """Each node with the leaders whom it meets in the most buckets."""
-    meetings = members.where("node != leader").groupBy("node", "leader").count()
+    """Each node with the leaders whom it meets in the most buckets.
+
+    A bucket's leader is its member with the most company in all buckets. Among edited copies that
+    is the least edited one, to which the most others are linked.
+    """
+    company = F.sum("count").over(Window.partitionBy("node"))
+    leader = F.max(F.struct("company", "node"))["node"].alias("leader")
+    leaders = members.withColumn("company", company).groupBy("bucket").agg(leader)
+    led = join_totals(members, leaders, "bucket").where("node != leader")
+    meetings = led.groupBy("node", "leader").count()
     rank = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "leader"))
     best = meetings.withColumn("rank", rank).where(F.col("rank") <= _LEADERS_TRIED)
     return best.selectExpr("node AS a", "leader AS b")

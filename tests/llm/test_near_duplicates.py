@@ -100,6 +100,21 @@ def test_small_tiles_alone_find_every_link(spark, monkeypatch, crowd):
     assert_classes_are_exact(duplicate_classes(docs, likeness, ["doc_id", "text"]).collect())
 
 
+def test_a_cloud_of_copies_costs_a_few_checks_each_wherever_its_original_lies(spark, monkeypatch):
+    confirm, checked = near_duplicates._confirm, []
+
+    def counted(pairs, *rest):
+        checked.append(pairs.count())
+        return confirm(pairs, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_confirm", counted)
+    random = np.random.default_rng(1)
+    copies = [edited(BASE, random.choice(200, 4 if n % 3 else 9), n) for n in range(600)]
+    found = duplicate_classes(documents(spark, rows_for([*copies, BASE])))
+    assert found.where("doc_id = 600").first().class_size > 400
+    assert sum(checked) < 5 * len(copies)
+
+
 def test_a_shuffled_path_is_one_component(spark):
     path = np.random.default_rng(0).permutation(24).tolist()
     links = small_table(
