@@ -15,7 +15,7 @@ from curbcast.llm.quality_classifier import fit_quality_model, score_quality
 from curbcast.llm.quality_rules import drop_low_quality
 from curbcast.llm.repeated_passages import remove_repeated_passages
 from curbcast.llm.sharding import write_shards
-from curbcast.llm.tool_calls import link_tool_calls, transcripts
+from curbcast.llm.tool_calls import transcripts
 from curbcast.session import build_session
 from curbcast.sources import files
 
@@ -54,7 +54,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         write_shards(rows, args.output, args.shards)
     elif args.operator == "chats":
         tools = json.loads(files.read_text(spark, args.tools)) if args.tools else {}
-        transcripts(link_tool_calls(rows, tools)).write.parquet(args.output)
+        transcripts(rows, tools).write.parquet(args.output)
     else:
         second = [spark.read.parquet(getattr(args, option))] if option else []
         operator(rows, *second).write.parquet(args.output)

@@ -24,9 +24,14 @@ _CHUNK = 32
 def slices(
     batches: Iterable[pa.RecordBatch], sized_by: str = "text", size: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that a slice has at most `size` bytes of a column, plus one whole value."""
+    """Cut batches so that a slice has at most `size` bytes of a column, plus one whole value.
+
+    A column of integers is taken to state the sizes of the rows.
+    """
     for batch in batches:
-        filled = np.cumsum(pc.binary_length(batch[sized_by]).to_numpy(), dtype=np.int64)
+        column = batch[sized_by]
+        sizes = column if pa.types.is_integer(column.type) else pc.binary_length(column)
+        filled = np.cumsum(sizes.to_numpy(), dtype=np.int64)
         for start, length in zip(*runs(filled // size, np.arange(len(filled)) // SLICE_ROWS)):
             yield batch.slice(start, length)
 

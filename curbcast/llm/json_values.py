@@ -6,10 +6,11 @@ import json
 import math
 import operator
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from typing import Any
 
 _MAX_DEPTH = 64
+_ENCODER = json.JSONEncoder(sort_keys=True, separators=(",", ":"), ensure_ascii=False)
 _TYPES = {
     "null": (type(None),),
     "boolean": (bool,),
@@ -62,8 +63,17 @@ def children(value: Any) -> list:
 
 def canonical(value: Any) -> str:
     """JSON with sorted keys and no optional spaces or escapes, so equal values give equal text."""
-    text = json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
-    return encodable(text)
+    return encodable(_ENCODER.encode(value))
+
+
+def joined_array(items: Iterable[str]) -> str:
+    """The canonical array of values that are canonical JSON already."""
+    return "[" + ",".join(items) + "]"
+
+
+def joined_object(members: Mapping[str, str]) -> str:
+    """The canonical object of such values, under keys that need no escapes."""
+    return "{" + ",".join(f'"{key}":{members[key]}' for key in sorted(members)) + "}"
 
 
 def encodable(text: str) -> str:

@@ -16,7 +16,7 @@ from curbcast.llm.quality_rules import judge_quality
 from curbcast.llm.repeated_passages import remove_repeated_passages
 from curbcast.llm.sharding import assign_shards
 from curbcast.llm.tables import read_corpus_table
-from curbcast.llm.tool_calls import link_tool_calls, transcripts
+from curbcast.llm.tool_calls import transcripts
 
 
 def _in_fold(fold: int, folds: int) -> Column:
@@ -106,7 +106,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chat_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversation as canonical JSON. No tools are declared, so any call is flagged."""
-    return transcripts(link_tool_calls(read_corpus_table(spark, data_dir, "conversations"), {}))
+    return transcripts(read_corpus_table(spark, data_dir, "conversations"), {})
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,40 +1,48 @@
 """Turn chat logs with tool use into canonical JSON, with every result next to its call.
 
-Turns have `conv_id`, `turn`, `role` and `text`. Tool traffic is embedded in the text:
-
-    assistant:  <tool_call>{"id": "a", "name": "search", "arguments": {"query": "x"}}</tool_call>
-    tool:       <tool_result>{"id": "a", "content": ...}</tool_result>
-
-An argument `{"$ref": "a"}` uses the result of call a. Results may come late and in any order, and
-are hash-joined to their calls by conversation and id. The calls of one turn are sorted
-topologically, and references to other turns are checked by a join to point backwards. So the order
-of turns is a topological order of all calls, and no step needs a whole conversation in one task.
+Turns have `conv_id`, `turn`, `role` and `text`, in which `tool_blocks` finds calls and results.
+Results may come late and in any order, and are hash-joined to their calls by conversation and id.
+The calls of one turn are sorted topologically, and references to other turns must point backwards,
+so the order of turns is a topological order of all calls.
+
+One shuffle brings the turns of a conversation together, and serves the join, the ordering and the
+transcript alike. A conversation too large for one row is first cut into parts; the links between
+its parts come from a join on the cluster, so no task ever needs all of it.
 """
 
 from __future__ import annotations
 
-import heapq
-from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
-from typing import Any
+from collections.abc import Mapping
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbcast.llm import json_values
 from curbcast.llm.batches import extended, map_slices
 from curbcast.llm.frames import fingerprint, join_totals, stored, whole_text
-from curbcast.llm.json_values import canonical, encodable
+from curbcast.llm.json_values import canonical, joined_array, joined_object
+from curbcast.llm.tool_blocks import Schemas, Turn, parse_turn
+from curbcast.operators.ranking import with_running_totals
+
+PART_BYTES = 4 << 20
+# A turn counts as so many bytes beyond its text, which also bounds a part of empty turns.
+TURN_BYTES = 1 << 10
+
+_MENTIONS = "mentions array<struct<kind: string, nth: int, id: string, result: string>>"
+_LINKED = """linked array<struct<message: string, n_calls: long, n_linked: long,
+    problems: array<string>>>"""
 
-Schemas = Mapping[str, Mapping[str, Any]]
 
-_PARSED = """content string, malformed int, results array<struct<id: string, result: string>>,
-    calls array<struct<id: string, name: string, arguments: string, needs: array<string>,
-        problems: array<string>>>"""
+class _Link(NamedTuple):
+    """Where an id is first called and answered, as a turn's rank and a place in that turn."""
 
+    called: tuple[int, int]
+    answered: tuple[int, ...] = ()
+    result: str | None = None
 
-def link_tool_calls(turns: DataFrame, tools: Schemas) -> DataFrame:
+
+def link_tool_calls(turns: DataFrame, tools: Schemas, part_bytes: int = PART_BYTES) -> DataFrame:
     """One row per distinct turn, with its canonical `message`, `n_calls`, `n_linked`, `problems`.
 
     `tools` has the JSON Schema of each tool's arguments. A message is an object with `content`,
@@ -49,217 +57,178 @@ def link_tool_calls(turns: DataFrame, tools: Schemas) -> DataFrame:
 
     Rows equal in all four columns count once, and a null text is empty. A null role stays null, a
     null conv_id is a conversation like any other, and a null turn comes first. Rows with one turn
-    number are ordered by `key`, a hash of the row.
+    number are ordered by role and then by `key`, a hash of the text. `part_bytes` bounds the work
+    that is done at once, and changes no row.
     """
-    rows = turns.select("conv_id", "turn", F.col("role").cast("string"), whole_text()).distinct()
-    rows = rows.withColumn("key", fingerprint(F.to_json(F.struct(*rows.columns))))
-
-    def parse(part: pa.RecordBatch) -> list:
-        pairs = zip(part["role"].to_pylist(), part["text"].to_pylist())
-        parsed = zip(*(_parse_turn(role, text, tools) for role, text in pairs))
-        return [*part.drop_columns("text").columns, *parsed]
+    rows = _linked_parts(turns, tools, part_bytes)
+    rows = rows.select("conversation.conv_id", F.inline(F.arrays_zip("heads", "linked")))
+    return rows.select("conv_id", "heads.*", "linked.*")
 
-    parsed = stored(map_slices(rows, parse, extended(rows.drop("text"), _PARSED)))
-    calls, results = _entries(parsed, "calls"), _entries(parsed, "results")
-    links = stored(_links(calls, results))
-    linked = parsed.join(_calls_by_turn(calls, links), "key", "left")
-    return _messages(linked.join(_unlinked_by_turn(results, links), "key", "left"))
 
-
-def transcripts(messages: DataFrame, part_turns: int = 1024) -> DataFrame:
+def transcripts(turns: DataFrame, tools: Schemas, part_bytes: int = PART_BYTES) -> DataFrame:
     """The messages of `link_tool_calls` as one canonical JSON `transcript` per conversation.
 
-    So that no row grows without bound, a conversation goes on in another `part` after every
-    `part_turns` turn numbers. Null turns are in part 0.
+    So that no row grows without bound, `part` n has the turns that begin within the n-th stretch of
+    `part_bytes`, counted from 0. A turn is never cut, so a huge one makes the numbers skip.
     """
-    part = F.coalesce(F.floor(F.col("turn") / part_turns), F.lit(0)).alias("part")
-    in_order = F.sort_array(F.collect_list(F.struct("turn", "key", "message")))["message"]
-    return messages.groupBy("conv_id", part).agg(
-        F.count("message").alias("n_messages"),
-        F.sum("n_calls").alias("n_calls"),
-        F.sum("n_linked").alias("n_linked"),
-        F.sum(F.size("problems")).alias("n_problems"),
-        _json_object(messages=_json_array(in_order)).alias("transcript"),
-    )
-
-
-def dependency_order(ids: Sequence[str], needs: Sequence[Sequence[str]]) -> list[int]:
-    """The places of calls such that each follows those it needs, and otherwise as written.
-
-    Ids that aren't among the calls are no obstacle. Calls on or behind a cycle are left out.
-    """
-    first = {name: place for place, name in reversed(list(enumerate(ids)))}
-    waiting = [{first[name] for name in names if name in first} for names in needs]
-    followers = defaultdict(list)
-    for place, earlier in enumerate(waiting):
-        for other in earlier:
-            followers[other].append(place)
-    ready, order = [place for place, earlier in enumerate(waiting) if not earlier], []
-    while ready:
-        order.append(heapq.heappop(ready))
-        for place in followers[order[-1]]:
-            waiting[place].remove(order[-1])
-            if not waiting[place]:
-                heapq.heappush(ready, place)
-    return order
-
-
-def _take_blocks(text: str, tag: str) -> tuple[str, list[dict], int]:
-    """The text without its well-formed blocks, their objects, and how many others there are."""
-    first, *opened = text.split(f"<{tag}>")
-    rest, blocks = [first], []
-    for piece in opened:
-        body, closed, after = piece.rpartition(f"</{tag}>")
-        try:
-            block = json_values.parse(body)
-        except ValueError:
-            block = None
-        if closed and isinstance(block, dict) and isinstance(block.get("id"), str):
-            blocks.append(block)
-            rest.append(after)
-        else:
-            rest.append(f"<{tag}>{piece}")
-    return "".join(rest).strip() if blocks else text, blocks, len(opened) - len(blocks)
-
-
-def _references(value: Any) -> Iterator[str]:
-    if json_values.is_reference(value):
-        yield encodable(value["$ref"])
-    for child in json_values.children(value):
-        yield from _references(child)
-
-
-def _check_call(block: dict, tools: Schemas) -> dict:
-    name, arguments = block.get("name"), block.get("arguments", {})
-    problems = ["unknown_tool"]
-    if isinstance(name, str) and name in tools:
-        found = json_values.violations(arguments, tools[name])
-        problems = [encodable(f"invalid:{violation}") for violation in found]
-    return {
-        "id": encodable(block["id"]),
-        "name": canonical(name),
-        "arguments": canonical(arguments),
-        "needs": sorted(set(_references(arguments))),
-        "problems": problems,
-    }
-
 
-def _parse_turn(role: str | None, text: str, tools: Schemas) -> tuple:
-    """The columns of _PARSED. Only assistants call and only tools answer; others just quote."""
-    malformed, results, calls = 0, [], []
-    if role == "tool":
-        text, blocks, malformed = _take_blocks(text, "tool_result")
-        results = [(encodable(block["id"]), canonical(block.get("content"))) for block in blocks]
-    elif role == "assistant":
-        text, blocks, malformed = _take_blocks(text, "tool_call")
-        calls = [_check_call(block, tools) for block in blocks]
-        order = dependency_order([call["id"] for call in calls], [call["needs"] for call in calls])
-        stuck = sorted(set(range(len(calls))) - set(order))
-        for place in stuck:
-            calls[place]["problems"].append("cycle")
-        calls = [calls[place] for place in order + stuck]
-    return canonical(text), malformed, results, calls
-
-
-def _entries(parsed: DataFrame, column: str) -> DataFrame:
-    """A row per call or result, with the `link` that it is joined on and its `place` in time."""
-    entries = parsed.select("conv_id", "turn", "key", F.posexplode(column).alias("nth", "entry"))
-    return entries.select(
-        F.struct("conv_id", "entry.id").alias("link"),
-        F.struct("turn", "key", "nth").alias("place"),
-        "entry.*",
+    def total(counts: Column | str) -> Column:
+        return F.aggregate(counts, F.lit(0).cast("long"), lambda so_far, count: so_far + count)
+
+    messages = F.array_compact("linked.message")
+    transcript = F.concat(F.lit('{"messages":['), F.array_join(messages, ","), F.lit("]}"))
+    return _linked_parts(turns, tools, part_bytes).select(
+        "conversation.conv_id",
+        "part",
+        F.size(messages).cast("long").alias("n_messages"),
+        total("linked.n_calls").alias("n_calls"),
+        total("linked.n_linked").alias("n_linked"),
+        F.size(F.flatten("linked.problems")).cast("long").alias("n_problems"),
+        transcript.alias("transcript"),
     )
 
 
-def _links(calls: DataFrame, results: DataFrame) -> DataFrame:
-    """For each id, where it is first `called`, and where and with what that call is `answered`."""
-    called = calls.groupBy("link").agg(F.min("place").alias("called"))
-    too_early = F.struct("place.turn") < F.struct("called.turn")
-    answers = (
-        join_totals(results, called, "link")
-        .where(~too_early)
-        .groupBy("link")
-        .agg(F.min("place").alias("answered"), F.min_by("result", "place").alias("result"))
+def _linked_parts(turns: DataFrame, tools: Schemas, part_bytes: int) -> DataFrame:
+    """Each part with two arrays in the order of its turns: their `heads`, and them `linked`."""
+    if part_bytes < 1:
+        raise ValueError("A part must hold at least one byte")
+    # Inside a struct, a null id joins and groups like any other.
+    conversation = F.struct("conv_id").alias("conversation")
+    rows = turns.select(conversation, "turn", F.col("role").cast("string"), whole_text())
+    sizes = rows.groupBy("conversation").agg(F.sum(_weight()).alias("size"))
+    large = stored(sizes.where(F.col("size") > part_bytes).select("conversation"))
+    whole = (
+        rows.join(large, "conversation", "anti")
+        .groupBy("conversation")
+        .agg(F.collect_set(F.struct("turn", "role", "text")).alias("turns"))
+        .selectExpr("*", "0L AS part", "1L AS first_rank")
     )
-    return called.join(answers.hint("shuffle_hash"), "link", "left")
-
-
-def _calls_by_turn(calls: DataFrame, links: DataFrame) -> DataFrame:
-    needed = calls.select("place", "link.conv_id", F.explode("needs").alias("id"))
-    needed = needed.withColumn("link", F.struct("conv_id", "id"))
-    in_time = F.struct("called.turn", "called.key") <= F.struct("place.turn", "place.key")
-    unresolved = (
-        needed.join(links.select("link", "called").hint("shuffle_hash"), "link", "left")
-        .where(F.isnull("called") | ~in_time)
-        .groupBy("place")
-        .agg(F.sort_array(F.collect_list(F.concat(F.lit("unresolved:"), "id"))).alias("unresolved"))
+    cut = _cut_into_parts(rows.join(large, "conversation", "semi"), tools, part_bytes)
+    keyed = F.transform(
+        "turns", lambda t: F.struct(t.turn, t.role, fingerprint(t.text).alias("key"), t.text)
     )
-    joined = calls.join(links.hint("shuffle_hash"), "link").join(unresolved, "place", "left")
-
-    is_first = F.col("place") == F.col("called")
-    link_problem = F.when(~is_first, "duplicate_id").when(F.isnull("answered"), "no_result")
-    problems = F.concat("problems", F.coalesce("unresolved", F.array()), _present(link_problem))
-    call = _json_object(
-        arguments=F.col("arguments"),
-        id=_json_string(F.col("id")),
-        name=F.col("name"),
-        problems=F.to_json(problems),
-        result=F.coalesce(F.when(is_first, F.col("result")), F.lit("null")),
+    parts = whole.unionByName(cut, allowMissingColumns=True)
+    parts = parts.withColumn("turns", F.sort_array(keyed))
+    heads = F.transform("turns", lambda t: F.struct(t.turn, t.key, t.role)).alias("heads")
+    size = F.aggregate("turns.text", F.lit(0).cast("long"), lambda n, text: n + _weight(text))
+    parts = parts.select("*", heads, size.alias("size"))
+    passed_on = ["conversation", "part", "heads"]
+
+    def link(batch: pa.RecordBatch) -> list:
+        given = batch.select(["turns", "first_rank", "links"]).to_pylist()
+        return [*batch.select(passed_on).columns, [_link_part(tools, **part) for part in given]]
+
+    return map_slices(parts, link, extended(parts.select(passed_on), _LINKED), sized_by="size")
+
+
+def _weight(text: Column | str = "text") -> Column:
+    return F.octet_length(text).cast("long") + TURN_BYTES
+
+
+def _cut_into_parts(rows: DataFrame, tools: Schemas, part_bytes: int) -> DataFrame:
+    """Each part's `turns`, the `first_rank` among them, and the `links` of all ids they mention."""
+    keyed = rows.distinct().withColumn("key", fingerprint("text"))
+    order = [F.col("turn"), F.col("role"), F.col("key")]
+    amounts = {"end": _weight(), "rank": F.lit(1)}
+    ranked = with_running_totals(keyed, order, amounts, within=["conversation"])
+    ranked = ranked.withColumn("start", F.col("end") - _weight())
+    ranked = stored(ranked.selectExpr(*rows.columns, "rank", f"start div {part_bytes} AS part"))
+    parts = ranked.groupBy("conversation", "part").agg(
+        F.collect_list(F.struct("turn", "role", "text")).alias("turns"),
+        F.min("rank").alias("first_rank"),
     )
-    entry = F.struct("place.nth", call.alias("json"), problems.alias("problems"))
-    return joined.groupBy("place.key").agg(
-        F.sort_array(F.collect_list(entry)).alias("linked"),
-        F.count_if(link_problem.isNull()).alias("n_linked"),
-    )
-
+    return parts.join(_links_by_part(_mentions(ranked, tools)), ["conversation", "part"], "left")
 
-def _unlinked_by_turn(results: DataFrame, links: DataFrame) -> DataFrame:
-    joined = results.join(links.select("link", "answered").hint("shuffle_hash"), "link", "left")
-    entry = _json_object(content=F.col("result"), id=_json_string(F.col("id")))
-    in_order = F.sort_array(F.collect_list(F.struct("place.nth", entry.alias("json"))))["json"]
-    left_over = joined.where(~F.col("answered").eqNullSafe(F.col("place")))
-    return left_over.groupBy("place.key").agg(in_order.alias("unlinked"))
 
+def _mentions(ranked: DataFrame, tools: Schemas) -> DataFrame:
+    """A row for each `place` where an `id` is called, answered or needed."""
 
-def _messages(turns: DataFrame) -> DataFrame:
-    message = _json_object(
-        content=F.col("content"),
-        role=_json_string(F.col("role")),
-        tool_calls=_json_array(F.col("linked.json")),
-        unlinked_results=_json_array(F.col("unlinked")),
-    )
-    used_up = (F.size("results") > 0) & F.isnull("unlinked") & (F.col("content") == canonical(""))
-    own_problems = _present(
-        F.when(F.isnotnull("unlinked"), "unlinked_result"),
-        F.when(F.col("malformed") > 0, "malformed_block"),
-    )
-    call_problems = F.coalesce(F.flatten("linked.problems"), F.array())
-    return turns.select(
-        "conv_id",
-        "turn",
-        "key",
-        "role",
-        F.when(~used_up, message).alias("message"),
-        F.size("calls").cast("long").alias("n_calls"),
-        F.coalesce("n_linked", F.lit(0)).alias("n_linked"),
-        F.concat(call_problems, own_problems).alias("problems"),
-    )
-
+    def listed(turn: Turn) -> list[tuple]:
+        return [
+            *(("call", nth, call.id, None) for nth, call in enumerate(turn.calls)),
+            *(("result", nth, *result) for nth, result in enumerate(turn.results)),
+            *(("need", 0, need, None) for call in turn.calls for need in call.needs),
+        ]
 
-def _present(*values: Column) -> Column:
-    return F.array_compact(F.array(*values))
+    def find(batch: pa.RecordBatch) -> list:
+        pairs = zip(batch["role"].to_pylist(), batch["text"].to_pylist())
+        found = [listed(parse_turn(role, text, tools)) for role, text in pairs]
+        return [*batch.drop_columns("text").columns, found]
 
+    found = map_slices(ranked, find, extended(ranked.drop("text"), _MENTIONS))
+    found = found.select("conversation", "part", "rank", F.inline("mentions"))
+    return stored(found.withColumn("place", F.array("rank", "nth")).drop("rank", "nth"))
 
-def _json_string(text: Column) -> Column:
-    listed = F.to_json(F.array(text))
-    return listed.substr(F.lit(2), F.length(listed) - 2)
 
-
-def _json_array(items: Column) -> Column:
-    return F.concat(F.lit("["), F.array_join(items, ","), F.lit("]"))
+def _links_by_part(mentions: DataFrame) -> DataFrame:
+    """Join calls and results across parts. A result travels only to the part with its call."""
+    key = "link"
+    mentions = mentions.withColumn(key, F.struct("conversation", "id"))
+    called = mentions.where("kind = 'call'").groupBy(key)
+    called = called.agg(F.min("place").alias("called"), F.min("part").alias("home"))
+    answers = (
+        join_totals(mentions.where("kind = 'result'"), called, key)
+        .where("place > called")
+        .groupBy(key)
+        .agg(F.min("place").alias("answered"), F.min_by("result", "place").alias("result"))
+    )
+    links = called.join(answers.hint("shuffle_hash"), key, "left")
+    result = F.when(F.col("part") == F.col("home"), F.col("result")).alias("result")
+    return (
+        join_totals(mentions.select(key, "part").distinct(), links, key)
+        .groupBy("link.conversation", "part")
+        .agg(F.collect_list(F.struct("link.id", "called", "answered", result)).alias("links"))
+    )
 
 
-def _json_object(**members: Column) -> Column:
-    """An object with sorted keys from values that are JSON already; null ones are left out."""
-    pairs = (F.concat(F.lit(f'"{name}":'), members[name]) for name in sorted(members))
-    return F.concat(F.lit("{"), F.concat_ws(",", *pairs), F.lit("}"))
+def _link_part(
+    tools: Schemas, turns: list[dict], first_rank: int, links: list[dict] | None
+) -> list[tuple]:
+    """Add the part's calls to a hash table of the given links, and probe it with its results."""
+    parsed = [parse_turn(turn["role"], turn["text"], tools) for turn in turns]
+    table = {
+        link["id"]: _Link(tuple(link["called"]), tuple(link["answered"] or ()), link["result"])
+        for link in links or ()
+    }
+    for rank, turn in enumerate(parsed, first_rank):
+        for nth, call in enumerate(turn.calls):
+            table.setdefault(call.id, _Link((rank, nth)))
+        for nth, (call_id, content) in enumerate(turn.results):
+            link = table.get(call_id)
+            if link and not link.answered and link.called < (rank, nth):
+                table[call_id] = _Link(link.called, (rank, nth), content)
+    return [_message(turn, rank, table) for rank, turn in enumerate(parsed, first_rank)]
+
+
+def _message(turn: Turn, rank: int, table: Mapping[str, _Link]) -> tuple:
+    """An element of _LINKED."""
+    calls, n_linked, problems = [], 0, []
+    for nth, call in enumerate(turn.calls):
+        link, result = table[call.id], "null"
+        late = (need for need in call.needs if need not in table or table[need].called[0] > rank)
+        own = [*call.problems, *(f"unresolved:{need}" for need in late)]
+        if link.called != (rank, nth):
+            own.append("duplicate_id")
+        elif not link.answered:
+            own.append("no_result")
+        else:
+            result, n_linked = link.result, n_linked + 1
+        problems += own
+        written = {"arguments": call.arguments, "id": canonical(call.id), "name": call.name}
+        calls.append(joined_object(written | {"problems": canonical(own), "result": result}))
+    unlinked = [
+        joined_object({"content": content, "id": canonical(call_id)})
+        for nth, (call_id, content) in enumerate(turn.results)
+        if call_id not in table or table[call_id].answered != (rank, nth)
+    ]
+
+    members = {"content": canonical(turn.content), "role": canonical(turn.role)}
+    if calls:
+        members["tool_calls"] = joined_array(calls)
+    if unlinked:
+        members["unlinked_results"] = joined_array(unlinked)
+        problems.append("unlinked_result")
+    if turn.malformed:
+        problems.append("malformed_block")
+    used_up = turn.results and not unlinked and not turn.content
+    return None if used_up else joined_object(members), len(calls), n_linked, problems

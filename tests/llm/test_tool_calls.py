@@ -7,7 +7,8 @@ import pytest
 from curbcast.llm import queries
 from curbcast.llm.json_values import canonical, parse, violations
 from curbcast.llm.tables import CORPUS_SCHEMAS
-from curbcast.llm.tool_calls import dependency_order, link_tool_calls, transcripts
+from curbcast.llm.tool_blocks import dependency_order
+from curbcast.llm.tool_calls import TURN_BYTES, link_tool_calls, transcripts
 from curbcast.sources.tables import small_table
 from tests.llm.corpus import local, prose
 
@@ -59,15 +60,19 @@ TURNS = [
 
 
 @pytest.fixture(scope="module")
-def linked(spark):
-    turns = small_table(spark, TURNS[::-1], CORPUS_SCHEMAS["conversations"])
-    clashing = turns.selectExpr("*", "1 AS key", "2 AS calls", "3 AS message", "4 AS id")
-    return link_tool_calls(clashing, {"search": SEARCH})
+def turns(spark):
+    table = small_table(spark, TURNS[::-1], CORPUS_SCHEMAS["conversations"])
+    return table.selectExpr("*", "1 AS key", "2 AS calls", "3 AS message", "4 AS id", "5 AS part")
+
+
+@pytest.fixture(scope="module")
+def linked(turns):
+    return link_tool_calls(turns, {"search": SEARCH}).collect()
 
 
 @pytest.fixture(scope="module")
 def by_turn(linked):
-    return {(row.conv_id, row.turn): row for row in linked.collect()}
+    return {(row.conv_id, row.turn): row for row in linked}
 
 
 def calls_in(row, field):
@@ -103,10 +108,26 @@ def test_every_fault_is_named_and_nothing_is_lost(by_turn):
     assert json.loads(by_turn[3, 0].message) == {"content": BROKEN, "role": "assistant"}
 
 
-def test_transcripts_are_canonical_and_in_turn_order(linked):
-    rows = {(row.conv_id, row.part): row for row in transcripts(linked).collect()}
+@pytest.mark.parametrize("part_bytes", [1, 3 * TURN_BYTES], ids=["one turn", "a few turns"])
+def test_cutting_conversations_into_parts_changes_no_message(turns, linked, part_bytes):
+    in_parts = link_tool_calls(turns, {"search": SEARCH}, part_bytes).collect()
+    assert sorted(map(repr, in_parts)) == sorted(map(repr, linked))
+
+
+def test_parts_stay_bounded_when_all_rows_share_conversation_and_turn(spark):
+    rows = [(None, 0, "user", f"line {n % 500}") for n in range(1000)]
+    rows += [(None, 0, "assistant", call("a")), (None, 1, "tool", result("a", "far away"))]
+    table = small_table(spark, rows, CORPUS_SCHEMAS["conversations"])
+    parts = transcripts(table, {"search": SEARCH}, 50 * TURN_BYTES).orderBy("part").toPandas()
+    assert (parts.n_messages.sum(), parts.n_linked.sum(), parts.n_problems.sum()) == (501, 1, 0)
+    assert parts.n_messages.max() <= 50
+    assert '"result":"far away"' in parts.transcript[0]
+
+
+def test_transcripts_are_canonical_and_in_turn_order(turns):
+    rows = {row[:2]: row for row in transcripts(turns, {"search": SEARCH}).collect()}
     counts = {key: row.n_messages for key, row in rows.items()}
-    assert counts == {(1, 0): 3, (1, 1): 0, (2, 0): 5, (3, 0): 5, (None, 0): 1}
+    assert counts == {(1, 0): 3, (2, 0): 5, (3, 0): 5, (None, 0): 1}
     assert all(row.transcript == canonical(json.loads(row.transcript)) for row in rows.values())
     roles = [message["role"] for message in json.loads(rows[3, 0].transcript)["messages"]]
     assert roles == [None, "assistant", "user", "user", "tool"]
