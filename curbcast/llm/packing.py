@@ -42,8 +42,13 @@ class Mixture:
     # targets, the largest `max_queues` sources and that queue get their shares of the corpus.
     targets: Mapping[str, float] | None = None
     max_queues: int = 64
+    # One round of all queues fills so many windows. With more than one, documents are cut that much
+    # less often, and the shares hold for every such run of windows rather than for each window.
+    windows_per_round: int = 1
 
     def __post_init__(self):
+        if min(self.window, self.windows_per_round) < 1:
+            raise ValueError("A round must fill at least one window of at least one token")
         shares = list((self.targets or {}).values())
         if any(share <= 0 for share in shares) or sum(shares) > 1 + 1e-9:
             raise ValueError("Targets must be positive and add up to at most 1")
@@ -154,7 +159,8 @@ def _queues(encoded: DataFrame, mixture: Mixture) -> tuple[Column, _RoundRobin]:
     shares = totals / max(totals.sum(), 1)
     if mixture.targets:
         shares = np.array([1 - sum(mixture.targets.values()), *map(mixture.targets.get, names)])
-    quanta = np.maximum(np.rint(shares * mixture.window * TOKEN_PARTS), 1).astype(np.int64)
+    round_tokens = mixture.window * mixture.windows_per_round
+    quanta = np.maximum(np.rint(shares * round_tokens * TOKEN_PARTS), 1).astype(np.int64)
     return queue, _RoundRobin(quanta, totals)
 
 

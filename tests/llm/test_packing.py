@@ -68,8 +68,9 @@ def round_robin(queues, shares, window):
         (Mixture(64), ["books", "news", "rare", "web"], None),
         (Mixture(100, max_queues=1), ["web"], None),
         (Mixture(64, targets={"news": 0.61, "books": 0.29}), ["books", "news"], [0.1, 0.29, 0.61]),
+        (Mixture(64, windows_per_round=16), ["books", "news", "rare", "web"], None),
     ],
-    ids=["as in the corpus", "pooled sources", "targets"],
+    ids=["as in the corpus", "pooled sources", "targets", "long rounds"],
 )
 def test_windows_are_those_of_one_sequential_pass(spark, ids_of, mixture, named, shares):
     packed = pack_documents(
@@ -92,7 +93,7 @@ def test_windows_are_those_of_one_sequential_pass(spark, ids_of, mixture, named,
     stream = [
         (piece.doc_id, queue_of(piece.source)) for piece in pieces for _ in range(piece.length)
     ]
-    assert stream == round_robin(queues, shares, mixture.window)
+    assert stream == round_robin(queues, shares, mixture.window * mixture.windows_per_round)
 
     open_documents, finished = {}, []
     for piece in pieces:
