@@ -8,7 +8,7 @@ import string
 from collections.abc import Iterator
 from typing import NamedTuple
 
-KINDS = ("email", "ip", "card", "phone", "ssn", "iban", "secret")
+KINDS = ("email", "ip", "card", "phone", "ssn", "iban", "secret", "name", "address", "birthdate")
 
 
 class Span(NamedTuple):
@@ -32,6 +32,8 @@ _STRICT = {
 # The loose formats. Each is tried at the start of every word, so their matches may overlap.
 _AT = r"(?: ?@ ?| ?[\[(]at[\])] ?| at )"
 _DOT = r"(?:\.| ?[\[(]dot[\])] ?| dot )"
+_PROPER = r"(?-i:[A-ZÀ-ÞĀ-ž][a-zß-ž]{1,24}+(?:-[A-ZÀ-Þ][a-zß-ž]{1,24}+)?+)"
+_STREET = r"(?:street|st|avenue|ave|road|rd|lane|drive|boulevard|blvd|court|square)"
 _LOOSE = (
     ("email", rf"[\w.%+-]{{1,64}}+{_AT}[\w-]{{1,63}}+(?:{_DOT}[a-z][\w-]{{1,62}}){{1,5}}"),
     ("ip", r"\d{1,3}(?:(?:\.|\[\.\])\d{1,3}){3}"),
@@ -44,13 +46,17 @@ _LOOSE = (
     ("iban", r"(?-i:[A-Z]{2}\d{2}(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?)"),
     ("secret", r"(?<![+/-])[\w+/-]{16,}+={0,2}"),
     ("secret", r"""(?:(?<=[=:"'])|(?<=[=:] ))[^\s"'=:]{6,}+"""),
+    ("name", rf"{_PROPER}(?: (?-i:[A-Z])\.)?(?: {_PROPER}){{1,2}}"),
+    ("address", rf"\d{{1,5}}[a-z]?(?: {_PROPER}){{1,3}} {_STREET}"),
+    ("address", rf"\d{{1,4}},? (?:rue|avenue|boulevard)(?: de la| des?| du)?(?: {_PROPER}){{1,3}}"),
+    ("address", rf"(?:calle|avenida|plaza)(?: {_PROPER}){{1,3}},? \d{{1,4}}"),
+    ("address", r"(?-i:[A-ZÄÖÜ][a-zß-ü]{1,24}(?:straße|strasse|weg|allee|gasse)) \d{1,4}[a-z]?"),
+    ("birthdate", r"(?:19|20)\d\d-\d\d-\d\d|\d\d?[./]\d\d?[./](?:19|20)\d\d"),
 )
 _GENERATORS = [
     (kind, re.compile(rf"(?<!\w)(?=({pattern})(?!\w))", re.ASCII | re.IGNORECASE))
     for kind, pattern in _LOOSE
 ]
-# No format spans lines, and a line without one of these holds nothing worth proposing.
-TELLTALE = r"[0-9@=:]|\.[A-Za-z]|[ \[(](?:dot|DOT)[ \])]|[A-Z]{16}"
 
 # Words that announce a kind of personal data, and words that announce harmless look-alikes.
 CUES = {
@@ -61,6 +67,9 @@ CUES = {
     "ssn": ("ssn", "social", "security", "taxpayer"),
     "iban": ("iban", "account", "bank", "transfer"),
     "secret": ("password", "passwd", "pwd", "token", "secret", "key", "bearer"),
+    "name": ("name", "mr", "mrs", "ms", "dr", "dear", "patient", "signed", "herr", "madame"),
+    "address": ("address", "lives", "ship", "deliver", "adresse"),
+    "birthdate": ("born", "birth", "birthday", "dob", "geboren"),
 }
 HARMLESS_CUES = (
     "version", "build", "order", "invoice", "isbn", "serial", "commit", "checksum", "total", "time",
@@ -68,7 +77,14 @@ HARMLESS_CUES = (
 # Public prefixes by which widely used services mark their access keys.
 KEY_PREFIXES = ("AKIA", "ASIA", "AIza", "ghp_", "sk-", "sk_live_", "xoxb-")
 
+# No format spans lines, and a line without one of these holds nothing worth proposing.
+TELLTALE = (
+    r"[0-9@=:]|\.[A-Za-z]|[ \[(](?:dot|DOT)[ \])]|[A-Z]{16}"
+    rf"|\b(?i:{'|'.join(CUES['name'])})\b"
+)
+
 _CONTEXT = 28
+_LABEL = re.compile(r"""(\w+)(?: is| on| by)?[ .:="']*$""")
 _LETTERS = re.compile("[a-z]+")
 _NUMBERS = re.compile("[0-9]+")
 
@@ -140,7 +156,7 @@ def span_features(line: str, span: Span) -> list[float]:
     value, size = line[start:end], end - start
     before, after = line[max(start - _CONTEXT, 0) : start].lower(), line[end : end + 2]
     numbers, recent_words = _NUMBERS.findall(value), _LETTERS.findall(before)[-3:]
-    digits = sum(map(len, numbers))
+    digits, label = sum(map(len, numbers)), _LABEL.search(before)
     classes = [symbol.isdigit() + 2 * symbol.isupper() + 3 * symbol.islower() for symbol in value]
     return [
         *(kind == name for name in KINDS),
@@ -157,7 +173,9 @@ def span_features(line: str, span: Span) -> list[float]:
         value[0] in "+(",
         value.count("-"),
         value.count(" "),
-        any(word in CUES[kind] for word in recent_words),
+        # Capitalised words are so common that only a cue right before them says anything.
+        kind != "name" and any(word in CUES[kind] for word in recent_words),
+        kind == "name" and label is not None and label[1] in CUES[kind],
         any(word in HARMLESS_CUES for word in recent_words),
         before.rstrip(" \"'").endswith(("=", ":")),
         before.rstrip(" ).-")[-1:].isdigit(),

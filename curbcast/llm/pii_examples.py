@@ -40,11 +40,15 @@ _EVIDENT = {
     "ssn": ("%##-%#-%###",),
     "iban": ("DE00##################", "GB00 ^^^^ #### #### #### ##"),
     "secret": ("$" * 16, "*" * 24, "*" * 36),
+    "address": ("%## ^~~~~ Street", "%### ^~~~ ^~~~~~ Ave", "%b ^~~~~~~ Road", "%# rue de la ^~~~",
+                "Calle ^~~~~ %#", "^~~~~straße %#", "^~~~~~weg %a"),
 }
 # Shapes that are personal data only after a word that announces it.
 _AMBIGUOUS = {
     "phone": ("%#########", "0## #######", "%## ### ####"),
     "secret": ("&" * 18, "&" * 32, "&" * 40, "*" * 12, "*" * 28, "^~~~~~##!", "~~~~~~#"),
+    "name": ("^~~ ^~~", "^~~~ ^~~~~~", "^~~~~ ^. ^~~~", "^~~é ^~~~~-^~~~~", "^~~~ ^~~~ ^~~~~~~~"),
+    "birthdate": ("19%#-0%-1#", "1#.0%.19%#", "%/2%/19%#", "200#-11-0%"),
 }
 # Shapes that are harmless after a word that announces a look-alike, and those that always are.
 _EXCUSABLE = ("#.#.##.#", "%##-###-####", "%##-%#-%###", "1" + "#" * 15)
@@ -73,7 +77,8 @@ def planted_examples(prose: Sequence[str], count: int) -> Iterator[tuple[str, li
             line += f" {cue}{joint}"
             if kind:
                 spans.append(Span(kind, len(line), len(line) + len(value)))
-            line += value + '"' * joint.endswith('"')
+            # Nobody could tell where a name ends if it ran on into other capitalised words.
+            line += value + '"' * joint.endswith('"') + "," * (kind == "name")
         yield f"{line} {_some_words(random, prose)}", spans
 
 
