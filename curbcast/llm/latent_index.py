@@ -121,43 +121,51 @@ class LatentIndex:
         self._column = np.zeros(TERMS, np.int32)
         self._column[vocabulary] = np.arange(len(vocabulary))
         self._query_lengths = _lengths(terms, idf)
-        self._query_keys, self._query_counts = np.unique(
-            terms + TERMS * np.arange(len(terms))[:, None], return_counts=True
-        )
+        self._query_columns = self._column[terms]
         # The queries together weigh as much as the sample, so that the space tells them apart.
         own = sample.sparkSession.createDataFrame(pa.table({"terms": as_lists(terms)}))
         matrix = own.withColumn("weight", F.lit(1 / len(terms))).union(
             sample.withColumn("weight", F.lit(1 / max(sample.count(), 1)))
         )
-        axes = self._right_singular_vectors(matrix, len(vocabulary), rank)
+        squares, axes = self._decompose(matrix, len(vocabulary), rank)
+        # The strongest directions stand for languages and common words. Undamped, they would make
+        # any two passages of one language look alike.
+        typical = np.median(squares)
+        axes = axes * np.sqrt(typical / np.maximum(squares, typical))
         self._term_vectors = (axes * idf[vocabulary, None]).astype(np.float32)
         # Scaled so that a passage equal to the query scores 1, however much the projection loses.
         latent = self._project(queries, self._query_lengths)
         self._probes = latent / np.maximum((latent**2).sum(axis=1, keepdims=True), 1e-12)
 
     def search(self, passages: Passages, least: float) -> Iterator[tuple[int, int, float]]:
-        """A passage, a query passage and their exact cosine, for pairs that reach `least`.
-
-        Pairs are proposed in the latent space, with a margin for the error of its estimate.
-        """
+        """A passage, a query passage and their exact cosine, for proposals that reach `least`."""
         terms = passages.terms()
-        lengths = _lengths(terms, self._idf)
+        lengths, columns = _lengths(terms, self._idf), self._column[terms]
+        weights = (columns > 0) * self._idf[terms] ** 2 / lengths[:, None]
+        counts = np.zeros(len(self._term_vectors), np.float32)
+        for query, proposed in self.propose(passages, least, lengths):
+            np.add.at(counts, self._query_columns[query], np.float32(1))
+            shared = counts.take(columns.take(proposed, axis=0))
+            counts[self._query_columns[query]] = 0
+            products = np.einsum("ij,ij->i", shared, weights.take(proposed, axis=0))
+            cosines = products / self._query_lengths[query]
+            for place in np.flatnonzero(cosines >= least):
+                yield int(proposed[place]), query, float(cosines[place])
+
+    def propose(
+        self, passages: Passages, least: float, lengths: np.ndarray | None = None
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """Each query passage with the passages whose cosine in the latent space may reach `least`.
+
+        A margin allows for the error of that estimate. `lengths` of their vectors may be passed in.
+        """
+        if lengths is None:
+            lengths = _lengths(passages.terms(), self._idf)
         latent = self._project(passages, lengths)
         for first in range(0, len(self._probes), _ROWS_PER_PRODUCT):
-            probes = self._probes[first : first + _ROWS_PER_PRODUCT]
-            proposed = np.flatnonzero(latent @ probes.T >= _MARGIN * least)
-            passage, query = np.divmod(proposed, len(probes))
-            query += first
-            cosines = self._products(terms[passage], query) / lengths[passage]
-            close = cosines >= least
-            yield from zip(passage[close].tolist(), query[close].tolist(), cosines[close].tolist())
-
-    def _products(self, terms: np.ndarray, query: np.ndarray) -> np.ndarray:
-        """The product of each row's TF-IDF vector with the unit vector of its query passage."""
-        wanted = terms + TERMS * query[:, None]
-        found = np.minimum(np.searchsorted(self._query_keys, wanted), len(self._query_keys) - 1)
-        counts = self._query_counts[found] * (self._query_keys[found] == wanted)
-        return (counts * self._idf[terms] ** 2).sum(axis=1) / self._query_lengths[query]
+            close = self._probes[first : first + _ROWS_PER_PRODUCT] @ latent.T >= _MARGIN * least
+            for query in np.flatnonzero(close.any(axis=1)).tolist():
+                yield first + query, np.flatnonzero(close[query])
 
     def _project(self, passages: Passages, lengths: np.ndarray) -> np.ndarray:
         halves = np.zeros((len(passages.halves), self._term_vectors.shape[1]), np.float32)
@@ -168,14 +176,18 @@ class LatentIndex:
                 halves[rows] += self._term_vectors.take(nth_words, axis=0)
         return (halves[passages.first_half] + halves[passages.first_half + 1]) / lengths[:, None]
 
-    def _right_singular_vectors(self, matrix: DataFrame, width: int, rank: int) -> np.ndarray:
-        """Subspace iteration from a random start. The matrix A of passages stays on the cluster."""
+    def _decompose(self, matrix: DataFrame, width: int, rank: int) -> tuple[np.ndarray, np.ndarray]:
+        """The largest squared singular values of the passages' matrix A, and their right vectors.
+
+        They come from subspace iteration with a random start, and A stays on the cluster.
+        """
         product = np.random.default_rng(0).standard_normal((width, rank + _OVERSAMPLING))
         with cached(matrix.repartition(_SVD_TASKS)) as rows:
             for _ in range(_POWER_ITERATIONS + 1):
                 basis = _orthonormal(product)
                 product = self._gram_product(rows, basis)
-        return basis @ np.linalg.eigh(basis.T @ product).eigenvectors[:, -rank:]
+        squares, directions = np.linalg.eigh(basis.T @ product)
+        return squares[-rank:], basis @ directions[:, -rank:]
 
     def _gram_product(self, matrix: DataFrame, basis: np.ndarray) -> np.ndarray:
         """A'A times the basis, as a sum over blocks of A's rows."""

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from curbcast.llm import queries
 from curbcast.llm.decontamination import Evidence, common_subsequence_length, find_contamination
-from curbcast.llm.latent_index import Passages
+from curbcast.llm.latent_index import LatentIndex, Passages, inverse_frequencies, sample_passages
 from curbcast.sources.tables import small_table
 from tests.llm.corpus import ODD_ROWS, documents, edited, local, prose, rows_for, words_of
 
@@ -104,6 +104,27 @@ def test_recall_of_reworded_items_against_checking_every_item(found):
     assert len(leaks(found) & expected) >= 0.95 * len(expected)
 
 
+def test_search_proposes_few_pairs_yet_finds_the_close_ones_with_exact_cosines(spark):
+    rows = VERBATIM + CLEAN
+    texts = documents(spark, rows).select("text")
+    idf, total = inverse_frequencies(texts)
+    items, passages = Passages(pa.array(ITEMS)), Passages(pa.array([row[1] for row in rows]))
+    index = LatentIndex(items, sample_passages(texts, total, 2000), idf, Evidence.rank)
+
+    terms = np.vstack([passages.terms(), items.terms()])
+    used, places = np.unique(terms, return_inverse=True)
+    vectors = np.zeros((len(terms), len(used)))
+    np.add.at(vectors, (np.arange(len(terms))[:, None], places), idf[terms])
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    exact = vectors[: len(passages.owner)] @ vectors[len(passages.owner) :].T
+
+    passage, query, cosines = zip(*index.search(passages, Evidence.least_cosine))
+    np.testing.assert_allclose(cosines, exact[passage, query], atol=1e-5)
+    assert (exact[passage, query] >= 0.4).sum() >= 0.9 * (exact >= 0.4).sum() > 200
+    proposals = index.propose(passages, Evidence.least_cosine)
+    assert sum(len(proposed) for _, proposed in proposals) < 0.05 * exact.size
+
+
 def test_order_and_answers_decide_but_case_and_punctuation_do_not(found):
     special = {leak for leak in leaks(found) if 500 <= leak[0] < 600}
     whole = {(500, "300"), (501, "301"), (501, "302"), (506, None)}
