@@ -3,11 +3,13 @@
 Documents are laid end to end in the order of their texts' fingerprints, which shuffles the corpus
 and puts equal texts side by side. Each group of equal texts is atomic. A capacity is feasible if
 filling shards greedily up to it uses up all groups; bisection finds the smallest such capacity.
+A group that exceeds the capacity fills a shard alone, so it doesn't inflate all the others.
 A greedy pass takes one small lookup per shard in the stored running totals.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
@@ -38,13 +40,33 @@ class _Cut(NamedTuple):
     rank: int
 
 
+class _Outline(NamedTuple):
+    """The corpus's bytes, and the start and end of its largest groups, one per shard, in order."""
+
+    total: int
+    largest: list[tuple[int, int]]
+
+    def may_fit(self, byte: int, capacity: int, shards: int) -> bool:
+        """Whether the bytes from `byte` on would fit if all other groups could be cut anywhere."""
+        for _ in range(shards):
+            beyond = byte + capacity
+            begun = bisect_right(self.largest, beyond, key=lambda group: group[0])
+            start, end = self.largest[begun - 1] if begun else (0, 0)
+            if beyond >= end:
+                byte = beyond
+            else:
+                byte = start if start > byte else end
+        return byte >= self.total
+
+
 def assign_shards(docs: DataFrame, shards: int = 16, keep: Sequence[str] = ID_ONLY) -> DataFrame:
     """Give every row its `size`, `shard`, gapless `slot` in that shard, and the `capacity`.
 
     A row's size is its text's UTF-8 bytes plus 1, so null and empty texts, which form one group,
     have size 1. Equal texts, repeated rows among them, share a shard and take slots by doc_id,
-    nulls first. No contiguous partition has a smaller largest shard. If few groups or one huge
-    group set the capacity, the last shards stay empty.
+    nulls first. `capacity` is the size of the largest shard, and no contiguous partition has a
+    smaller one. Where that is one huge group, the largest shard of several groups is as small as it
+    can be too. With no more groups than shards, each has its own, and the last shards stay empty.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")
@@ -60,6 +82,7 @@ def assign_shards(docs: DataFrame, shards: int = 16, keep: Sequence[str] = ID_ON
         F.min(F.col("end") - F.col("size")).alias("start"),
         F.max("end").alias("end"),
         F.min("rank").alias("first_rank"),
+        (F.max("rank") + 1).alias("next_rank"),
     )
     capacity, cuts = _smallest_feasible(stored(groups.drop("group")), shards)
 
@@ -81,63 +104,72 @@ def write_shards(docs: DataFrame, folder: str, shards: int = 16) -> None:
 
 
 def _smallest_feasible(groups: DataFrame, shards: int) -> tuple[int, list[_Cut]]:
-    """The smallest feasible capacity, and the cuts under it.
+    """The size of the largest shard, and the cuts, under the smallest feasible capacity.
 
-    The search starts just above the even share, where the answer usually lies and lookups touch
-    few groups. It widens until it has a feasible capacity, and then narrows down.
+    The search starts at the bound that the largest groups set, where the answer usually lies and
+    lookups touch few groups. It widens until it has a feasible capacity, and then narrows down.
     """
     size = F.col("end") - F.col("start")
-    count, total, largest = groups.agg(F.count("*"), F.max("end"), F.max(size)).first()
+    count, total, peak = groups.agg(F.count("*"), F.max("end"), F.max(size)).first()
     if not count:
         return 0, [_Cut(0, 1)]
-    cell = max(total // count, largest // _MAX_CELLS_PER_GROUP)
-    low = max(-(-total // shards), largest)
+    largest = groups.orderBy(size.desc(), "start").limit(shards).select("start", "end")
+    outline = _Outline(total, sorted(map(tuple, largest.collect())))
+    cell = max(total // count, peak // _MAX_CELLS_PER_GROUP)
+    low = bisect_left(range(total), True, key=lambda capacity: outline.may_fit(0, capacity, shards))
     high = low + _WIDENING * cell
     while True:
         step = (high - low) // _CAPACITIES_PER_PASS + 1
-        feasible = _fill_greedily(groups, range(high, low - 1, -step), shards, total, cell)
+        feasible = _fill_greedily(groups, range(high, low - 1, -step), shards, outline, cell)
         if not feasible:
             low, high = high + 1, high + _WIDENING * (high - low)
         elif step > 1:
             low, high = max(low, min(feasible) - step + 1), min(feasible)
         else:
-            return min(feasible.items())
+            capacity, cuts = min(feasible.items())
+            return max(capacity, peak), cuts
 
 
 def _fill_greedily(
-    groups: DataFrame, capacities: range, shards: int, total: int, cell: int
+    groups: DataFrame, capacities: range, shards: int, outline: _Outline, cell: int
 ) -> dict[int, list[_Cut]]:
     """The cuts under each of the capacities that is feasible.
 
-    A shard ends before the group that holds the first byte beyond its capacity. A capacity drops
-    out as soon as the remaining shards could not hold the remaining bytes.
+    A shard ends before the group that holds the first byte beyond its capacity, or after that group
+    if it is the shard's first.
     """
     walks = {capacity: [_Cut(0, 1)] for capacity in capacities}
-    for remaining in range(shards - 1, 0, -1):
-        beyond = {capacity: cuts[-1].byte + capacity for capacity, cuts in walks.items()}
-        beyond = {capacity: byte for capacity, byte in beyond.items() if byte < total}
+
+    def is_done(capacity: int) -> bool:
+        return outline.may_fit(walks[capacity][-1].byte, capacity, 1)
+
+    for _ in range(shards - 1):
+        beyond = {size: cuts[-1].byte + size for size, cuts in walks.items() if not is_done(size)}
         if not beyond:
             break
-        starts = _starts_of_groups(groups, set(beyond.values()), cell)
+        bounds = _bounds_of_groups(groups, set(beyond.values()), cell)
         for capacity, byte in beyond.items():
-            walks[capacity].append(starts[byte])
-            if starts[byte].byte + remaining * capacity < total:
-                del walks[capacity]
-    return walks
+            before, after = bounds[byte]
+            walks[capacity].append(after if before == walks[capacity][-1] else before)
+    return {capacity: cuts for capacity, cuts in walks.items() if is_done(capacity)}
 
 
-def _starts_of_groups(groups: DataFrame, places: Collection[int], cell: int) -> dict[int, _Cut]:
-    """The start of the group that holds each of at most _CAPACITIES_PER_PASS bytes.
+def _bounds_of_groups(
+    groups: DataFrame, places: Collection[int], cell: int
+) -> dict[int, tuple[_Cut, _Cut]]:
+    """The cuts before and after the group that holds each of at most _CAPACITIES_PER_PASS bytes.
 
     The range filter reaches the scan, and cells of `cell` bytes make the lookup an equi-join.
     """
+    first, last = min(places), max(places)
     listed = F.split(F.lit(",".join(map(str, places))), ",").cast("array<long>")
     wanted = groups.sparkSession.range(1, numPartitions=1).select(F.explode(listed).alias("byte"))
+    cells = f"sequence(greatest(start, {first}) div {cell}, least(end - 1, {last}) div {cell})"
     holds_byte = F.expr(f"cell = byte div {cell} AND start <= byte AND byte < end")
     found = (
-        groups.where(f"end > {min(places)} AND start <= {max(places)}")
-        .selectExpr("*", f"explode(sequence(start div {cell}, (end - 1) div {cell})) AS cell")
+        groups.where(f"end > {first} AND start <= {last}")
+        .selectExpr("*", f"explode({cells}) AS cell")
         .join(F.broadcast(wanted), holds_byte)
-        .select("byte", "start", "first_rank")
+        .select("byte", "start", "first_rank", "end", "next_rank")
     )
-    return {byte: _Cut(start, rank) for byte, start, rank in found.collect()}
+    return {row[0]: (_Cut(*row[1:3]), _Cut(*row[3:])) for row in found.collect()}

@@ -3,7 +3,7 @@
 import zlib
 from bisect import bisect_left
 from collections import Counter
-from itertools import groupby
+from itertools import combinations, groupby, pairwise
 
 import pandas as pd
 import pytest
@@ -47,6 +47,30 @@ def test_the_largest_shard_is_as_small_as_it_can_be(spark, rows, shards):
     assert all([row.slot for row in shard] == list(range(len(shard))) for shard in by_shard)
 
 
+def test_a_huge_group_of_copies_leaves_no_shard_empty(spark):
+    rows = assign_shards(documents(spark, HOT), 8).toPandas()
+    sizes = rows.groupby("shard")["size"].sum()
+    (own,) = set(rows[rows.doc_id >= 1000].shard)
+    assert list(sizes.index) == list(range(8))
+    assert (rows.shard == own).sum() == 100
+    assert sizes.drop(own).max() < sizes.drop(own).sum() / 5
+
+
+@pytest.mark.parametrize("lengths", [[9000, 5, 7000, 40, 3, 800, 60, 61, 0], [10**5, 1, 2, 3, 4]])
+def test_shards_beside_huge_groups_are_the_best_of_all_partitions(spark, lengths):
+    placed = assign_shards(documents(spark, rows_for("x" * n for n in lengths)), 4)
+    found = sorted(placed.collect(), key=lambda row: (row.shard, row.slot))
+    sizes = [row["size"] for row in found]
+
+    def largest_mixed(cuts):
+        shards = (sizes[start:end] for start, end in pairwise([0, *cuts, len(sizes)]))
+        return max(sum(shard) for shard in shards if len(shard) > 1)
+
+    chosen = [place for place, row in enumerate(found) if row.shard and not row.slot]
+    assert len(chosen) <= 3
+    assert largest_mixed(chosen) == min(map(largest_mixed, combinations(range(1, len(sizes)), 3)))
+
+
 def test_shards_are_written_whole_and_in_slot_order(spark, tmp_path):
     write_shards(documents(spark, EVEN), str(tmp_path / "shards"), 2)
     shards = [pd.read_parquet(tmp_path / "shards" / f"shard={number}") for number in range(2)]
