@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -30,6 +31,7 @@ SESSION_DEFAULTS = {
 }
 
 _scratch_roots: dict[str, str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
@@ -73,8 +75,20 @@ def application_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """An unused shared path for output that is needed only while the application runs."""
-    return files.join(application_folder(spark), f"{label}-{uuid.uuid4().hex}")
+    """An unused shared path, for output that lasts as long as the scope or else the application."""
+    parent = _scope_folder.get() or application_folder(spark)
+    return files.join(parent, f"{label}-{uuid.uuid4().hex}")
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Scratch folders that this thread asks for inside the block go away when the block ends."""
+    with files.temporary_folder(spark, application_folder(spark)) as folder:
+        outer = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
@@ -45,6 +46,18 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     return folder
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new, uniquely named folder in `parent`. It alone is removed when the block ends."""
+    own_folder = make_temporary_folder(spark, parent)
+    system, location = _locate(spark, own_folder)
+    try:
+        yield own_folder
+    finally:
+        system.delete(location, True)
+        system.cancelDeleteOnExit(location)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _locate(spark, path)

@@ -4,7 +4,14 @@ from types import SimpleNamespace
 
 import pytest
 
-from curbcast.session import CHECKPOINT_SETTING, materialize, scratch_folder, shared_folder
+from curbcast.session import (
+    CHECKPOINT_SETTING,
+    materialize,
+    scratch_folder,
+    scratch_scope,
+    shared_folder,
+)
+from curbcast.sources import files
 
 
 def session_on(master, conf):
@@ -39,6 +46,20 @@ def test_scratch_folders_are_new_and_shared(spark):
     assert one.startswith(shared_folder(spark))
 
 
+def test_a_scope_removes_only_its_own_scratch_even_after_an_error(spark):
+    def note():
+        path = files.join(scratch_folder(spark, "job"), "note.txt")
+        files.write_text(spark, path, "text")
+        return path
+
+    before = note()
+    with pytest.raises(InterruptedError), scratch_scope(spark):
+        inside = note()
+        assert files.is_file(spark, inside)
+        raise InterruptedError
+    assert [files.is_file(spark, path) for path in (before, inside, note())] == [True, False, True]
+
+
 def test_materialized_rows_no_longer_need_their_source(spark, tmp_path):
     spark.range(10).write.parquet(str(tmp_path / "source"))
     rows = materialize(spark.read.parquet(str(tmp_path / "source")))
