@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbcast.session import configured, scratch_folder
+from curbcast.session import configured, scratch_folder, scratch_scope
 
 ID_ONLY = ("doc_id",)
 ROW = "row"
@@ -48,8 +49,23 @@ def stored(rows: DataFrame) -> DataFrame:
     Like a checkpoint it outlives any executor. Unlike one it is compressed, later steps read only
     the columns they need, and its size is known when Spark chooses how to join it.
     """
+    return _stored_at(rows, scratch_folder(rows.sparkSession, "corpus"))
+
+
+def stored_result(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make `step(rows, ...)` store its result, and then free the tables it stored on the way."""
+
+    @wraps(step)
+    def run(rows: DataFrame, *settings: object) -> DataFrame:
+        path = scratch_folder(rows.sparkSession, "corpus")
+        with scratch_scope(rows.sparkSession):
+            return _stored_at(step(rows, *settings), path)
+
+    return run
+
+
+def _stored_at(rows: DataFrame, path: str) -> DataFrame:
     spark = rows.sparkSession
-    path = scratch_folder(spark, "corpus")
     with configured(spark, _RELEASE_SHUFFLES):
         rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)

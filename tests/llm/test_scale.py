@@ -1,6 +1,8 @@
 """Properties of the plans on which the corpus operators' behaviour at scale rests."""
 
 import re
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -8,7 +10,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from curbcast.llm.batches import VECTOR_SCHEMA, sum_vectors, vector_chunks
-from curbcast.llm.frames import bounded_sample, join_totals, stored
+from curbcast.llm.frames import bounded_sample, join_totals, stored, stored_result
 from curbcast.llm.quality_rules import judge_quality
 from curbcast.llm.sharding import assign_shards
 from curbcast.session import configured, shared_folder
@@ -53,6 +55,26 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark) in name for name in stored(spark.range(5)).inputFiles())
 
 
+def test_a_step_frees_its_working_tables_but_not_its_input_or_result(spark):
+    working = []
+
+    def files_of(table):
+        return [Path(urlparse(name).path) for name in table.inputFiles()]
+
+    @stored_result
+    def doubled(rows, times):
+        rows = doubled(rows, times - 1) if times > 1 else stored(rows)
+        assert not any(path.exists() for path in working)
+        working.extend(files_of(rows))
+        return rows.selectExpr("2 * id AS id")
+
+    numbers = stored(spark.range(3))
+    result = doubled(numbers, 3)
+    assert working and not any(path.exists() for path in working)
+    assert sorted(result.collect()) == [(0,), (8,), (16,)]
+    assert numbers.count() == 3
+
+
 def test_a_sample_is_bounded_and_independent_of_the_layout(spark):
     one, other = (bounded_sample(spark.range(5000, numPartitions=n), 40, "id") for n in (1, 7))
     assert one.collect() == other.collect()
