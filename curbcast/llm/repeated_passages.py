@@ -36,6 +36,7 @@ from curbcast.llm.frames import (
     fingerprint,
     join_totals,
     stored,
+    stored_result,
     whole_text,
     with_carried,
 )
@@ -73,6 +74,14 @@ def remove_repeated_passages(
     texts have no words and give the empty text. Intervals count from 0 and exclude their end.
     """
     rows = docs.select(carried(keep), whole_text()).withColumn("key", fingerprint("text"))
+    marked = rows.join(_repeated_intervals(rows, repeats).hint("shuffle_hash"), "key", "left")
+    cleaned = map_slices(marked, _remove_words, extended(rows.select(ROW), _RESULTS))
+    return with_carried(cleaned, "n_words", "n_removed", "removed", "kept_text")
+
+
+@stored_result
+def _repeated_intervals(rows: DataFrame, repeats: Repeats) -> DataFrame:
+    """The `intervals` of repeated words, for the `key` of each text that has any."""
     # A short tag is enough to ask for segments: texts that share one are just asked for more.
     tagged = rows.select(F.xxhash64("text").alias("tag"), "key", "text")
     asked = tagged.join(_repeated_anchors(tagged, repeats).hint("shuffle_hash"), "tag")
@@ -85,15 +94,12 @@ def remove_repeated_passages(
     segments = stored(segments.withColumn("segment", fingerprint("words")))
 
     start = F.col("start") + F.col("skip")
-    intervals = stored(
+    return (
         segments.select("segment", "key", "start")
         .join(_search_shards(segments, repeats).hint("shuffle_hash"), "segment")
         .groupBy("key")
         .agg(F.collect_set(F.struct(start.alias("start"), "length")).alias("intervals"))
     )
-    marked = rows.join(intervals.hint("shuffle_hash"), "key", "left")
-    cleaned = map_slices(marked, _remove_words, extended(rows.select(ROW), _RESULTS))
-    return with_carried(cleaned, "n_words", "n_removed", "removed", "kept_text")
 
 
 def _sliding(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
