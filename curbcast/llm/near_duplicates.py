@@ -30,6 +30,7 @@ from curbcast.llm.frames import (
     numbered,
     only_carried,
     stored,
+    stored_result,
     whole_text,
     with_carried,
 )
@@ -66,6 +67,17 @@ def _classify(docs: DataFrame, likeness: Likeness, keep: Sequence[str]) -> DataF
 
     rows = docs.select(carried(keep), "doc_id", whole_text()).withColumn("key", fingerprint("text"))
     signed = numbered(map_texts(rows, sign, "weight double, signature binary", _SIGNED_BYTES))
+    return signed.join(_classes_of_texts(signed, rows, likeness), "key").select(
+        ROW,
+        F.col("keeper.doc_id").alias("class_id"),
+        "class_size",
+        (F.col("row_id") == F.col("keeper.row_id")).alias("kept"),
+    )
+
+
+@stored_result
+def _classes_of_texts(signed: DataFrame, rows: DataFrame, likeness: Likeness) -> DataFrame:
+    """For the `key` of each distinct text: the `keeper` of its class, and the `class_size`."""
     precedence = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "key", "row_id")
     nodes = signed.groupBy("key", "weight", "signature").agg(
         F.min(precedence).alias("first"), F.count("*").alias("copies")
@@ -82,13 +94,8 @@ def _classify(docs: DataFrame, likeness: Likeness, keep: Sequence[str]) -> DataF
     classes = rooted.groupBy("root").agg(
         F.min("first").alias("keeper"), F.sum("copies").alias("class_size")
     )
-    by_text = join_totals(rooted, classes, "root").select("key", "keeper", "class_size")
-    return signed.join(by_text, "key").select(
-        ROW,
-        F.col("keeper.doc_id").alias("class_id"),
-        "class_size",
-        (F.col("row_id") == F.col("keeper.row_id")).alias("kept"),
-    )
+    keeper = F.struct("keeper.doc_id", "keeper.row_id").alias("keeper")
+    return join_totals(rooted, classes, "root").select("key", keeper, "class_size")
 
 
 def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
