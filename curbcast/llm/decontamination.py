@@ -3,7 +3,8 @@
 Latent semantic search proposes pairs of a document's passage and an item. A pair is confirmed by
 the longest common subsequence of the item's words and those around the passage: a long one is a
 copy, and a shorter one is a paraphrase if the item's answer stands there too. A long
-quotation from an item counts as well.
+quotation from an item counts as well. A document's own words can drown a leak's cosine, so an exact
+index of rare words and runs adds every other place at which a pair could be confirmed.
 
 The corpus is read for term frequencies, for a sample, and once per block of the benchmark. Each
 block's index, whose size is bounded, travels to the documents, so searching shuffles nothing.
@@ -13,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,12 +33,14 @@ from curbcast.llm.frames import (
     with_carried,
 )
 from curbcast.llm.latent_index import (
+    PASSAGE_WORDS,
     STRIDE,
     LatentIndex,
     Passages,
     inverse_frequencies,
     sample_passages,
 )
+from curbcast.llm.word_index import WordIndex
 from curbcast.operators.ranking import with_running_totals
 
 _MATCHES = "array<struct<item_id: string, overlap: double, cosine: double, has_answer: boolean>>"
@@ -131,7 +134,7 @@ def _matchers(rows: DataFrame, benchmark: DataFrame, evidence: Evidence) -> Iter
         passages = Passages(items["text"].combine_chunks())
         if len(passages.owner):
             index = LatentIndex(passages, sample, idf, evidence.rank)
-            yield _Matcher(items, passages, index, evidence)
+            yield _Matcher(items, passages, index, idf, evidence)
 
 
 def _blocks(benchmark: DataFrame, size: int) -> Iterator[pa.Table]:
@@ -150,10 +153,30 @@ def _blocks(benchmark: DataFrame, size: int) -> Iterator[pa.Table]:
 class _Matcher:
     """Checks documents against one block of the benchmark."""
 
-    def __init__(self, items: pa.Table, passages: Passages, index: LatentIndex, evidence: Evidence):
+    def __init__(
+        self,
+        items: pa.Table,
+        passages: Passages,
+        index: LatentIndex,
+        idf: np.ndarray,
+        evidence: Evidence,
+    ):
         self._ids = items["item_id"].to_pylist()
         self._items, self._answers = passages, Passages(items["answer"].combine_chunks())
         self._index, self._evidence = index, evidence
+        sizes = np.diff(passages.bounds)
+        # Passages within half an item of each other share one check.
+        self._steps = np.maximum(sizes // 2, STRIDE)
+        self._reaches = sizes + [len(self._answer_of(item)) for item in range(len(sizes))]
+        self._exact = WordIndex(
+            passages,
+            idf,
+            self._steps,
+            self._reaches,
+            share=min(evidence.paraphrase_overlap, evidence.copy_overlap),
+            run=evidence.quoted_words,
+            shortest=evidence.min_item_words,
+        )
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """The rows with this block's `matches` in place of their text."""
@@ -161,35 +184,55 @@ class _Matcher:
         return found.withColumn("matches", F.sort_array("matches"))
 
     def _matches(self, texts: pa.Array) -> list[list[tuple]]:
-        passages, checked, best = Passages(texts), {}, {}
+        passages, best = Passages(texts), {}
+
+        @cache
+        def check(text: int, item: int, first: int) -> tuple | None:
+            return self._check(item, passages.words_of(text)[self._window(item, first)].tolist())
+
         for passage, query, cosine in self._index.search(passages, self._evidence.least_cosine):
             text, item = passages.owner[passage], self._items.owner[query]
-            # Passages within half an item of each other share one check.
-            step = max(len(self._items.words_of(item)) // 2, STRIDE)
-            first = passages.first_word[passage] // step * step
-            if (text, item, first) not in checked:
-                words = passages.words_of(text)
-                checked[text, item, first] = self._check(item, words, first, first + step + STRIDE)
-            if leak := checked[text, item, first]:
+            step = self._steps[item]
+            if leak := check(text, item, passages.first_word[passage] // step * step):
                 overlap, has_answer = leak
                 best[text, item] = max(best.get((text, item), ()), (overlap, cosine, has_answer))
+        for text, item, first in self._exact.search(passages):
+            if leak := check(text, item, first):
+                overlap, has_answer = leak
+                if (text, item) not in best or overlap > best[text, item][0]:
+                    cosine = self._cosine(passages, text, item, first)
+                    best[text, item] = overlap, cosine, has_answer
         matches = [[] for _ in range(len(texts))]
         for (text, item), figures in best.items():
             matches[text].append((self._ids[item], *figures))
         return matches
 
-    def _check(self, item: int, text: np.ndarray, first: int, end: int) -> tuple | None:
-        """The overlap and the presence of the answer around some words, if they show a leak."""
+    def _answer_of(self, item: int) -> list[int]:
+        closing = self._items.words_of(item)[-self._evidence.closing_words :]
+        return self._answers.words_of(item).tolist() or closing.tolist()
+
+    def _window(self, item: int, first: int) -> slice:
+        """The words of the passages that share a check, and room for the item on both sides."""
+        reach = self._reaches[item]
+        return slice(max(first - reach, 0), first + self._steps[item] + STRIDE + reach)
+
+    def _cosine(self, passages: Passages, text: int, item: int, first: int) -> float:
+        """The largest cosine of the item's passages with those that reach into a window."""
+        window, own = self._window(item, first), passages.passages_of(text)
+        starts = passages.first_word[own]
+        inside = own[(starts + PASSAGE_WORDS > window.start) & (starts < window.stop)]
+        return self._index.best_cosine(passages.terms(inside), self._items.passages_of(item))
+
+    def _check(self, item: int, near: list[int]) -> tuple | None:
+        """The overlap and the presence of the answer in some words, if they show a leak."""
         evidence, words = self._evidence, self._items.words_of(item).tolist()
         if len(words) < evidence.min_item_words:
             return None
-        answer = self._answers.words_of(item).tolist() or words[-evidence.closing_words :]
-        reach = len(words) + len(answer)
-        near = text[max(first - reach, 0) : end + reach].tolist()
         common = common_subsequence_length(words, near)
         overlap = common / len(words)
         if overlap < evidence.paraphrase_overlap and common < evidence.quoted_words:
             return None
+        answer = self._answer_of(item)
         has_answer = _share_a_run(answer, near, len(answer))
         enough = evidence.paraphrase_overlap if has_answer else evidence.copy_overlap
         is_leak = overlap >= enough or _share_a_run(words, near, evidence.quoted_words)

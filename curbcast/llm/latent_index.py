@@ -46,12 +46,12 @@ class Passages:
 
     def __init__(self, texts: pa.Array):
         words = Words(pc.utf8_lower(texts), is_alphanumeric)
-        self._hashes, self._bounds = words.hashes(), words.bounds
+        self.hashes, self.bounds = words.hashes(), words.bounds
         counts = np.maximum((words.counts - 1) // STRIDE, words.counts > 0)
         first_halves = bounds_of(counts + 1)
         terms = np.zeros(first_halves[-1] * STRIDE, np.int32)
         terms[ranges(first_halves[:-1] * STRIDE, words.counts)] = np.maximum(
-            self._hashes & (TERMS - 1), 1
+            self.hashes & (TERMS - 1), 1
         )
         # Passage p consists of the rows `first_half[p]` and `first_half[p] + 1` of `halves`.
         self.halves = terms.reshape(-1, STRIDE)
@@ -60,11 +60,16 @@ class Passages:
 
     def words_of(self, text: int) -> np.ndarray:
         """The hashes of one text's words."""
-        return self._hashes[self._bounds[text] : self._bounds[text + 1]]
+        return self.hashes[self.bounds[text] : self.bounds[text + 1]]
 
-    def terms(self) -> np.ndarray:
-        """A row for each passage, with its terms in ascending order."""
-        return np.sort(np.hstack([self.halves[self.first_half], self.halves[self.first_half + 1]]))
+    def passages_of(self, text: int) -> np.ndarray:
+        """The numbers of one text's passages."""
+        return np.arange(*np.searchsorted(self.owner, [text, text + 1]))
+
+    def terms(self, chosen: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """A row for each chosen passage, with its terms in ascending order."""
+        first = self.first_half[chosen]
+        return np.sort(np.hstack([self.halves[first], self.halves[first + 1]]))
 
 
 def inverse_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
@@ -152,6 +157,17 @@ class LatentIndex:
             for place in np.flatnonzero(cosines >= least):
                 yield int(proposed[place]), query, float(cosines[place])
 
+    def best_cosine(self, terms: np.ndarray, queries: np.ndarray) -> float:
+        """The largest exact cosine of some passages' `terms` with some of the query passages."""
+        columns = self._column[terms]
+        weights = (columns > 0) * self._idf[terms] ** 2 / _lengths(terms, self._idf)[:, None]
+
+        def best(query: int) -> float:
+            shared = (columns[:, :, None] == self._query_columns[query]).sum(axis=2)
+            return float((shared * weights).sum(axis=1).max() / self._query_lengths[query])
+
+        return max(map(best, queries))
+
     def propose(
         self, passages: Passages, least: float, lengths: np.ndarray | None = None
     ) -> Iterator[tuple[int, np.ndarray]]:

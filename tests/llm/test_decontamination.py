@@ -1,5 +1,6 @@
 """Planted benchmark items, reworded or not, against a search of every item in every document."""
 
+import re
 from collections import Counter
 
 import numpy as np
@@ -131,6 +132,38 @@ def test_order_and_answers_decide_but_case_and_punctuation_do_not(found):
     assert special == whole | {(502, "400"), (507, "358")}
 
 
+def test_no_leak_is_drowned_by_the_words_around_it(spark):
+    # The items, and the hosts that repeat one word, are made up for the test.
+    items = [prose(size, 7000 + n) for n, size in enumerate([5, 6, 12, 60, 200] * 8)]
+    texts = []
+    for n, item in enumerate(items):
+        words, noise = words_of(item), f"filler{n} " * (20 + n)
+        piece = " ".join(words[n : n + 13]) if len(words) > 13 else item
+        texts += [hidden(piece, n), f"{piece} {noise}", f"{noise}{piece} {noise}", noise + piece]
+        texts.append(noise + " ".join(words_of(piece)[: 12 if len(words) > 13 else 2]))
+    item_words, text_words = (
+        [re.sub(r"\W+", " ", f" {text.lower()} ") for text in group] for group in (items, texts)
+    )
+    expected = set()
+    for n, words in enumerate(map(str.split, item_words)):
+        pieces = [f" {' '.join(words[at : at + 13])} " for at in range(max(len(words) - 12, 1))]
+        quoting = (doc for doc, text in enumerate(text_words) if any(p in text for p in pieces))
+        expected |= {(doc, str(n)) for doc in quoting}
+    assert len(expected) == 4 * len(items)
+
+    for n, words in enumerate(map(words_of, items)):
+        # Three words in four make a copy; every other word and the closing ones, a paraphrase.
+        for replaced in (range(2, len(words), 4), range(0, len(words) - 3, 2)):
+            kept = (f"filler{n}" if at in replaced else word for at, word in enumerate(words))
+            expected.add((len(texts), str(n)))
+            texts.append(f"filler{n} " * (20 + n) + " ".join(kept))
+    benchmark = small_table(spark, [(n, item, None) for n, item in enumerate(items)], ITEM_SCHEMA)
+    rows = find_contamination(documents(spark, rows_for(texts)), benchmark).collect()
+    assert len(leaks(rows) & expected) == len(expected)
+    assert leaks(rows).isdisjoint((5 * n + 4, str(n)) for n in range(len(items)))
+    assert all(0 < match.cosine < 1.001 for row in rows for match in row.matches)
+
+
 def test_a_benchmark_is_searched_whole_in_several_blocks(spark):
     benchmark = small_table(spark, BENCHMARK[:12], ITEM_SCHEMA).drop("answer")
     rows = find_contamination(documents(spark, VERBATIM[:20]), benchmark, Evidence(block_bytes=700))
