@@ -77,10 +77,12 @@ HARMLESS_CUES = (
 # Public prefixes by which widely used services mark their access keys.
 KEY_PREFIXES = ("AKIA", "ASIA", "AIza", "ghp_", "sk-", "sk_live_", "xoxb-")
 
-# No format spans lines, and a line without one of these holds nothing worth proposing.
+# No format spans lines, and none can match in a line without one of these. Only emails, secrets and
+# names can do without a digit or a colon.
 TELLTALE = (
-    r"[0-9@=:]|\.[A-Za-z]|[ \[(](?:dot|DOT)[ \])]|[A-Z]{16}"
-    rf"|\b(?i:{'|'.join(CUES['name'])})\b"
+    r"[0-9@=:]|\.[A-Za-z]|[ \[(](?i:dot)[ \])]"
+    r"""|[\w+/-]{16}|["'][^\s"'=:]{6}"""
+    r"|[A-ZÀ-ÞĀ-ž][a-zß-ž]+(?: [A-Z]\.)? [A-ZÀ-ÞĀ-ž][a-zß-ž]"
 )
 
 _CONTEXT = 28
