@@ -39,7 +39,8 @@ class Mixture:
     window: int = 1024
     end_id: int = 0
     # Shares of a window by source; other sources form one queue that gets the remainder. Without
-    # targets, the largest `max_queues` sources and that queue get their shares of the corpus.
+    # targets, the largest `max_queues` sources and that queue get their shares of the corpus, and
+    # the sources within that queue take turns by whole documents, so as to keep theirs too.
     targets: Mapping[str, float] | None = None
     max_queues: int = 64
     # One round of all queues fills so many windows. With more than one, documents are cut that much
@@ -103,8 +104,10 @@ def pack_documents(
     holds `length` of its `doc_tokens` from `start` on, at `offset` in window `sequence_id`; `ids`
     are little-endian unsigned 32-bit numbers. Every token lies in exactly one piece. Queues are in
     the order of doc_id, nulls first, then of content; repeated rows are packed once each. A null
-    source joins the queue of other sources. When a queue runs dry, the rest fill the windows in
-    their own proportions. `vocabulary` is a tokenizer file, by default one in $TOKENIZER_DIR.
+    source joins the queue of other sources. Sources beyond `max_queues` are interleaved there, each
+    in that order, so their shares hold over runs of windows, to about a document. When a queue runs
+    dry, the rest fill the windows in their own proportions. `vocabulary` is a tokenizer file, by
+    default one in $TOKENIZER_DIR.
     """
     encoder = Encoder(vocabulary)
     id_type = encoder.id_type
@@ -113,10 +116,13 @@ def pack_documents(
     sizes = {"tokens": F.expr(f"length(ids) div {id_type.itemsize} + 1"), "tie": F.xxhash64("ids")}
     encoded = numbered(encoded.withColumns(sizes))
 
-    queue, robin = _queues(encoded, mixture)
-    order = ["doc_id", "tie", "row_id"]
+    queue, robin, is_shared = _queues(encoded, mixture)
+    entries, order = encoded, ["doc_id", "tie", "row_id"]
+    if is_shared:
+        entries = _with_progress(encoded.select("source", "tokens", *order), order)
+        order = ["progress", *order]
     queued = with_running_totals(
-        encoded.select(queue.alias("queue"), "tokens", *order),
+        entries.select(queue.alias("queue"), "tokens", *order),
         [F.col(name) for name in order],
         {"end": F.col("tokens")},
         within=["queue"],
@@ -142,14 +148,31 @@ def assemble_windows(pieces: DataFrame, mixture: Mixture = Mixture()) -> DataFra
     return pieces.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), ids.alias("ids"))
 
 
-def _queues(encoded: DataFrame, mixture: Mixture) -> tuple[Column, _RoundRobin]:
-    """The number of a row's queue, 0 for the other sources, and the queues' quanta and sizes."""
+def _with_progress(entries: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add `progress`, the fraction of its source's tokens that come before a document's middle."""
+    source = {"named": F.isnotnull("source"), "name": F.coalesce("source", F.lit(""))}
+    summed = with_running_totals(
+        entries.withColumns(source),
+        [F.col(name) for name in order],
+        {"given": F.col("tokens")},
+        within=list(source),
+    )
+    progress = (F.col("given") - F.col("tokens") / 2) / F.col("all_given")
+    return summed.select(*entries.columns, progress.alias("progress"))
+
+
+def _queues(encoded: DataFrame, mixture: Mixture) -> tuple[Column, _RoundRobin, bool]:
+    """The number of a row's queue, 0 for the other sources, and the queues' quanta and sizes.
+
+    The last value tells whether there are more sources than `max_queues` to keep the shares of.
+    """
     if mixture.targets:
-        names = sorted(mixture.targets)
+        names, is_shared = sorted(mixture.targets), False
     else:
         sources = encoded.dropna(subset="source").groupBy("source").agg(F.sum("tokens").alias("n"))
-        largest = sources.orderBy(F.desc("n"), "source").limit(mixture.max_queues)
-        names = sorted(row.source for row in largest.collect())
+        largest = sources.orderBy(F.desc("n"), "source").limit(mixture.max_queues + 1).collect()
+        names = sorted(row.source for row in largest[: mixture.max_queues])
+        is_shared = len(largest) > len(names)
     named = F.lit(names).cast("array<string>")
     queue = F.coalesce(F.array_position(named, F.col("source")), F.lit(0))
     totals = np.zeros(len(names) + 1, np.int64)
@@ -161,7 +184,7 @@ def _queues(encoded: DataFrame, mixture: Mixture) -> tuple[Column, _RoundRobin]:
         shares = np.array([1 - sum(mixture.targets.values()), *map(mixture.targets.get, names)])
     round_tokens = mixture.window * mixture.windows_per_round
     quanta = np.maximum(np.rint(shares * round_tokens * TOKEN_PARTS), 1).astype(np.int64)
-    return queue, _RoundRobin(quanta, totals)
+    return queue, _RoundRobin(quanta, totals), is_shared
 
 
 def _cut_pieces(

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from curbcast.llm import queries
@@ -62,6 +63,25 @@ def round_robin(queues, shares, window):
     return stream
 
 
+def by_id_and_content(spark, encoder, rows):
+    """The rows by doc_id, nulls first, and then by the hash of their token ids."""
+    encoded = encoder.encode(pa.array([row[1] or "" for row in rows])).to_pylist()
+    ties = spark.range(1).select(*(F.xxhash64(F.lit(ids)) for ids in encoded)).first()
+    tie_of = dict(zip(rows, ties))
+    return sorted(rows, key=lambda row: (row[0] is not None, row[0] or 0, tie_of[row]))
+
+
+def interleaved(rows, ids_of):
+    """The rows, by the fraction of their source's tokens that come before their middle."""
+    given, middles = Counter(), []
+    for _, text, _, source, _ in rows:
+        tokens = len(ids_of(text)) + 1
+        middles.append((given[source] + tokens / 2, source))
+        given[source] += tokens
+    fractions = [middle / given[source] for middle, source in middles]
+    return [rows[place] for place in np.argsort(fractions, kind="stable")]
+
+
 @pytest.mark.parametrize(
     ("mixture", "named", "shares"),
     [
@@ -72,7 +92,7 @@ def round_robin(queues, shares, window):
     ],
     ids=["as in the corpus", "pooled sources", "targets", "long rounds"],
 )
-def test_windows_are_those_of_one_sequential_pass(spark, ids_of, mixture, named, shares):
+def test_windows_are_those_of_one_sequential_pass(spark, encoder, ids_of, mixture, named, shares):
     packed = pack_documents(
         documents(spark, ROWS).repartition(3), mixture, keep=["doc_id", "source"]
     )
@@ -84,10 +104,9 @@ def test_windows_are_those_of_one_sequential_pass(spark, ids_of, mixture, named,
     def queue_of(source):
         return named.index(source) + 1 if source in named else 0
 
+    rows = by_id_and_content(spark, encoder, ROWS)
     queues = [deque() for _ in range(len(named) + 1)]
-    for doc_id, text, _, source, _ in sorted(
-        ROWS, key=lambda row: (row[0] is not None, row[0] or 0)
-    ):
+    for doc_id, text, _, source, _ in rows if mixture.targets else interleaved(rows, ids_of):
         queues[queue_of(source)] += [(doc_id, queue_of(source))] * (len(ids_of(text)) + 1)
     shares = shares or [len(queue) / sum(map(len, queues)) for queue in queues]
     stream = [
@@ -105,6 +124,21 @@ def test_windows_are_those_of_one_sequential_pass(spark, ids_of, mixture, named,
     assert Counter(finished) == Counter((row[0], *ids_of(row[1]), 0) for row in ROWS)
 
 
+def test_sources_that_share_a_queue_keep_their_shares_throughout(spark):
+    rows = [
+        row
+        for n in range(100)
+        for row in rows_for([prose(8, n)] * 20, 20 * n, source=f"site{n}" if n else None)
+    ]
+    pieces = pack_documents(documents(spark, rows), keep=["source"]).toPandas().fillna("")
+    given = pieces.pivot_table("length", "sequence_id", "source", "sum", fill_value=0).cumsum()
+    overall = given.sum(axis=1) / pieces.length.sum()
+    assert given.shape[1] > Mixture.max_queues
+    # A document is a twentieth of its source, and no source is two documents ahead or behind.
+    drift = (given / given.iloc[-1]).sub(overall, axis=0).abs().to_numpy().max()
+    assert drift < 0.1
+
+
 def test_assembled_windows_are_padded_only_at_the_very_end(spark, ids_of):
     mixture, texts = Mixture(16, end_id=50256), [prose(20, 1), None, prose(9, 2)]
     pieces = pack_documents(documents(spark, rows_for(texts)), mixture)
