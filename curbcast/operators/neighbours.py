@@ -1,10 +1,11 @@
 """Each zone's nearest peers by daily shape, without comparing all pairs of zones.
 
 Shapes are divided into cells around k-means centres. A zone first searches its own cell, which
-tells how far away its peers are at most. It then visits the nearest few of the cells whose border
-is close enough to hide a nearer one. Crowded cells are searched in tiles of bounded size.
+tells how far away its peers are at most. It then visits all, or the nearest few, of the cells whose
+border is close enough to hide a nearer one. Crowded cells are searched in tiles of bounded size.
 
-With n zones there are n^0.6 cells, so a zone meets that many centres and about 16 n^0.4 zones.
+With n zones there are n^0.6 cells, so a zone meets that many centres, and with 15 probes about
+16 n^0.4 zones. Visiting all is exact, but nears all pairs where shapes form no clear groups.
 """
 
 from __future__ import annotations
@@ -44,9 +45,10 @@ def nearest_zones(
 ) -> DataFrame:
     """The `count` other zones with the smallest Euclidean distance to each zone's `shape`.
 
-    Every zone gets its peers, with their true distances. It visits up to `probes` other cells,
-    which finds well over 90% of its true peers; with `probes` None the result is exact. A `slack`
-    above 1 also skips the cells that could not bring a peer that many times nearer.
+    Every zone gets its peers, with their true distances. With `probes` None the result is exact.
+    Otherwise a zone visits at most so many other cells, and misses more of its true peers the more
+    zones there are. A `slack` above 1 also skips the cells that could not bring a peer that many
+    times nearer.
     """
     if slack < 1:
         raise ValueError("The slack can't be less than 1")

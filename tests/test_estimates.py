@@ -129,6 +129,20 @@ def test_nearest_zones_are_those_of_a_full_comparison(spark, zones, copies):
     np.testing.assert_allclose(found, expected, atol=1e-12)
 
 
+def test_similar_zones_finds_peers_however_many_cells_they_may_lie_in(
+    spark, sample_dir, monkeypatch
+):
+    points = np.random.default_rng(7).random((3000, 24))
+    monkeypatch.setattr(patterns, "daily_shapes", lambda _: shape_table(spark, points))
+    found = patterns.similar_zones(spark, sample_dir).select(ZONE, "neighbour_id").collect()
+    expected = {
+        (zone, peer)
+        for zone, point in enumerate(points)
+        for peer in np.argsort(np.linalg.norm(points - point, axis=1))[1:6].tolist()
+    }
+    assert len(expected.intersection(map(tuple, found))) == len(expected) == len(found)
+
+
 def test_slack_bounds_the_error_of_every_distance(spark):
     shapes = shape_table(spark, np.random.default_rng(5).random((400, 3)))
     found = (nearest_zones(shapes, slack=slack, probes=None) for slack in (1, 3))
