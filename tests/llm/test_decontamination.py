@@ -164,6 +164,17 @@ def test_no_leak_is_drowned_by_the_words_around_it(spark):
     assert all(0 < match.cosine < 1.001 for row in rows for match in row.matches)
 
 
+@pytest.mark.parametrize(
+    "evidence",
+    [Evidence(sampled_passages=1), Evidence(sampled_passages=10**6), Evidence(least_cosine=2)],
+    ids=["one passage", "all passages", "no latent proposals"],
+)
+def test_the_leaks_found_do_not_depend_on_the_sampled_passages(spark, found, evidence):
+    benchmark = small_table(spark, BENCHMARK, ITEM_SCHEMA)
+    rows = find_contamination(documents(spark, ROWS), benchmark, evidence).collect()
+    assert leaks(rows) == leaks(found)
+
+
 def test_a_benchmark_is_searched_whole_in_several_blocks(spark):
     benchmark = small_table(spark, BENCHMARK[:12], ITEM_SCHEMA).drop("answer")
     rows = find_contamination(documents(spark, VERBATIM[:20]), benchmark, Evidence(block_bytes=700))
