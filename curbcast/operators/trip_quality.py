@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -14,6 +15,10 @@ from curbcast.operators.features import has_full_history, with_history
 from curbcast.operators.panel import demand_panel
 from curbcast.settings import PICKUPS, TEST_START, Events
 
+_WHOLE_ROWS_PER_TASK = 300_000
+# The smallest share of the rows by which `freqItems` can tell a frequent value.
+_LEAST_SUPPORT = 1e-4
+
 
 def stage_sizes(trips: DataFrame, spec: Events = PICKUPS, cutoff: date = TEST_START) -> DataFrame:
     """One row with the size of every stage, from raw trips to the train and test sets."""
@@ -61,17 +66,37 @@ def coverage(trips: DataFrame, zones: DataFrame, spec: Events = PICKUPS) -> Data
     )
 
 
+def count_copies(rows: DataFrame, name: str) -> DataFrame:
+    """Each distinct row once, with the exact number of its copies in the column `name`.
+
+    Most rows have no copy, so grouping before the shuffle would only hold a task's whole input in
+    memory. They are first dealt by hash to as many tasks as their number needs. Only the few rows
+    whose copies could crowd one such task are counted where they are read.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil(rows.count() / _WHOLE_ROWS_PER_TASK), cores)
+    hashed = rows.withColumn("_hash", F.xxhash64(*rows.columns))
+    (frequent,) = hashed.freqItems(["_hash"], max(1 / tasks, _LEAST_SUPPORT)).first()
+    is_frequent = F.col("_hash").isin(frequent)
+    common, rare = (
+        part.groupBy(hashed.columns).agg(F.count("*").alias(name))
+        for part in (
+            hashed.where(is_frequent),
+            hashed.where(~is_frequent).repartition(tasks, "_hash"),
+        )
+    )
+    return common.union(rare).drop("_hash")
+
+
 def repeat_impact(trips: DataFrame, spec: Events = PICKUPS) -> DataFrame:
     """How far rows that are equal in every column inflate each zone's demand.
 
     Copies are found by grouping on the whole row, which spreads a busy zone over all tasks.
     """
-    valid = valid_events(trips, spec)
     rows, distinct = F.sum("trip_rows"), F.sum("distinct_trips")
     is_inflated = F.col("trip_rows") > F.col("distinct_trips")
     return (
-        valid.groupBy(valid.columns)
-        .agg(F.count("*").alias("_copies"))
+        count_copies(valid_events(trips, spec), "_copies")
         .groupBy(F.col(spec.key).alias(ZONE), hour_number(spec.time))
         .agg(F.sum("_copies").alias("trip_rows"), F.count("*").alias("distinct_trips"))
         .groupBy(ZONE)
