@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from curbcast.columns import ZONE
 from curbcast.models.boosting import QUICK, TrainingSet
 from curbcast.operators.features import model_features, recent_history, time_split
-from curbcast.session import scratch_folder
+from curbcast.session import in_bounded_tasks, scratch_folder
 from curbcast.settings import TEST_START
 from curbcast.sources.tables import read_table, table_path
 from curbcast.streaming.accuracy import AccuracyMonitor
@@ -60,5 +61,6 @@ def stream_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """A saved model's forecast of each held-out hour, made as that hour is replayed."""
     job = ScoringStream(spark, scratch_folder(spark, "live-scoring"))
     earlier, later = time_split(read_table(spark, data_dir, job.reads))
-    job.install(TrainingSet.before(model_features(earlier), TEST_START).fit(QUICK))
+    features = model_features(in_bounded_tasks(earlier, ZONE))
+    job.install(TrainingSet.before(features, TEST_START).fit(QUICK))
     return job.replay([recent_history(earlier), *time_slices(later, REPLAY_BATCHES)])
