origin_destination_flows: shuffle ordinary routes only once

Symptom: 4.2 million trips (0.07 GB) caused 241 MB of shuffle writes and 305 MB of shuffle reads.
Evidence: every route took the range-by-range median meant for huge ones, so nearly all trips crossed four shuffles (63, 56, 61 and 34 MB), the last only to total each origin.
Fix: count routes in hash buckets first; sort those that fit in a task after one shuffle, cut only crowded ones into ranges, and take the origin share from the finished routes.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 460 -> 280 s, shuffle 1.55 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.74 GB, longest task 12 -> 4 s, peak JVM execution memory of a task 573 -> 110 MB; at 6 GB of input CPU 1391 -> 1046 s, shuffle 7.08 -> 3.11 GB, spill 0.15 -> 0.00 GB, read 2.73 -> 7.15 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 1008 -> 268 MB; with hot keys, at 1 GB of input CPU 476 -> 262 s, shuffle 1.46 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.73 GB, longest task 14 -> 4 s, peak JVM execution memory of a task 505 -> 110 MB.

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbcast.columns import COUNT
 from curbcast.operators.cleaning import is_allowed_key, narrow_key, valid_events
 from curbcast.operators.ranking import with_running_totals
+from curbcast.session import ROWS_PER_TASK, spread, task_count
 from curbcast.settings import DROPOFFS, PICKUPS, Events
 
 UNKNOWN_ZONE = 0
 _MICROS_PER_MINUTE = 60_000_000
+# So many that a crowded route shares its bucket with only a small part of a task's rows.
+_BUCKETS_PER_TASK = 64
 
 
 def flows_by_hour(
@@ -20,29 +25,68 @@ def flows_by_hour(
     """Valid trips per origin, destination and hour of day, with their share and median duration.
 
     A destination that isn't an allowed zone is UNKNOWN_ZONE. Only trips that end after they start
-    are timed. The median is exact: trips are counted per duration, and those counts are added up
-    range by range, so the busiest route is never sorted in one task.
+    are timed. The median is exact. A route that fits in a task is shuffled once and sorted there.
+    The trips of a larger one are counted per duration, and those counts are added up range by
+    range, so the busiest route is never sorted in one task.
     """
     origin, route = [pickups.key, "hour"], [pickups.key, dropoffs.key, "hour"]
     micros = F.expr(f"(`{dropoffs.time}` - `{pickups.time}`) div INTERVAL 1 MICROSECOND")
     destination = F.when(is_allowed_key(dropoffs.key, dropoffs), narrow_key(dropoffs.key, dropoffs))
-    durations = valid_events(trips, pickups).groupBy(
+    rides = valid_events(trips, pickups).select(
         pickups.key,
         destination.otherwise(F.lit(UNKNOWN_ZONE).cast("smallint")).alias(dropoffs.key),
         F.hour(pickups.time).alias("hour"),
         F.when(micros > 0, micros).alias("micros"),
     )
+    is_crowded, other_rides = _find_crowded(rides, route)
+    crowded = _rank_by_range(rides.where(is_crowded), route)
+    others = _rank_in_task(rides.where(~is_crowded), route, other_rides)
+    flows = _summarize(crowded, route).union(_summarize(others, route))
+    share = (F.col(COUNT) / F.sum(COUNT).over(Window.partitionBy(origin))).alias("origin_share")
+    return flows.select(*route, COUNT, share, "timed_trips", "median_minutes")
+
+
+def _find_crowded(rides: DataFrame, route: Sequence[str]) -> tuple[Column, int]:
+    """Whether a ride's route may be too large for one task, and for how many rides it is not.
+
+    Routes are counted in hash buckets, so that next to nothing is shuffled or collected.
+    """
+    tasks = task_count(rides.sparkSession)
+    bucket = F.pmod(F.xxhash64(*route), F.lit(tasks * _BUCKETS_PER_TASK))
+    sizes = dict(rides.groupBy(bucket).count().collect())
+    limit = min(sum(sizes.values()) / tasks, ROWS_PER_TASK)
+    crowded = [number for number, size in sizes.items() if size > limit]
+    return bucket.isin(crowded), sum(size for size in sizes.values() if size <= limit)
+
+
+def _rank_by_range(rides: DataFrame, route: Sequence[str]) -> DataFrame:
+    """Each duration's `count`, and its route's timed rides up to it (`timed`) and in all."""
     timed = F.when(F.isnotnull("micros"), F.col("count")).otherwise(0)
-    ranked = with_running_totals(durations.count(), [F.col("micros")], {"timed": timed}, route)
+    durations = rides.groupBy(*route, "micros").count()
+    return with_running_totals(durations, [F.col("micros")], {"timed": timed}, route)
+
+
+def _rank_in_task(rides: DataFrame, route: Sequence[str], size: int) -> DataFrame:
+    """The columns of `_rank_by_range` for each of `size` rides, from one shuffle and one sort."""
+    by_duration = Window.partitionBy(*route).orderBy("micros")
+    so_far = by_duration.rowsBetween(Window.unboundedPreceding, 0)
+    whole_route = by_duration.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return spread(rides, *route, size=size).withColumns(
+        {
+            "count": F.lit(1),
+            "timed": F.count("micros").over(so_far),
+            "all_timed": F.count("micros").over(whole_route),
+        }
+    )
+
+
+def _summarize(ranked: DataFrame, route: Sequence[str]) -> DataFrame:
     lower, upper = (
         F.min(F.when(2 * F.col("timed") >= F.col("all_timed") + beyond, F.col("micros")))
         for beyond in (0, 1)
     )
-    flows = ranked.groupBy(route).agg(
+    return ranked.groupBy(*route).agg(
         F.sum("count").alias(COUNT),
         F.max("all_timed").alias("timed_trips"),
         ((lower / 2 + upper / 2) / _MICROS_PER_MINUTE).alias("median_minutes"),
     )
-    leaving = ranked.groupBy(origin).agg(F.sum("count").alias("leaving"))
-    share = (F.col(COUNT) / F.col("leaving")).alias("origin_share")
-    return flows.join(leaving, origin).select(*route, COUNT, share, "timed_trips", "median_minutes")
