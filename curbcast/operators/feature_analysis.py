lag_autocorrelation: add up a zone's blocks without a second shuffle

Symptom: 3.6 million demand rows (8 MB) caused 59 MB of shuffle writes and as many reads.
Evidence: 27 MB of that were 840,000 rows of sums per zone and lag, shuffled only to merge blocks, even for zones that have a single block.
Fix: send a zone's blocks to one task and add them up there; only series too long for a task are still dealt out by block, found by the same count as crowded routes (now session.find_crowded).
Effect, together with 2 more commits on this code: at 1 GB of input CPU 347 -> 337 s, shuffle 0.65 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.13 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 134 -> 34 MB; at 6 GB of input CPU 962 -> 997 s, shuffle 3.88 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.78 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 302 -> 436 MB; with hot keys, at 1 GB of input CPU 367 -> 340 s, shuffle 0.65 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.13 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 134 -> 34 MB.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from datetime import date
 from functools import partial
-from itertools import combinations
+from itertools import combinations, groupby, islice
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,7 @@ from curbcast.columns import COUNT, TIME, ZONE
 from curbcast.functions.clock import before, hour_number
 from curbcast.functions.numeric import snap_to_zero
 from curbcast.operators.ranking import with_running_totals
-from curbcast.session import cached, spread
+from curbcast.session import cached, find_crowded, spread
 from curbcast.settings import HOURS_PER_WEEK, TEST_START
 from curbcast.sources.tables import small_table
 
@@ -39,6 +39,7 @@ _MOMENTS = {
 }
 _PRODUCTS = {f"{x}_by_{y}": (x, y) for terms in _MOMENTS.values() for x, y, _ in terms}
 _LONGEST_BLOCK = 2**20
+_ZONES_PER_BATCH = 64
 
 
 def autocorrelation(
@@ -49,6 +50,9 @@ def autocorrelation(
     Series are cut into blocks that also get the `max_lag` hours before them. A block yields the
     sums over all of its pairs from a few dot products, so no row per pair is ever made. The sums
     are exact integers, so a side is constant, and the correlation null, only if it really is.
+
+    A zone's blocks go to one task and are added up there, so its sums need no shuffle. Only a
+    series that is too long for a task is dealt out block by block, and its sums brought together.
     """
     if not max_lag <= block_hours <= _LONGEST_BLOCK:
         raise ValueError(f"A block must have from {max_lag} to {_LONGEST_BLOCK} hours")
@@ -57,16 +61,28 @@ def autocorrelation(
     position = F.when(F.isnotnull(COUNT), hour - F.col("block") * block_hours)
     schema = ", ".join([f"{ZONE} bigint", "lag_hours int", *(f"{p} bigint" for p in _PRODUCTS)])
     moments = (
-        sum(F.sum(f"{x}_by_{y}").cast("decimal(38)") * factor for x, y, factor in terms).alias(name)
+        sum(F.col(f"{x}_by_{y}").cast("decimal(38)") * factor for x, y, factor in terms).alias(name)
         for name, terms in _MOMENTS.items()
     )
+
+    def sums_per_task(rows: DataFrame) -> DataFrame:
+        return (
+            rows.groupBy(ZONE, "block")
+            .agg(F.collect_list(position).alias("positions"), F.collect_list(COUNT).alias("counts"))
+            .sortWithinPartitions(ZONE)
+            .mapInArrow(partial(_moments_of_blocks, max_lag=max_lag), schema)
+        )
+
+    is_long, short_rows = find_crowded(demand, ZONE)
+    block = F.explode(blocks)
+    short = spread(demand.where(~is_long), ZONE, size=short_rows).withColumn("block", block)
+    long = spread(demand.where(is_long).withColumn("block", block), ZONE, "block")
     sums = (
-        spread(demand.withColumn("block", F.explode(blocks)), ZONE, "block")
-        .groupBy(ZONE, "block")
-        .agg(F.collect_list(position).alias("positions"), F.collect_list(COUNT).alias("counts"))
-        .mapInArrow(partial(_moments_of_blocks, max_lag=max_lag), schema)
+        sums_per_task(long)
         .groupBy(ZONE, "lag_hours")
-        .agg(*moments)
+        .agg(*(F.sum(name).alias(name) for name in _PRODUCTS))
+        .union(sums_per_task(short))
+        .select(ZONE, "lag_hours", *moments)
     )
     pairs = F.col("pair_count")
 
@@ -80,14 +96,23 @@ def autocorrelation(
 
 
 def _moments_of_blocks(batches: Iterator[pa.RecordBatch], max_lag: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        moments = [
-            _lagged_moments(positions.values.to_numpy(), counts.values.to_numpy(), max_lag)
-            for positions, counts in zip(batch["positions"], batch["counts"], strict=True)
-        ]
-        zones = np.repeat(batch[ZONE].to_numpy().astype(np.int64), max_lag)
-        lags = np.tile(np.arange(1, max_lag + 1, dtype=np.int32), batch.num_rows)
-        yield pa.record_batch([zones, lags, *np.hstack(moments)], [ZONE, "lag_hours", *_PRODUCTS])
+    """`_PRODUCTS` by zone and lag, from blocks that come in the order of their zones."""
+    per_block = (
+        (zone, _lagged_moments(positions.values.to_numpy(), counts.values.to_numpy(), max_lag))
+        for batch in batches
+        for zone, positions, counts in zip(
+            batch[ZONE].to_numpy(), batch["positions"], batch["counts"], strict=True
+        )
+    )
+    per_zone = (
+        (zone, sum(moments for _, moments in blocks))
+        for zone, blocks in groupby(per_block, key=lambda block: block[0])
+    )
+    while totals := dict(islice(per_zone, _ZONES_PER_BATCH)):
+        zones = np.repeat(np.array(list(totals), np.int64), max_lag)
+        lags = np.tile(np.arange(1, max_lag + 1, dtype=np.int32), len(totals))
+        sums = np.hstack(list(totals.values()))
+        yield pa.record_batch([zones, lags, *sums], [ZONE, "lag_hours", *_PRODUCTS])
 
 
 def _lagged_moments(positions: np.ndarray, counts: np.ndarray, max_lag: int) -> np.ndarray:

@@ -4,19 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbcast.columns import COUNT
 from curbcast.operators.cleaning import is_allowed_key, narrow_key, valid_events
 from curbcast.operators.ranking import with_running_totals
-from curbcast.session import ROWS_PER_TASK, spread, task_count
+from curbcast.session import find_crowded, spread
 from curbcast.settings import DROPOFFS, PICKUPS, Events
 
 UNKNOWN_ZONE = 0
 _MICROS_PER_MINUTE = 60_000_000
-# So many that a crowded route shares its bucket with only a small part of a task's rows.
-_BUCKETS_PER_TASK = 64
 
 
 def flows_by_hour(
@@ -38,7 +36,7 @@ def flows_by_hour(
         F.hour(pickups.time).alias("hour"),
         F.when(micros > 0, micros).alias("micros"),
     )
-    is_crowded, other_rides = _find_crowded(rides, route)
+    is_crowded, other_rides = find_crowded(rides, *route)
     crowded = _rank_by_range(rides.where(is_crowded), route)
     others = _rank_in_task(rides.where(~is_crowded), route, other_rides)
     flows = _summarize(crowded, route).union(_summarize(others, route))
@@ -46,19 +44,6 @@ def flows_by_hour(
     return flows.select(*route, COUNT, share, "timed_trips", "median_minutes")
 
 
-def _find_crowded(rides: DataFrame, route: Sequence[str]) -> tuple[Column, int]:
-    """Whether a ride's route may be too large for one task, and for how many rides it is not.
-
-    Routes are counted in hash buckets, so that next to nothing is shuffled or collected.
-    """
-    tasks = task_count(rides.sparkSession)
-    bucket = F.pmod(F.xxhash64(*route), F.lit(tasks * _BUCKETS_PER_TASK))
-    sizes = dict(rides.groupBy(bucket).count().collect())
-    limit = min(sum(sizes.values()) / tasks, ROWS_PER_TASK)
-    crowded = [number for number, size in sizes.items() if size > limit]
-    return bucket.isin(crowded), sum(size for size in sizes.values() if size <= limit)
-
-
 def _rank_by_range(rides: DataFrame, route: Sequence[str]) -> DataFrame:
     """Each duration's `count`, and its route's timed rides up to it (`timed`) and in all."""
     timed = F.when(F.isnotnull("micros"), F.col("count")).otherwise(0)

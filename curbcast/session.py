@@ -13,6 +13,7 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from curbcast.sources import files
 
@@ -24,6 +25,8 @@ SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
 CONCURRENT_JOBS = 6
 # A task sorts, stores or reads this many feature rows in well under 100 MB.
 ROWS_PER_TASK = 500_000
+# So many that a crowded key shares its hash bucket with only a small part of a task's rows.
+_BUCKETS_PER_TASK = 64
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -150,6 +153,19 @@ def in_bounded_tasks(rows: DataFrame, *keys: str | Column) -> DataFrame:
     return spread(rows, *keys, size=size) if size > ROWS_PER_TASK else rows
 
 
+def find_crowded(rows: DataFrame, *keys: str) -> tuple[Column, int]:
+    """Whether a row's key may have too many rows for one task, and how many other rows there are.
+
+    Keys are counted in hash buckets, so that next to nothing is shuffled or collected.
+    """
+    width = task_count(rows.sparkSession)
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(width * _BUCKETS_PER_TASK))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    limit = min(sum(sizes.values()) / width, ROWS_PER_TASK)
+    crowded = [number for number, size in sizes.items() if size > limit]
+    return bucket.isin(crowded), sum(size for size in sizes.values() if size <= limit)
+
+
 def run_concurrently(
     spark: SparkSession,
     work: Callable[[Item], Result],
