feature_correlations: drop held-out hours before making features

Symptom: history features were computed for the whole month, although only rows before the cutoff are correlated.
Evidence: the cutoff filter stayed above the windows, so all 3.60 million demand rows were shuffled and sorted; only 2.78 million of them lie before the cutoff.
Fix: features look only back, so filter the demand rows first (features.history_until); rows without a time still count as history.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 315 -> 286 s, shuffle 0.32 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 4.45 -> 0.09 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 42 -> 38 MB; at 6 GB of input CPU 977 -> 598 s, shuffle 1.90 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 26.70 -> 0.53 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 101 -> 67 MB; with hot keys, at 1 GB of input CPU 362 -> 270 s, shuffle 0.31 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 4.45 -> 0.09 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 42 -> 38 MB.

@@ -168,6 +168,15 @@ def time_split(
     return rows.where(is_early), rows.where(~is_early)
 
 
+def history_until(panel: DataFrame, cutoff: date = TEST_START, time: str = TIME) -> DataFrame:
+    """The rows that features before `cutoff` depend on, which are those that sort before it.
+
+    That includes rows without a time. Spark can't move a filter on time below the windows by
+    itself, so without this one the later rows are shuffled and sorted for nothing.
+    """
+    return panel.where(before(time, cutoff) | F.isnull(time))
+
+
 def design_matrix(features: DataFrame, inputs: Sequence[str] = MODEL_INPUTS) -> DataFrame:
     """Each row's time, then the model's inputs in order, then the label."""
     return features.select(TIME, *inputs, COUNT)
