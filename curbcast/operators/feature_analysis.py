feature_correlations: read the training rows once

Symptom: all training rows were cached (145 MB for 8 MB of input) and then read three more times, in 13 stages.
Evidence: counting, column means and covariance were separate passes over that cache, and the last two took 5.6 of 15.7 CPU seconds.
Fix: reduce each batch to its count, means and centred products as it is made, cache only those summaries and pool them in a tree.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 315 -> 286 s, shuffle 0.32 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 4.45 -> 0.09 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 42 -> 38 MB; at 6 GB of input CPU 977 -> 598 s, shuffle 1.90 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 26.70 -> 0.53 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 101 -> 67 MB; with hot keys, at 1 GB of input CPU 362 -> 270 s, shuffle 0.31 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 4.45 -> 0.09 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 42 -> 38 MB.

@@ -9,9 +9,7 @@ from itertools import combinations, groupby, islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Correlation
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from curbcast.columns import COUNT, TIME, ZONE
@@ -41,6 +39,11 @@ _PRODUCTS = {f"{x}_by_{y}": (x, y) for terms in _MOMENTS.values() for x, y, _ in
 _LONGEST_BLOCK = 2**20
 _ZONES_PER_BATCH = 64
 
+# Of some rows: their number, their first row, their means less that row, and the sums of products
+# of their deviations from the means. Measured from a row, large values lose no digits and a
+# constant column has a scatter of exactly 0.
+_SUMMARY = "rows bigint, origin array<double>, offset array<double>, scatter array<double>"
+
 
 def autocorrelation(
     demand: DataFrame, max_lag: int = HOURS_PER_WEEK, block_hours: int = 8192
@@ -133,15 +136,20 @@ def _lagged_moments(positions: np.ndarray, counts: np.ndarray, max_lag: int) ->
 
 
 def pairwise_correlations(training: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The Pearson correlation of each pair of non-null columns; null if either is constant."""
+    """The Pearson correlation of each pair of non-null columns; null if either is constant.
+
+    The rows are read once. Only a small summary of each batch is kept, and those are pooled.
+    """
     names = sorted(columns)
-    values = F.array(*(F.col(name).cast("double") for name in names))
-    with cached(training.select(names)) as rows:
-        row_count = rows.count()
+    values = training.select(*(F.col(name).cast("double") for name in names))
+    with cached(values.mapInArrow(_summaries_of_batches, _SUMMARY)) as summaries:
+        row_count = summaries.agg(F.sum("rows")).first()[0] or 0
         matrix = np.full((len(names), len(names)), np.nan)
         if row_count > 1:
-            vectors = rows.select(array_to_vector(values).alias("values"))
-            matrix = Correlation.corr(vectors, "values").first()[0].toArray()
+            scatter = np.reshape(summaries.rdd.treeReduce(_pooled).scatter, matrix.shape)
+            norms = np.sqrt(scatter.diagonal())
+            with np.errstate(invalid="ignore"):
+                matrix = scatter / np.outer(norms, norms)
     pairs = small_table(
         training.sparkSession,
         [(a, b, row_count, matrix[i, j]) for (i, a), (j, b) in combinations(enumerate(names), 2)],
@@ -151,6 +159,31 @@ def pairwise_correlations(training: DataFrame, columns: Sequence[str]) -> DataFr
     return pairs.withColumn("correlation", snap_to_zero(defined, 1e-7))
 
 
+def _summaries_of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        values = np.array([column.to_numpy() for column in batch.columns]).T
+        shifted = values - values[0]
+        offset = shifted.mean(axis=0)
+        deviations = shifted - offset
+        scatter = (deviations.T @ deviations).ravel()
+        yield pa.record_batch(
+            {"rows": [len(values)], "origin": [values[0]], "offset": [offset], "scatter": [scatter]}
+        )
+
+
+def _pooled(one: Row, other: Row) -> Row:
+    """The `_SUMMARY` of the rows of both: their own scatter, and that between their means."""
+    rows = one.rows + other.rows
+    gap = np.subtract(other.origin, one.origin) + np.subtract(other.offset, one.offset)
+    between = np.outer(gap, gap).ravel() * (one.rows * other.rows / rows)
+    return Row(
+        rows=rows,
+        origin=one.origin,
+        offset=gap * (other.rows / rows) + one.offset,
+        scatter=between + one.scatter + other.scatter,
+    )
+
+
 def drift(features: DataFrame, columns: Sequence[str], cutoff: date = TEST_START) -> DataFrame:
     """Each column's mean before and from `cutoff`, and the exact Kolmogorov-Smirnov distance.
 
